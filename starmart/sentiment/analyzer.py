@@ -1,0 +1,45 @@
+"""Sentiment from a ready-made analyzer, for users who have no lexicon of their own."""
+
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.functions.text import is_blank
+from starmart.sentiment.lexicon import builtin_lexicon
+from starmart.sentiment.scoring import MESSAGE, SCORE_PLACES, LexiconScorer, sentiment_label
+
+
+def score_ready_made(rows: DataFrame, text: str = MESSAGE) -> DataFrame:
+    """Score with TextBlob where it is installed, and with the built-in lexicon otherwise.
+
+    The two give different scores, so the added ``analyzer`` column says which one ran.
+    """
+    try:
+        from textblob import TextBlob
+    except ImportError:
+        scored = LexiconScorer(builtin_lexicon(rows.sparkSession)).score(rows, text)
+        return scored.drop("hit_count").withColumn("analyzer", F.lit("builtin_lexicon"))
+    scored = score_with(rows, lambda message: TextBlob(message).polarity, text)
+    return scored.withColumn("analyzer", F.lit("textblob"))
+
+
+def score_with(rows: DataFrame, analyze: Callable[[str], float], text: str = MESSAGE) -> DataFrame:
+    """Add ``sentiment_label`` and ``sentiment_score`` from any function of text to polarity.
+
+    The function runs on the executors, once per distinct message of an Arrow batch. Blank messages
+    never reach it; they are neutral.
+    """
+
+    @F.pandas_udf("double")
+    def polarity_of(messages: pd.Series) -> pd.Series:
+        known = {message: analyze(message) for message in messages.dropna().unique()}
+        return messages.map(known).astype("float64").fillna(0.0)
+
+    message = F.when(~is_blank(F.col(text)), F.col(text))
+    return rows.withColumn("_polarity", polarity_of(message)).select(
+        *rows.columns,
+        sentiment_label(F.col("_polarity")).alias("sentiment_label"),
+        F.bround("_polarity", SCORE_PLACES).alias("sentiment_score"),
+    )
