@@ -33,14 +33,14 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
 
 def repeat_purchase_gaps(purchases: DataFrame) -> DataFrame:
     """Every order but a person's first, with its number and the days since the one before."""
-    orders = purchases.select("order_id", PERSON, PURCHASE, F.lit(1).alias("orders"))
+    orders = purchases.select("order_id", PERSON, PURCHASE)
     in_sequence = with_running_values(
-        orders, [PERSON], [PURCHASE, "order_id"], sums=["orders"], previous=["order_id", PURCHASE]
+        orders, [PERSON], [PURCHASE, "order_id"], previous=["order_id", PURCHASE]
     )
-    return in_sequence.where(F.col("running_orders") > 1).select(
+    return in_sequence.where(F.col("position") > 1).select(
         "order_id",
         PERSON,
-        F.col("running_orders").alias("order_number"),
+        F.col("position").alias("order_number"),
         "previous_order_id",
         elapsed_days(F.col(f"previous_{PURCHASE}"), F.col(PURCHASE)).alias("gap_days"),
     )

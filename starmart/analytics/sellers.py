@@ -45,15 +45,14 @@ def seller_revenue_concentration(lines: DataFrame) -> DataFrame:
     sellers = (
         lines.where(F.col("seller_id").isNotNull())
         .groupBy("seller_id")
-        .agg(money_sum("price").alias("revenue"), F.lit(1).alias("sellers"))
+        .agg(money_sum("price").alias("revenue"))
     )
     revenue, total = F.col("revenue"), F.col("total_revenue")
-    return with_running_values(
-        sellers, keys=[], order=[-revenue, "seller_id"], sums=["sellers", "revenue"]
-    ).select(
+    ranked = with_running_values(sellers, keys=[], order=[-revenue, "seller_id"], sums=["revenue"])
+    return ranked.select(
         "seller_id",
         revenue,
-        F.col("running_sellers").alias("position"),
+        "position",
         percent(revenue, total).alias("pct"),
         percent(F.col("running_revenue"), total).alias("cumulative_pct"),
     )

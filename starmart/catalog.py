@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +16,19 @@ from starmart.sentiment import queries as sentiment
 from starmart.sketches import queries as sketches
 from starmart.star import queries as star
 
-_MODULES = (star, sentiment, reports, quality, analytics, geography, baskets, sketches, models)
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-}
+def queries_of(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
+QUERIES = queries_of(
+    star, sentiment, reports, quality, analytics, geography, baskets, sketches, models
+)

@@ -76,11 +76,9 @@ def _best_sellers(history: BasketIndex, k: int) -> DataFrame:
     no lower than ``k`` plus the number owned. So even someone who owns nearly everything is served.
     """
     people = history.items.select("basket").distinct()
-    ranked = with_running_values(
-        history.products.withColumn("one", F.lit(1)), [], [-F.col("baskets"), "product_id"], ["one"]
-    ).select(
+    ranked = with_running_values(history.products, [], [-F.col("baskets"), "product_id"]).select(
         "product_id",
-        F.col("running_one").alias("rank"),
+        F.col("position").alias("rank"),
         (F.col("baskets") / grand_total(people, F.count("*"))).alias("score"),
     )
     rank = F.col("rank")

@@ -1,4 +1,4 @@
-"""Running totals, previous rows and exact quantiles within groups of any size.
+"""Row numbers, running totals, previous rows and exact quantiles within groups of any size.
 
 A plain window sends a whole group to one task, and a whole table if it has no partition. Here the
 rows are first cut into slices of about equal size along the sort order, so that a large group
@@ -15,29 +15,29 @@ from starmart.runtime import materialize
 
 _SLICE = "_slice"
 _GROUP = "_group"
+_ONE = "_one"
 
 
 def with_running_values(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    sums: Sequence[str],
+    sums: Sequence[str] = (),
     previous: Sequence[str] = (),
 ) -> DataFrame:
     """Walk through each group of ``keys`` (the whole table if empty) in ascending ``order``.
 
-    For each column X in ``sums`` this adds ``running_X``, the sum up to and including the row, and
-    ``total_X``, the sum over the group. For each X in ``previous`` it adds ``previous_X``, null on
-    a group's first row. ``order`` must be unique within a group and the summed columns never null.
+    Adds the row's ``position`` from 1 and the ``group_size``. For each column X in ``sums`` it adds
+    ``running_X``, the sum up to and including the row, and ``total_X``, the sum over the group. For
+    each X in ``previous`` it adds ``previous_X``, null on a group's first row. ``order`` must be
+    unique within a group, and the summed columns must not be null.
     """
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     )
-    if not keys:
-        group = F.col(_SLICE).isNotNull()
-    else:
-        group = F.struct(*keys)
-    sliced = sliced.withColumn(_GROUP, group)
+    # Without keys all rows share a group. A constant would make Spark drop it from the join keys.
+    group = F.struct(*keys) if keys else F.col(_SLICE) >= 0
+    sliced, sums = sliced.withColumns({_GROUP: group, _ONE: F.lit(1)}), [_ONE, *sums]
     carried = _carried_into_slices(sliced, order, sums, previous)
 
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
@@ -58,6 +58,7 @@ def with_running_values(
         sliced.join(F.broadcast(carried), [_SLICE, _GROUP], "left")
         .withColumns(added)
         .select(*rows.columns, *added)
+        .withColumnsRenamed({f"running_{_ONE}": "position", f"total_{_ONE}": "group_size"})
     )
 
 

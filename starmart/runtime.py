@@ -11,10 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 10
 
+SESSION_DEFAULTS = {
+    # Recording a Python call site for every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Have Spark remove a checkpoint of this session once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def start_session(app_name: str) -> SparkSession:
     """A session for the command line. Master, memory and catalog come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

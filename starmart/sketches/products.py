@@ -46,11 +46,11 @@ def frequent_products(lines: DataFrame, min_share: float = 0.0002) -> DataFrame:
             F.count("*").alias("lines"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no lines; Spark cannot combine zero sketches.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("lines").alias("total_lines"),
     )
     estimates = F.expr(f"approx_top_k_estimate(sketch, {most_products})")
-    return merged.select(F.inline(estimates).alias("product_id", "approx_lines"), "total_lines").where(
-        F.col("approx_lines") >= 0.75 * min_share * F.col("total_lines")
-    )
+    products = merged.select(F.inline(estimates).alias("product_id", "approx_lines"), "total_lines")
+    return products.where(F.col("approx_lines") >= 0.75 * min_share * F.col("total_lines"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.parsing import cast_matching, quoted, read_double, read_time
 from starmart.runtime import concurrently
-from starmart.sources.csv_files import csv_reader, without_null_words
+from starmart.sources.csv_files import csv_reader, read_records, without_null_words
 from starmart.sources.files import Folder
 from starmart.sources.literal import literal_table
 
@@ -81,7 +81,7 @@ def _inferred_tables(
     paths = find_tables(spark, folder)
 
     def load(name: str) -> tuple[DataFrame, list[_InferredColumn]]:
-        records = without_null_words(csv_reader(spark).csv(paths[name]))
+        records = without_null_words(read_records(spark, paths[name]))
         columns = _infer(records)
         conversions = {
             column.name: _TYPE_READERS[column.data_type](column.name)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.parsing import MONEY, read_double, read_money, read_whole
 from starmart.runtime import concurrently
-from starmart.sources.csv_files import csv_reader, with_file_row, without_null_words
+from starmart.sources.csv_files import read_records, with_file_row, without_null_words
 from starmart.sources.files import Folder
 from starmart.sources.schemas import EXPORTS, FILE_ROW, Source
 
@@ -36,7 +36,7 @@ def read_exports(
 
 def read_export(spark: SparkSession, path: str, source: Source) -> DataFrame:
     """One export in its stored form, with ``file_row`` if its order matters."""
-    records = csv_reader(spark).csv(path)
+    records = read_records(spark, path)
     missing = [name for name in source.required if name not in records.columns]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")

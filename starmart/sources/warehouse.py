@@ -1,6 +1,7 @@
 """A warehouse database in the session's catalog."""
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +38,7 @@ class Warehouse:
         The path is given because a catalog that lasts only for one session forgets its tables, and
         Spark refuses to create a managed table over the files of an earlier run.
         """
-        folder = self._spark.catalog.getDatabase(self._database).locationUri
+        folder = unquote(self._spark.catalog.getDatabase(self._database).locationUri)
         rows.write.saveAsTable(
             f"{self._database}.{name}", self._format, mode="overwrite", path=f"{folder}/{name}"
         )
