@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import is_low_score, percent, percent_true, ratio
 from starmart.functions.text import has_letter, words
-from starmart.operators.joins import lookup
 from starmart.operators.summaries import grand_total
 from starmart.reports.delivery import order_lateness
 from starmart.sentiment.scoring import MESSAGE, LexiconScorer
@@ -15,15 +14,25 @@ def lateness_vs_rating(
     reviews: DataFrame, dim_order: DataFrame, scorer: LexiconScorer
 ) -> DataFrame:
     """Mean score, low scores and negative messages of the scored reviews, per lateness bucket."""
-    scored = scorer.score(reviews.where(F.col("review_score").isNotNull()))
+    per_order = (
+        scorer.score(reviews.where(F.col("review_score").isNotNull()))
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("reviews"),
+            F.sum("review_score").alias("stars"),
+            F.count_if(is_low_score()).alias("low"),
+            F.count_if(F.col("sentiment_label") == "Negative").alias("negative"),
+        )
+    )
+    review_count = F.sum("reviews")
     return (
-        lookup(scored, order_lateness(dim_order), "order_id", "inner")
+        per_order.join(order_lateness(dim_order), "order_id")
         .groupBy("delivery_status")
         .agg(
-            F.count("*").alias("review_count"),
-            F.avg("review_score").alias("avg_score"),
-            percent_true(is_low_score()).alias("pct_low"),
-            percent_true(F.col("sentiment_label") == "Negative").alias("pct_negative"),
+            review_count.alias("review_count"),
+            ratio(F.sum("stars"), review_count).alias("avg_score"),
+            percent(F.sum("low"), review_count).alias("pct_low"),
+            percent(F.sum("negative"), review_count).alias("pct_negative"),
         )
     )
 

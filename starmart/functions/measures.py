@@ -15,6 +15,11 @@ def money_sum(amount: Column | str) -> Column:
     return or_zero(F.sum(amount)).cast(MONEY_TOTAL)
 
 
+def count_where(condition: Column, weight: Column | int = 1) -> Column:
+    """Aggregate: the rows that meet a condition, each counting ``weight`` times."""
+    return or_zero(F.sum(F.when(condition, weight)))
+
+
 def or_zero(number: Column | str) -> Column:
     """The number, or 0 in place of null."""
     return F.coalesce(number, F.lit(0))

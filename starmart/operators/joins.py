@@ -1,13 +1,13 @@
 """Equi-joins that spread a hot key over many tasks. Null keys match nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 100_000
-# Only this many keys are salted, which bounds the broadcast. Any other key holds less than a
-# ten-thousandth of the rows and is joined in the plain way.
+# Only this many of the hottest keys are salted, which bounds the broadcast. All others are joined
+# in the plain way.
 MAX_SALTED_KEYS = 10_000
-MAX_SALTS = 4_096
+MAX_SALTS = 1_024
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -32,36 +32,55 @@ def fan_out(
     matches: DataFrame,
     key: str,
     spread_by: str,
+    per_key: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Left join that repeats a row for each match, where either side may have hot keys.
 
-    Adaptive execution cannot split the right side of a left join. So the matches of a hot key are
-    dealt into salts by the hash of ``spread_by``, a column that tells them apart, and the key's
-    rows are copied to every salt. Hot keys of ``rows`` are split as in :func:`lookup`.
+    Adaptive execution cannot split the right side of a left join, so hot keys are salted. Each gets
+    a grid of salts: its rows are dealt over one axis by input partition and copied along the other,
+    and its matches the other way round, by ``spread_by``, a column that tells them apart. A
+    ``per_key`` table with one row per key is left joined in the same shuffle of ``rows``.
     """
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).cast("int")
-    hot_keys = F.broadcast(
-        matches.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_SALTED_KEYS)
-        .select(key, salts.alias("_salts"))
-    )
-    salt_count = F.coalesce("_salts", F.lit(1))
-    dealt = (
-        matches.join(hot_keys, key, "left")
-        .withColumns({"_salt": F.pmod(F.hash(spread_by), salt_count), "_matched": F.lit(True)})
-        .drop("_salts")
+    hot_keys = F.broadcast(_salt_counts(rows, matches, key, rows_per_salt))
+    width = F.coalesce("_match_salts", F.lit(1))
+    last_salt = F.coalesce("_row_salts", F.lit(1)) * width - 1
+
+    def salted(side: DataFrame, first: Column, last: Column, step: Column) -> DataFrame:
+        salt = F.explode(F.sequence(first, last, step))
+        return side.join(hot_keys, key, "left").select("*", salt.alias("_salt"))
+
+    # Null keys match nothing, so they can always be spread as widely as possible.
+    height = F.when(F.col(key).isNull(), MAX_SALTS).otherwise(F.coalesce("_row_salts", F.lit(1)))
+    line_start = F.col("_partition") % height * width
+    dealt = rows.withColumn("_partition", F.spark_partition_id())
+    joined = salted(dealt, line_start, line_start + width - 1, F.lit(1))
+
+    found = matches.withColumn("_matched", F.lit(True))
+    others = [salted(found, F.pmod(F.hash(spread_by), width), last_salt, width)]
+    if per_key is not None:
+        others.append(salted(per_key, F.lit(0), last_salt, F.lit(1)))
+    for other in others:
+        joined = joined.join(other.drop("_row_salts", "_match_salts"), [key, "_salt"], "left")
+    # A row is copied only if its key has matches, so a copy that met none is not an unmatched row.
+    return joined.where((width == 1) | F.col("_matched")).drop(
+        "_partition", "_row_salts", "_match_salts", "_salt", "_matched"
     )
-    copied = rows.join(hot_keys, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salt_count - 1))
+
+
+def _salt_counts(rows: DataFrame, matches: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
+    """The hottest keys, with the number of salts that each side needs for them."""
+    keys = rows.select(key, F.lit(True).alias("is_row")).union(matches.select(key, F.lit(False)))
+    row_salts, match_salts = (
+        F.least(F.floor(F.count_if(side) / rows_per_salt) + 1, F.lit(MAX_SALTS)).cast("int")
+        for side in (F.col("is_row"), ~F.col("is_row"))
     )
-    # A hot key always has matches, so a copy that met an empty salt is not an unmatched row.
+    grid = F.col("_row_salts") * F.col("_match_salts")
     return (
-        copied.join(dealt, [key, "_salt"], "left")
-        .where(F.col("_salts").isNull() | F.col("_matched"))
-        .drop("_salts", "_salt", "_matched")
+        keys.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(row_salts.alias("_row_salts"), match_salts.alias("_match_salts"))
+        .where(grid > 1)
+        .orderBy(grid.desc(), key)
+        .limit(MAX_SALTED_KEYS)
     )

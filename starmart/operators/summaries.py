@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import percent
+from starmart.functions.measures import count_where, percent
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -22,9 +22,12 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def value_counts(rows: DataFrame, column: str, count_name: str) -> DataFrame:
-    """How often each non-null value of a column occurs."""
-    return rows.dropna(subset=column).groupBy(column).agg(F.count("*").alias(count_name))
+def value_counts(
+    rows: DataFrame, column: str, count_name: str, weight: Column | int = 1
+) -> DataFrame:
+    """How often each non-null value of a column occurs, each row counting ``weight`` times."""
+    present = rows.where(F.col(column).isNotNull())
+    return present.groupBy(column).agg(F.sum(F.lit(weight)).alias(count_name))
 
 
 def label_counts(
@@ -35,7 +38,7 @@ def label_counts(
     weight: Column | int = 1,
 ) -> DataFrame:
     """Count and ``pct`` for each of a fixed list of labels, in its order; absent labels get 0."""
-    counts = [F.coalesce(F.sum(F.when(F.col(column) == label, weight)), F.lit(0)) for label in labels]
+    counts = [count_where(F.col(column) == label, weight) for label in labels]
     totals = rows.agg(F.array(*counts).alias("counts"), sum(counts).alias("total"))
     return totals.select(
         F.explode(F.map_from_arrays(F.lit(list(labels)), "counts")).alias(column, count_name),
@@ -64,5 +67,10 @@ def without_edge_months(series: DataFrame) -> DataFrame:
     The window has no partition, which is safe because the calendar bounds the number of months.
     """
     in_order = Window.orderBy("month")
-    is_inner = F.lag("month").over(in_order).isNotNull() & F.lead("month").over(in_order).isNotNull()
-    return series.withColumn("_is_inner", is_inner).where("_is_inner").drop("_is_inner").sort("month")
+    before, after = F.lag("month").over(in_order), F.lead("month").over(in_order)
+    return (
+        series.withColumn("_is_inner", before.isNotNull() & after.isNotNull())
+        .where("_is_inner")
+        .drop("_is_inner")
+        .orderBy("month")
+    )

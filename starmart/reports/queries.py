@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.marketplace import Marketplace
 from starmart.reports import customers, delivery, reviews, sales
+from starmart.star import condensed
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item revenue per purchase month."""
     market = Marketplace.from_parquet(spark, data_dir)
-    return sales.monthly_revenue(market.fact_order_item, market.dim_order)
+    prices = condensed.order_prices(market.lines, market.order_rows)
+    return sales.monthly_revenue(prices, market.dim_order)
 
 
 def monthly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +22,8 @@ def monthly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories with the highest item revenue."""
     market = Marketplace.from_parquet(spark, data_dir)
-    return sales.top_categories(market.fact_order_item, market.dim_product)
+    prices = condensed.product_prices(market.lines, market.order_rows)
+    return sales.top_categories(prices, market.dim_product)
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,20 +70,28 @@ def monthly_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of review scores."""
-    return reviews.review_scores(Marketplace.from_parquet(spark, data_dir).dim_review)
+    market = Marketplace.from_parquet(spark, data_dir)
+    counted = condensed.review_counts(market.reviews, market.lines, "review_score")
+    return reviews.review_scores(counted, weight=counted["count"])
 
 
 def low_rating_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of scored reviews with one or two stars."""
-    return reviews.low_rating_share(Marketplace.from_parquet(spark, data_dir).dim_review)
+    market = Marketplace.from_parquet(spark, data_dir)
+    counted = condensed.review_counts(market.reviews, market.lines, "review_score")
+    return reviews.low_rating_share(counted, weight=counted["count"])
 
 
 def sentiment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reviews read as positive, neutral or negative."""
-    return reviews.sentiment_breakdown(Marketplace.from_parquet(spark, data_dir).dim_review)
+    market = Marketplace.from_parquet(spark, data_dir)
+    labelled = market.scorer.score(market.reviews)
+    counted = condensed.review_counts(labelled, market.lines, "sentiment_label")
+    return reviews.sentiment_breakdown(counted, weight=counted["count"])
 
 
 def low_rated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten categories with the largest share of low scores, given 100 scored reviews."""
     market = Marketplace.from_parquet(spark, data_dir)
-    return reviews.low_rated_categories(market.dim_review, market.dim_product)
+    counted = condensed.product_review_counts(market.reviews, market.lines)
+    return reviews.low_rated_categories(counted, market.dim_product, weight=counted["count"])

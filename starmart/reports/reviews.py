@@ -1,38 +1,50 @@
 """Ratings and sentiment.
 
-These count rows of the review dimension, so a review weighs as much as its order has products.
+These count rows of the review dimension, so a review weighs as much as its order has products. For
+rows that were counted in advance, ``weight`` says how many each stands for.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import is_low_score, percent, percent_true
-from starmart.operators.summaries import top_k, value_counts, with_share
+from starmart.functions.measures import count_where, is_low_score, percent
+from starmart.operators.summaries import label_counts, top_k, value_counts
+from starmart.sentiment.scoring import SENTIMENT_LABELS
 from starmart.star.views import categorised
 
 
-def review_scores(dim_review: DataFrame) -> DataFrame:
+def review_scores(dim_review: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Reviews per score, in score order."""
-    return value_counts(dim_review, "review_score", "review_count").orderBy("review_score")
+    return value_counts(dim_review, "review_score", "review_count", weight).orderBy("review_score")
 
 
-def low_rating_share(dim_review: DataFrame) -> DataFrame:
+def low_rating_share(dim_review: DataFrame, weight: Column | int = 1) -> DataFrame:
     """The percentage of scored reviews with one or two stars."""
-    return dim_review.agg(percent_true(F.col("review_score").isin(1, 2)).alias("pct_low"))
+    score = F.col("review_score")
+    low, scored = count_where(score.isin(1, 2), weight), count_where(score.isNotNull(), weight)
+    return dim_review.agg(percent(low, scored).alias("pct_low"))
 
 
-def sentiment_breakdown(dim_review: DataFrame) -> DataFrame:
-    """Reviews per sentiment label with their share, most frequent first."""
-    per_label = value_counts(dim_review, "sentiment_label", "review_count")
-    return with_share(per_label, "review_count").orderBy(F.desc("review_count"), "sentiment_label")
+def sentiment_breakdown(dim_review: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Reviews per sentiment label that occurs, with their share, most frequent first."""
+    return (
+        label_counts(dim_review, "sentiment_label", SENTIMENT_LABELS, "review_count", weight)
+        .where(F.col("review_count") > 0)
+        .orderBy(F.desc("review_count"), "sentiment_label")
+    )
 
 
 def low_rated_categories(
-    dim_review: DataFrame, dim_product: DataFrame, min_reviews: int = 100, k: int = 10
+    dim_review: DataFrame,
+    dim_product: DataFrame,
+    weight: Column | int = 1,
+    min_reviews: int = 100,
+    k: int = 10,
 ) -> DataFrame:
     """The ``k`` categories with the largest share of low scores, of those with enough reviews."""
     per_product = dim_review.groupBy("product_id").agg(
-        F.count("review_score").alias("scored"), F.count_if(is_low_score()).alias("low")
+        count_where(F.col("review_score").isNotNull(), weight).alias("scored"),
+        count_where(is_low_score(), weight).alias("low"),
     )
     per_category = (
         categorised(per_product, dim_product)

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import money_sum
 from starmart.operators.summaries import top_k, with_share, without_edge_months
-from starmart.star.views import categorised, product_sales, with_month, with_purchase_time
+from starmart.star.views import categorised, product_sales, with_month
 
 
 def monthly_revenue(fact_order_item: DataFrame, dim_order: DataFrame) -> DataFrame:
     """Item prices, without freight, per purchase month."""
     return without_edge_months(
-        with_purchase_time(fact_order_item, dim_order)
+        fact_order_item.groupBy("order_id")
+        .agg(F.sum("price").alias("price"))
+        .join(with_month(dim_order), "order_id")
         .where(F.col("month").isNotNull())
         .groupBy("month")
         .agg(money_sum("price").alias("revenue"))

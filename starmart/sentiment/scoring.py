@@ -19,6 +19,7 @@ from starmart.functions.text import words
 from starmart.operators.joins import lookup
 
 MESSAGE = "review_comment_message"
+SENTIMENT_LABELS = ("Positive", "Neutral", "Negative")
 # A message is neutral from minus this polarity to plus it, both included.
 NEUTRAL_POLARITY = 0.1
 SCORE_PLACES = 4
@@ -32,10 +33,11 @@ _NEGATED_TENTHS = -5
 
 def sentiment_label(polarity: Column) -> Column:
     """Positive, Negative or Neutral, from the polarity before any rounding."""
+    positive, neutral, negative = SENTIMENT_LABELS
     return (
-        F.when(polarity > NEUTRAL_POLARITY, "Positive")
-        .when(polarity < -NEUTRAL_POLARITY, "Negative")
-        .otherwise("Neutral")
+        F.when(polarity > NEUTRAL_POLARITY, positive)
+        .when(polarity < -NEUTRAL_POLARITY, negative)
+        .otherwise(neutral)
     )
 
 

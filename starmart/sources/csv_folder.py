@@ -1,5 +1,6 @@
 """A first look at a folder of CSV tables whose schemas are not known."""
 
+from collections import Counter
 from functools import partial
 from typing import NamedTuple
 
@@ -19,9 +20,10 @@ _TYPE_READERS = {
     "boolean": partial(cast_matching, pattern=r"(?i)^(?:true|false)\z", data_type="boolean"),
     "bigint": partial(cast_matching, pattern=r"^ *[+-]?[0-9]+ *\z", data_type="bigint"),
     "double": read_double,
-    "date": partial(cast_matching, pattern=r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2} *\z", data_type="date"),
+    "date": partial(cast_matching, pattern=r"^ *(?!0000)\d{4}-\d\d-\d\d *\z", data_type="date"),
     "timestamp_ntz": read_time,
 }
+_WIDER = {"bigint": "double", "date": "timestamp_ntz"}
 
 
 class _InferredColumn(NamedTuple):
@@ -94,23 +96,28 @@ def _inferred_tables(
 
 
 def _infer(records: DataFrame) -> list[_InferredColumn]:
-    """Count, in one pass, how many values of each column fit each type.
+    """Count, in one pass, each column's values by the narrowest type that fits them.
 
     Spark's own inference knows only one null word, so a stray ``N/A`` would make a column text.
     """
     if not records.columns:
         return []
     cells = records.select(F.posexplode(F.array(*map(quoted, records.columns))).alias("at", "text"))
-    counted = cells.groupBy("at").agg(
-        F.count("*"), F.count("text"), *[F.count(read("text")) for read in _TYPE_READERS.values()]
-    )
-    counts = {at: figures for at, *figures in counted.collect()}
-    columns = []
-    for at, name in enumerate(records.columns):
-        rows, filled, *fitting = counts.get(at, (0, 0))
-        fits = (kind for kind, count in zip(_TYPE_READERS, fitting) if count == filled > 0)
-        columns.append(_InferredColumn(name, at + 1, next(fits, "string"), rows, rows - filled))
-    return columns
+    narrowest = F.when(F.col("text").isNull(), None)
+    for data_type, read in _TYPE_READERS.items():
+        narrowest = narrowest.when(read("text").isNotNull(), data_type)
+    found = [Counter() for _ in records.columns]
+    for at, data_type, count in cells.groupBy("at", narrowest.otherwise("string")).count().collect():
+        found[at][data_type] = count
+    return [
+        _InferredColumn(name, at + 1, _common_type(set(types) - {None}), types.total(), types[None])
+        for at, (name, types) in enumerate(zip(records.columns, found, strict=True))
+    ]
+
+
+def _common_type(types: set[str]) -> str:
+    widest = {data_type for data_type in types if _WIDER.get(data_type) not in types}
+    return widest.pop() if len(widest) == 1 else "string"
 
 
 def _head(spark: SparkSession, path: str, wanted: int) -> list[Row]:

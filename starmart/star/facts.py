@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import calendar
 from starmart.functions.measures import money_sum
-from starmart.operators.joins import fan_out, lookup
+from starmart.operators.joins import fan_out
 from starmart.sources.schemas import FILE_ROW
 from starmart.star.schemas import STAR_TABLES
 
@@ -26,7 +26,7 @@ def fact_order_item(lines: DataFrame, orders: DataFrame, payments: DataFrame) ->
     )
     paid = payments.groupBy("order_id").agg(money_sum("payment_value").alias("total_order_value"))
     return (
-        fan_out(lookup(lines, paid, "order_id"), order_keys, "order_id", spread_by=FILE_ROW)
+        fan_out(lines, order_keys, "order_id", spread_by=FILE_ROW, per_key=paid)
         .withColumn("order_item_id", _id_within_order("order_item_id"))
         .select(*STAR_TABLES["fact_order_item"])
     )

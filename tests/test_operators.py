@@ -63,7 +63,19 @@ def test_lookup_is_split_where_a_plain_join_is_not(configure, skewed):
 @pytest.mark.parametrize("rows_per_salt", [1, 100, 10_000])
 def test_fan_out_equals_a_left_join(spark, skewed, rows_per_salt):
     rows = literal_table(spark, [(0,), (0,), (3,), (999,), (None,)], "key bigint")
-    assert_rows(fan_out(rows, skewed, "key", "id", rows_per_salt), rows.join(skewed, "key", "left"))
+    result = fan_out(rows, skewed, "key", "id", rows_per_salt=rows_per_salt)
+    assert_rows(result, rows.join(skewed, "key", "left"))
+
+
+@pytest.mark.parametrize("rows_per_salt", [2, 1_000])
+def test_fan_out_with_both_sides_hot_and_a_table_per_key(spark, skewed, rows_per_salt):
+    keys = [0] * 5 + [3, 3, 999, None]
+    matches = literal_table(spark, enumerate(keys), "number int, key bigint")
+    names = literal_table(spark, [(0, "hot"), (4, "bare"), (None, "none")], "key bigint, name string")
+    assert_rows(
+        fan_out(skewed, matches, "key", "number", names, rows_per_salt),
+        skewed.join(matches, "key", "left").join(names, "key", "left"),
+    )
 
 
 def test_fan_out_spreads_the_matches_of_a_hot_key(spark, configure, many_slices, skewed):
@@ -73,6 +85,14 @@ def test_fan_out_spreads_the_matches_of_a_hot_key(spark, configure, many_slices,
     assert largest_partition(join(rows_per_salt=30)) < 800
 
 
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_fan_out_spreads_the_rows_of_a_hot_key(spark, configure, many_slices, hot_key):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    copies = spark.range(3_000, numPartitions=60).selectExpr(f"if(id < 0, id, {hot_key}) AS key")
+    matches = literal_table(spark, [(0, 1)], "key bigint, number int")
+    assert largest_partition(fan_out(copies, matches, "key", "number", rows_per_salt=30)) < 800
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_values_equal_a_window(many_slices, skewed, keys):
     order = [F.col("value"), -F.col("id")]

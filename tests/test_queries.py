@@ -56,6 +56,9 @@ def test_other_queries_keep_their_schema_without_rows(spark, odd_dir, empty_dir,
         ("top_categories", ["payment_value", "product_weight_g", "order_purchase_timestamp"]),
         ("review_scores", ["review_comment_message", "price"]),
         ("orders_by_state", ["customer_city", "order_purchase_timestamp"]),
+        ("fact_order_item", ["payment_type", "order_approved_at"]),
+        ("revenue_by_weekday_daypart", ["payment_value", "shipping_limit_date"]),
+        ("star_reference_check", ["review_comment_message", "price"]),
     ],
 )
 def test_reports_read_only_what_they_need(spark, odd_dir, name, unread):
