@@ -1,7 +1,8 @@
 """Read times and numbers out of a named text column. Whatever is unreadable becomes null.
 
 Spark's own casts accept too much (``2023-1-5``, zone suffixes, ``NaN``, non-ASCII digits) and
-too little (``12.0`` as an integer), so every cast stands behind a pattern.
+too little (``12.0`` as an integer), so every cast stands behind a pattern. The expressions are
+kept short: a stage whose generated method outgrows 8,000 bytes is never compiled by the JVM.
 """
 
 from pyspark.sql import Column
@@ -9,14 +10,17 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 
-_TIME = r"^ *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})? *\z"
-# The groups are the digits before the point, the digits after it, and the exponent.
-_NUMBER = r"^ *[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))? *\z"
-# The usual spellings, which need no more than a cast.
-_PLAIN_WHOLE = r"^[0-9]{1,18}\z"
-_PLAIN_MONEY = r"^[0-9]{1,15}(?:\.[0-9]{1,2})?\z"
+_TIME = r"^ *(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)? *\z"
 
-_BIGINT_DIGITS = 19
+_SIGN = r"^ *[+-]?"
+_MANTISSA = r"(?:\d++\.?\d*+|\.\d++)"
+# A longer exponent means zero or far too large, and a cast would expand it digit by digit.
+_EXPONENT = r"(?:[eE][+-]?0*\d{1,5})? *\z"
+_NUMBER = _SIGN + _MANTISSA + _EXPONENT
+_ZERO = _SIGN + r"(?:0++\.?0*+|\.0++)(?:[eE][+-]?\d++)? *\z"
+_TINY = _SIGN + _MANTISSA + r"[eE]-0*+\d{6,} *\z"
+_UP_TO_19_DIGITS = _SIGN + r"(?=[0.]*+[1-9](?:\.?\d){0,18}[0.]*+(?!\d))" + _MANTISSA + _EXPONENT
+_PLAIN_WHOLE = r"^\d{1,18}\z"
 
 
 def quoted(column: str) -> str:
@@ -36,38 +40,31 @@ def read_time(column: str) -> Column:
 
 
 def read_whole(column: str) -> Column:
-    """A whole number as bigint: ``01310``, ``12.0`` and ``1e3`` are whole, ``12.5`` is not."""
+    """A whole number as bigint: ``01310``, ``12.0`` and ``1e3`` are whole, ``12.5`` is not.
+
+    A bigint has at most 19 significant digits, so 19 decimal places show any fraction of a
+    candidate, unless it is so small that it rounds to zero.
+    """
     text = quoted(column)
-    digit_count, magnitude = _significant_digits(text)
+    exact = f"try_cast({text} AS decimal(38,19))"
     return F.expr(
         f"""CASE
             WHEN {text} RLIKE r'{_PLAIN_WHOLE}' THEN cast({text} AS bigint)
-            WHEN {text} NOT RLIKE r'{_NUMBER}' THEN NULL
-            WHEN {digit_count} = 0 THEN 0
-            WHEN {digit_count} <= {magnitude} AND {magnitude} <= {_BIGINT_DIGITS}
-                THEN try_cast(try_cast({text} AS decimal(38,0)) AS bigint)
+            WHEN {text} RLIKE r'{_UP_TO_19_DIGITS}' THEN
+                CASE WHEN {exact} % 1 = 0 AND {exact} <> 0 THEN try_cast({exact} AS bigint) END
+            WHEN {text} RLIKE r'{_ZERO}' THEN 0
         END"""
     )
 
 
 def read_money(column: str) -> Column:
     """A number rounded to cents, halves away from zero."""
-    text = quoted(column)
-    digit_count, magnitude = _significant_digits(text)
-    # Extreme exponents are settled first: the cast would expand 1e-999999999 digit by digit.
-    return F.expr(
-        f"""CASE
-            WHEN {text} RLIKE r'{_PLAIN_MONEY}' THEN cast({text} AS {MONEY})
-            WHEN {text} NOT RLIKE r'{_NUMBER}' THEN NULL
-            WHEN {digit_count} = 0 OR {magnitude} < -2 THEN 0
-            WHEN {magnitude} <= {_BIGINT_DIGITS} THEN try_cast({text} AS {MONEY})
-        END"""
-    )
+    return _read_number(column, MONEY)
 
 
 def read_double(column: str) -> Column:
     """A finite floating-point number."""
-    return finite(cast_matching(column, _NUMBER, "double"))
+    return finite(_read_number(column, "double"))
 
 
 def finite(number: Column) -> Column:
@@ -75,11 +72,6 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def _significant_digits(text: str) -> tuple[str, str]:
-    """For a number written as 0.DDD x 10^M without spare zeros: SQL for the count of D, and M."""
-    before, after, exponent = (f"regexp_extract({text}, r'{_NUMBER}', {n})" for n in (1, 2, 3))
-    digits = f"trim(LEADING '0' FROM {before} || {after})"
-    return (
-        f"length(trim(TRAILING '0' FROM {digits}))",
-        f"length({digits}) - length({after}) + coalesce(try_cast({exponent} AS double), 0)",
-    )
+def _read_number(column: str, data_type: str) -> Column:
+    zero = F.expr(f"CASE WHEN {quoted(column)} RLIKE r'{_ZERO}|{_TINY}' THEN 0 END")
+    return F.coalesce(cast_matching(column, _NUMBER, data_type), zero)

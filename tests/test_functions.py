@@ -46,6 +46,7 @@ def test_whole_text(spark):
     }
     unreadable = [None, "", " ", ".", "x", "12.5", "1,0", "1 0", "\t1", "1\n", "١٢", "0x1F", "1d"]
     unreadable += ["9223372036854775808", "1." + "0" * 45 + "1", "1e-40", "1e2147483647", "NaN"]
+    unreadable += ["0." + "9" * 19, "0." + "9" * 25, "1." + "0" * 17 + "1", "1e-99999", "1..0"]
     assert_maps(spark, read_whole("x"), readable | dict.fromkeys(unreadable))
 
 
