@@ -95,6 +95,12 @@ def lateness_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.lateness_vs_rating(market.reviews, market.dim_order, market.scorer)
 
 
+def sentiment_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the lexicon's sentiment agrees with the star ratings."""
+    market = Marketplace.from_parquet(spark, data_dir)
+    return reviews.sentiment_vs_rating(market.reviews, market.scorer)
+
+
 def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that mark low-rated reviews, and whether the lexicon knows them."""
     market = Marketplace.from_parquet(spark, data_dir)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import MONEY_TOTAL, money_sum, percent, ratio
+from starmart.functions.calendar import elapsed_months
+from starmart.functions.measures import MONEY_TOTAL, money_sum, or_zero, percent, ratio
 from starmart.operators.joins import lookup
 from starmart.runtime import materialize
 from starmart.star.views import categorised, product_sales, with_category, with_purchase_time
@@ -92,16 +93,19 @@ def category_monthly_growth(
         .where(month.isNotNull())
         .groupBy("category", "month")
         .agg(money_sum("price").alias("revenue"))
-        .withColumn("until", F.coalesce(F.add_months(F.lead(month).over(by_month), -1), month))
+        .withColumn("silent", or_zero(elapsed_months(month, F.lead(month).over(by_month)) - 1))
+    )
+    filled = sold.withColumn("later", F.explode(F.sequence(F.lit(0), "silent"))).select(
+        "category",
+        F.add_months(month, "later").alias("month"),
+        F.when(F.col("later") == 0, revenue).otherwise(0).alias("revenue"),
     )
-    months_covered = F.sequence(month, "until", F.expr("INTERVAL 1 MONTH"))
-    filled = sold.select("category", F.posexplode(months_covered).alias("gap", "month"), revenue)
 
     def growth(months_back: int) -> Column:
         earlier = F.lag(revenue, months_back).over(by_month)
         return percent(revenue - earlier, earlier)
 
-    return filled.withColumn("revenue", F.when(F.col("gap") == 0, revenue).otherwise(0)).select(
+    return filled.select(
         "category",
         month,
         revenue,

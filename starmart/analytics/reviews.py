@@ -37,12 +37,28 @@ def lateness_vs_rating(
     )
 
 
+def sentiment_vs_rating(reviews: DataFrame, scorer: LexiconScorer) -> DataFrame:
+    """How the lexicon reads the worded reviews of each score, as a check on the lexicon."""
+    label = F.col("sentiment_label")
+    return (
+        scorer.score(_worded(reviews))
+        .groupBy("review_score")
+        .agg(
+            F.count("*").alias("review_count"),
+            percent_true(F.col("hit_count") == 0).alias("pct_without_hit"),
+            percent_true(label == "Positive").alias("pct_positive"),
+            percent_true(label == "Negative").alias("pct_negative"),
+            F.avg("sentiment_score").alias("avg_sentiment"),
+        )
+    )
+
+
 def complaint_terms(reviews: DataFrame, lexicon: DataFrame, min_reviews: int = 10) -> DataFrame:
     """For each word in enough scored reviews: how much more often than usual those score low.
 
     Words with a high ``lift`` that are not ``in_lexicon`` are candidates for the lexicon.
     """
-    worded = reviews.where(F.col("review_score").isNotNull() & has_letter(F.col(MESSAGE)))
+    worded = _worded(reviews)
     usual_pct_low = grand_total(worded, percent_true(is_low_score()))
     pct_low = percent(F.col("low_count"), F.col("review_count"))
     return (
@@ -60,3 +76,7 @@ def complaint_terms(reviews: DataFrame, lexicon: DataFrame, min_reviews: int = 1
             F.col("word_class").isNotNull().alias("in_lexicon"),
         )
     )
+
+
+def _worded(reviews: DataFrame) -> DataFrame:
+    return reviews.where(F.col("review_score").isNotNull() & has_letter(F.col(MESSAGE)))

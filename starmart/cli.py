@@ -12,7 +12,7 @@ from starmart.marketplace import Marketplace
 from starmart.plans.etl import run_etl
 from starmart.plans.report_suite import chart_figures, run_reports
 from starmart.plans.resumable import build_resumably
-from starmart.plans.upkeep import MERGES, STREAMS, run_merge, run_stream
+from starmart.plans.upkeep import MERGES, STREAMS, run_merge, run_refresh, run_stream
 from starmart.runtime import start_session
 from starmart.sources.csv_folder import describe_folder, preview_folder
 from starmart.sources.warehouse import Warehouse
@@ -67,6 +67,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(args.output)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge one batch of all exports into a stored star schema."""
+    return run_refresh(spark, args.batch, args.batch_id, args.store)
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge one batch of new rows into a stored table."""
     return run_merge(spark, args.name, args.batch, args.batch_id, args.store, args.tables)
@@ -127,10 +132,11 @@ def _parser() -> argparse.ArgumentParser:
 
     merge = command("merge", _merge)
     merge.add_argument("name", choices=MERGES)
-    merge.add_argument("batch", help="folder with the batch's rows as <table>.parquet")
-    merge.add_argument("store", help="folder of the stored table")
-    merge.add_argument("--batch-id", required=True, help="an id seen before changes nothing")
     merge.add_argument("--tables", help=f"{tables_help}, from which dim_order starts")
+    for batched in (merge, command("refresh", _refresh)):
+        batched.add_argument("batch", help="folder with the batch's rows as <table>.parquet")
+        batched.add_argument("store", help="folder in which the result is kept")
+        batched.add_argument("--batch-id", required=True, help="an id seen before changes nothing")
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)

@@ -1,5 +1,6 @@
 """Depot sites by Lloyd's algorithm, on one weighted point per zip prefix."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,29 +28,22 @@ def depot_locations(prefixes: DataFrame, depots: int = 8, steps: int = 10) -> Da
 
 def _moved(prefixes: DataFrame, sites: list[tuple]) -> list[tuple]:
     """The next ``(lat, lng, customers)`` of every depot."""
-    choices = []
-    for depot, (lat, lng, _) in enumerate(sites):
-        north, east = F.col("lat") - lat, F.col("lng") - lng
-        choices.append(
-            F.struct(
-                (north * north + east * east).alias("squared_distance"),
-                F.lit(depot).alias("depot"),
-                north.alias("north"),
-                east.alias("east"),
-            )
-        )
     weight = F.col("customer_count")
+    lats, lngs = (F.lit(np.array([site[axis] for site in sites])) for axis in (0, 1))
+    distances = F.zip_with(lats, lngs, lambda a, b: F.hypot(F.col("lat") - a, F.col("lng") - b))
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
     pulls = (
-        prefixes.select(F.array_min(F.array(*choices)).alias("nearest"), weight)
-        .groupBy("nearest.depot")
+        prefixes.withColumn("distances", distances)
+        .withColumn("depot", nearest)
+        .groupBy("depot")
         .agg(
-            F.sum(F.col("nearest.north") * weight) / F.sum(weight),
-            F.sum(F.col("nearest.east") * weight) / F.sum(weight),
+            F.sum((F.col("lat") - F.get(lats, "depot")) * weight),
+            F.sum((F.col("lng") - F.get(lngs, "depot")) * weight),
             F.sum(weight),
         )
     )
     moved = [(lat, lng, 0) for lat, lng, _ in sites]
     for depot, north, east, customers in pulls.collect():
         lat, lng, _ = sites[depot]
-        moved[depot] = (lat + north, lng + east, customers)
+        moved[depot] = (lat + north / customers, lng + east / customers, customers)
     return moved

@@ -8,6 +8,23 @@ from starmart.sources.schemas import ddl
 from starmart.star import dimensions, geolocation
 from starmart.star.schemas import STAR_TABLES
 
+PREFIX_TOTALS = Table(geolocation.PREFIX_TOTALS_SCHEMA, snapshot=True)
+
+
+def not_yet_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Those of the rows, one per key, whose key is new. Null counts as a key like any other.
+
+    The stored keys are first narrowed to the batch's, so that a small batch is broadcast over them.
+    """
+    same_key = F.col(key).eqNullSafe(F.col("_stored"))
+    known = stored.select(F.col(key).alias("_stored")).join(rows, same_key, "left_semi")
+    return rows.join(known, same_key, "left_anti")
+
+
+def with_points_added(totals: DataFrame, points: DataFrame) -> DataFrame:
+    """The totals per zip prefix after a further batch of address points."""
+    return geolocation.add_totals(totals.unionByName(geolocation.prefix_totals(points)))
+
 
 class CustomerDimension:
     """Inserts the accounts that are new; a stored row never changes.
@@ -16,25 +33,20 @@ class CustomerDimension:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._store = TableStore(
-            spark, root, {"customers": Table(ddl(STAR_TABLES["dim_customer"]))}
-        )
+        customers = Table(ddl(STAR_TABLES["dim_customer"]))
+        self._store = TableStore(spark, root, {"customers": customers})
 
     def merge(self, batch_id: str, customers: DataFrame) -> bool:
         """Add the first row of each account that is not stored yet."""
-        return self._store.apply(batch_id, lambda: {"customers": self._new_accounts(customers)})
+        accounts = dimensions.dim_customer(customers)
+        return self._store.apply(
+            batch_id, lambda: {"customers": not_yet_stored(accounts, self.read(), "customer_id")}
+        )
 
     def read(self) -> DataFrame:
         """The stored dimension."""
         return self._store.read("customers")
 
-    def _new_accounts(self, customers: DataFrame) -> DataFrame:
-        # Narrowing the stored ids to the batch's first lets a small batch be broadcast over them.
-        same_id = F.col("customer_id").eqNullSafe(F.col("stored_id"))
-        stored = self.read().select(F.col("customer_id").alias("stored_id"))
-        known = stored.join(customers.select("customer_id").distinct(), same_id, "left_semi")
-        return dimensions.dim_customer(customers).join(known, same_id, "left_anti")
-
 
 class GeolocationDimension:
     """Stores totals per zip prefix, so that old points are never read again.
@@ -43,17 +55,13 @@ class GeolocationDimension:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        totals = Table(geolocation.PREFIX_TOTALS_SCHEMA, snapshot=True)
-        self._store = TableStore(spark, root, {"totals": totals})
+        self._store = TableStore(spark, root, {"totals": PREFIX_TOTALS})
 
     def merge(self, batch_id: str, points: DataFrame) -> bool:
         """Add a batch of address points to the totals."""
-
-        def changes() -> dict[str, DataFrame]:
-            both = self._store.read("totals").unionByName(geolocation.prefix_totals(points))
-            return {"totals": geolocation.add_totals(both)}
-
-        return self._store.apply(batch_id, changes)
+        return self._store.apply(
+            batch_id, lambda: {"totals": with_points_added(self._store.read("totals"), points)}
+        )
 
     def read(self) -> DataFrame:
         """The stored dimension, with each prefix's ``point_count``."""

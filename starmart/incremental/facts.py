@@ -9,7 +9,7 @@ from starmart.star.facts import fact_order_item
 from starmart.star.schemas import STAR_TABLES
 
 # Beside the fact lie the columns of its inputs that restating an order needs.
-_TABLES = {
+LINE_FACT_TABLES = {
     "lines": Table(
         "order_id string, order_item_id bigint, product_id string, seller_id string, "
         "shipping_limit_date timestamp_ntz, price decimal(18,2), freight_value decimal(18,2)"
@@ -19,32 +19,42 @@ _TABLES = {
         "order_purchase_timestamp timestamp_ntz"
     ),
     "payments": Table("order_id string, payment_value decimal(18,2)"),
-    "fact": Table(ddl(STAR_TABLES["fact_order_item"]), key="order_id"),
+    "fact_order_item": Table(ddl(STAR_TABLES["fact_order_item"]), key="order_id"),
 }
 
 
+def of_touched_orders(store: TableStore, **load: DataFrame) -> dict[str, DataFrame]:
+    """Per table: the load's rows, and the stored rows of every order that the load mentions."""
+    touched = union_all(rows.select("order_id") for rows in load.values()).distinct()
+    complete = {}
+    for name, rows in load.items():
+        earlier = store.read(name, keys=touched)
+        complete[name] = earlier.unionByName(rows.select(earlier.columns))
+    return complete
+
+
+def line_fact_changes(
+    store: TableStore, lines: DataFrame, orders: DataFrame, payments: DataFrame
+) -> dict[str, DataFrame]:
+    """What a load adds to each of the ``LINE_FACT_TABLES``."""
+    load = {"lines": lines, "orders": orders, "payments": payments}
+    return load | {"fact_order_item": fact_order_item(**of_touched_orders(store, **load))}
+
+
 class OrderLineFact:
     """After every load it equals a full build over all rows received so far."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._store = TableStore(spark, root, _TABLES)
+        self._store = TableStore(spark, root, LINE_FACT_TABLES)
 
     def merge(
         self, batch_id: str, lines: DataFrame, orders: DataFrame, payments: DataFrame
     ) -> bool:
         """Add the new lines, and restate the stored lines of every order that the load mentions."""
-        load = {"lines": lines, "orders": orders, "payments": payments}
-
-        def changes() -> dict[str, DataFrame]:
-            touched = union_all(rows.select("order_id") for rows in load.values()).distinct()
-            inputs = {}
-            for name, rows in load.items():
-                earlier = self._store.read(name, keys=touched)
-                inputs[name] = earlier.unionByName(rows.select(earlier.columns))
-            return load | {"fact": fact_order_item(**inputs)}
-
-        return self._store.apply(batch_id, changes)
+        return self._store.apply(
+            batch_id, lambda: line_fact_changes(self._store, lines, orders, payments)
+        )
 
     def read(self) -> DataFrame:
         """The stored fact."""
-        return self._store.read("fact")
+        return self._store.read("fact_order_item")

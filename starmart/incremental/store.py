@@ -5,6 +5,7 @@ folders and the batches applied so far. Until the manifest exists nothing has ch
 stop at any point and simply be run again. Nothing is overwritten or deleted.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from starmart.runtime import concurrently
 from starmart.sources.files import Folder
 from starmart.sources.literal import literal_table
 
+logger = logging.getLogger(__name__)
+
 MAX_FOLDERS = 32
 
 
@@ -58,6 +61,7 @@ class TableStore:
         """Store the rows that ``changes`` returns per table, unless the batch is already in."""
         manifest = self._manifest()
         if batch_id in manifest["batches"]:
+            logger.info("Batch %s is already in %s", batch_id, self.root)
             return False
         version, rows = manifest["version"] + 1, changes()
         written = concurrently(

@@ -1,13 +1,14 @@
 """The incremental and streaming jobs by name, wired to folders for a scheduler to call."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.incremental.dimensions import CustomerDimension, GeolocationDimension
 from starmart.incremental.facts import OrderLineFact
 from starmart.incremental.orders import OrderDimension, StatusHistory
+from starmart.incremental.star import IncrementalStar
 from starmart.marketplace import Marketplace
+from starmart.operators.summaries import row_counts
+from starmart.star.schemas import STAR_TABLES
 from starmart.streaming.appends import PaymentFact, ReviewsAfterDelivery
 from starmart.streaming.runner import arrivals
 from starmart.streaming.totals import (
@@ -17,8 +18,6 @@ from starmart.streaming.totals import (
     MonthlyRevenue,
 )
 
-logger = logging.getLogger(__name__)
-
 # Each stored table, with the input tables that a batch of it consists of.
 MERGES = {
     "dim_customer": (CustomerDimension, ["raw_customers"]),
@@ -39,6 +38,13 @@ STREAMS = {
 }
 
 
+def run_refresh(spark: SparkSession, batch_dir: str, batch_id: str, store_dir: str) -> DataFrame:
+    """Merge a folder of all input tables into a stored star schema, and count its tables' rows."""
+    star = IncrementalStar(spark, store_dir)
+    star.merge(batch_id, Marketplace.from_parquet(spark, batch_dir))
+    return row_counts({name: star.read(name) for name in STAR_TABLES})
+
+
 def run_merge(
     spark: SparkSession,
     name: str,
@@ -55,8 +61,7 @@ def run_merge(
     table, batch = table_class(spark, store_dir), Marketplace.from_parquet(spark, batch_dir)
     if data_dir and isinstance(table, OrderDimension):
         table.start(Marketplace.from_parquet(spark, data_dir).dim_order)
-    applied = table.merge(batch_id, *map(batch.typed, inputs))
-    logger.info("Batch %s of %s %s", batch_id, name, "applied" if applied else "was already applied")
+    table.merge(batch_id, *map(batch.typed, inputs))
     return table.read()
 
 

@@ -1,4 +1,4 @@
-"""Address points that lie astray, and cities spelled in several ways."""
+"""Address points that lie astray, cities spelled in several ways, and unlikely states."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from starmart.functions.geo import great_circle_km
 from starmart.functions.text import folded
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import values_at_ranks
+from starmart.operators.summaries import union_all
 from starmart.runtime import materialize
 from starmart.sources.schemas import FILE_ROW
 
@@ -56,3 +57,31 @@ def city_spelling_variants(points: DataFrame) -> DataFrame:
     return lookup(spellings, usual, "city").select(
         "geolocation_state", "geolocation_city", "folded_city", "row_count", "usual_city"
     )
+
+
+def state_mismatches(
+    dim_customer: DataFrame, dim_seller: DataFrame, points: DataFrame
+) -> DataFrame:
+    """Customers and sellers whose state is not the one that most points of their prefix have."""
+    usual = (
+        points.where(F.col("geolocation_state").isNotNull())
+        .groupBy(
+            F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"),
+            F.col("geolocation_state").alias("state"),
+        )
+        .count()
+        .groupBy("zip_code_prefix")
+        .agg(F.min_by("state", F.struct(-F.col("count"), "state")).alias("usual_state"))
+    )
+    columns = ["role", "party_id", "zip_code_prefix", "state"]
+    parties = union_all(
+        rows.select(F.lit(role), f"{role}_id", f"{role}_zip_code_prefix", f"{role}_state").toDF(
+            *columns
+        )
+        for role, rows in (("customer", dim_customer), ("seller", dim_seller))
+    )
+    return (
+        lookup(parties, usual, "zip_code_prefix", "inner")
+        .where(F.col("state") != F.col("usual_state"))
+        .select(*columns, "usual_state")
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.marketplace import Marketplace
 from starmart.operators.summaries import row_counts
-from starmart.quality import addresses, keys, orders, products, profile, quarantine
+from starmart.quality import addresses, keys, orders, products, profile, quarantine, revenue
 from starmart.runtime import scratch_path
 from starmart.sources.parquet import read_tables
 from starmart.sources.schemas import EXPORTS
@@ -66,3 +66,26 @@ def geolocation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a city with its commonest spelling in the same state."""
     return addresses.city_spelling_variants(Marketplace.from_parquet(spark, data_dir).points)
+
+
+def address_state_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and sellers whose state disagrees with their zip prefix."""
+    market = Marketplace.from_parquet(spark, data_dir)
+    return addresses.state_mismatches(market.dim_customer, market.dim_seller, market.points)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the monthly revenue report doesn't add up to the exported lines."""
+    market = Marketplace.from_parquet(spark, data_dir)
+    return revenue.revenue_bridge(market.lines, market.order_rows)
+
+
+def resent_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, payments and reviews that were sent more than once, and the money they add."""
+    market = Marketplace.from_parquet(spark, data_dir)
+    return revenue.resent_rows(market.lines, market.payments, market.reviews)
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines priced ten times above or below their product's median."""
+    return revenue.price_outliers(Marketplace.from_parquet(spark, data_dir).lines)

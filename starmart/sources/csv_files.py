@@ -113,6 +113,8 @@ def write_csv(rows: DataFrame, path: str) -> int:
         **_DIALECT,
         lineSep="\n",
         emptyValue="",
+        # A lone empty field is quoted, because readers skip a blank line.
+        nullValue='""' if len(rows.columns) == 1 else "",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss",

@@ -12,6 +12,7 @@ FILE_ROW = "file_row"
 
 # Columns of these kinds are stored as text and become times or numbers when converted.
 TEXT_READERS = {"time": read_time, "whole": read_whole, "money": read_money}
+_CONVERTED_TYPES = {"time": "timestamp_ntz", "whole": "bigint", "money": MONEY}
 
 
 @dataclass(frozen=True)
@@ -30,9 +31,12 @@ class Source:
     @property
     def stored_schema(self) -> str:
         """The schema before conversion, as DDL."""
-        position = {FILE_ROW: "bigint"} if self.ordered else {}
-        text = dict.fromkeys(self.text_columns, "string")
-        return ddl({**position, **self.columns, **text})
+        return self._schema(dict.fromkeys(TEXT_READERS, "string"))
+
+    @property
+    def typed_schema(self) -> str:
+        """The schema after conversion, as DDL."""
+        return self._schema(_CONVERTED_TYPES)
 
     @property
     def required(self) -> list[str]:
@@ -50,6 +54,10 @@ class Source:
         doubles = [name for name, kind in self.columns.items() if kind == "double"]
         return stored.withColumns(from_text | {name: finite(F.col(name)) for name in doubles})
 
+    def _schema(self, text_types: Mapping[str, str]) -> str:
+        types = {name: text_types.get(kind, kind) for name, kind in self.columns.items()}
+        return ddl({FILE_ROW: "bigint"} | types if self.ordered else types)
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A schema string from column names and types."""

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
+from starmart.sources.schemas import FILE_ROW
+from starmart.star.views import with_month
 
 
 def order_prices(lines: DataFrame, order_rows: DataFrame) -> DataFrame:
@@ -16,6 +18,15 @@ def order_prices(lines: DataFrame, order_rows: DataFrame) -> DataFrame:
     return _multiplied(per_order.join(_repeated_orders(order_rows), "order_id", "left"), "price")
 
 
+def order_months(order_rows: DataFrame) -> DataFrame:
+    """Each order's purchase ``month``, and how many ``copies`` of its lines the line fact holds."""
+    return (
+        with_month(order_rows)
+        .groupBy("order_id")
+        .agg(F.min_by("month", FILE_ROW).alias("month"), F.count("*").alias("copies"))
+    )
+
+
 def product_prices(lines: DataFrame, order_rows: DataFrame) -> DataFrame:
     """``(order_id, product_id, price)`` with the same sum per product as the line fact."""
     prices = lines.select("order_id", "product_id", "price")

@@ -18,8 +18,7 @@ from starmart.incremental.store import Table, TableStore
 from starmart.operators.summaries import label_counts
 from starmart.runtime import materialize, stage
 from starmart.sentiment.scoring import LexiconScorer
-from starmart.sources.schemas import FILE_ROW
-from starmart.star.views import with_month
+from starmart.star.condensed import order_months
 from starmart.streaming.runner import start_merging
 
 
@@ -37,13 +36,7 @@ class MonthlyRevenue:
 
         As in the line fact, a line counts once per row that the export has for its order.
         """
-        orders = stage(
-            with_month(order_rows)
-            .groupBy("order_id")
-            .agg(F.min_by("month", FILE_ROW).alias("month"), F.count("*").alias("copies"))
-            .dropna(),
-            "order-months",
-        )
+        orders = stage(order_months(order_rows).dropna(), "order-months")
 
         def changes(batch: DataFrame) -> dict[str, DataFrame]:
             increments = (

@@ -11,8 +11,10 @@ from starmart import Marketplace
 from starmart.incremental.dimensions import CustomerDimension, GeolocationDimension
 from starmart.incremental.facts import OrderLineFact
 from starmart.incremental.orders import OrderDimension, StatusHistory
+from starmart.incremental.star import IncrementalStar
 from starmart.incremental.store import Table, TableStore
 from starmart.sources.literal import literal_table
+from starmart.sources.schemas import EXPORTS
 from starmart.star.facts import fact_order_item
 from tests.support import assert_rows, defined_rows, shuffled_batches
 
@@ -137,3 +139,20 @@ def test_the_line_fact_equals_a_rebuild_after_every_load(spark, market, tmp_path
         assert not fact.merge(str(batch_id), *load)
         received = [old.union(new) for old, new in zip(received, load, strict=True)]
         assert_rows(fact.read(), fact_order_item(*received))
+
+
+def test_the_whole_star_equals_a_rebuild(spark, market, tmp_path):
+    def batches(name: str) -> list:
+        rows = market.stored(name)
+        if not EXPORTS[name].ordered:
+            return shuffled_batches(rows, 2)
+        cut = 2 if name == "category_translation" else 100
+        return [rows.where(F.col("file_row") < cut), rows.where(F.col("file_row") >= cut)]
+
+    star, parts = IncrementalStar(spark, str(tmp_path)), {name: batches(name) for name in EXPORTS}
+    lexicon = {"sentiment_lexicon": market.stored("sentiment_lexicon")}
+    for number in (0, 1, 0):
+        batch = {name: rows[number] for name, rows in parts.items()}
+        star.merge(str(number), Marketplace.from_tables(batch | lexicon))
+    for name, rebuilt in market.star().items():
+        assert_rows(star.read(name), rebuilt)

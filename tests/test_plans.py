@@ -132,6 +132,7 @@ def test_commands_on_parquet_tables(spark, run, odd_dir, tmp_path):
     store = tmp_path / "orders"
     merged = run("merge", "dim_order", odd_dir, store, "--batch-id", "1", "--tables", odd_dir)
     assert "untouched" in merged
+    assert "dim_review" in run("refresh", odd_dir, tmp_path / "current", "--batch-id", "1")
 
     inbox = tmp_path / "inbox"
     read_table(spark, odd_dir, "raw_order_items").write.parquet(str(inbox / "raw_order_items"))

@@ -27,7 +27,7 @@ def test_odd_tables_under_cluster_conditions(spark, configure, many_slices, odd_
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "America/Santiago",
+            "spark.sql.session.timeZone": "America/Asuncion",
         }
     )
     result = QUERIES[name](spark, odd_dir)

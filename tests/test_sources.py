@@ -46,6 +46,12 @@ def test_any_text_survives_a_round_trip(spark, tmp_path_factory, texts):
     assert by_another_reader == texts
 
 
+def test_a_row_of_a_single_null_is_not_lost(spark, tmp_path):
+    rows = literal_table(spark, [(None,), (1.5,)], "share double")
+    write_csv(rows, str(tmp_path / "one.csv"))
+    assert_rows(csv_reader(spark).schema(rows.schema).csv(str(tmp_path / "one.csv")), rows)
+
+
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
 def test_export_columns_are_found_by_name(spark, tmp_path, newline):
     lines = [
