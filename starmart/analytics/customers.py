@@ -47,7 +47,7 @@ def repeat_purchase_gaps(purchases: DataFrame) -> DataFrame:
 
 
 def customer_value(purchases: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per person: ``recency_days`` before anyone's latest purchase, ``order_count`` and ``spend``."""
+    """Per person: ``recency_days`` before the latest purchase, ``order_count`` and ``spend``."""
     order_values = lines.groupBy("order_id").agg(F.sum("price").alias("value"))
     people = materialize(
         purchases.join(order_values, "order_id", "left")

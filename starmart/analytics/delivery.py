@@ -57,22 +57,23 @@ def daily_open_orders(dim_order: DataFrame) -> DataFrame:
         )
         .where(F.col("day") <= F.col("until"))
     )
+    placed = F.when(F.col("covered") == F.col("day"), F.col("placed")).otherwise(0)
     return levels.select("*", F.explode(F.sequence("day", "until")).alias("covered")).select(
         F.col("covered").alias("day"),
-        F.when(F.col("covered") == F.col("day"), F.col("placed")).otherwise(0).alias("placed_orders"),
+        placed.alias("placed_orders"),
         "open_orders",
         "overdue_orders",
     )
 
 
 def _backlog_changes(dim_order: DataFrame) -> DataFrame:
-    """``(day, placed, opened, overdue)`` steps of the orders that arrived or are still to."""
-    bought, arrived, promised = (F.col(time).cast("date") for time in (PURCHASE, DELIVERY, ESTIMATE))
+    """``(day, placed, opened, overdue)`` steps of the orders that have arrived or are under way."""
+    bought, arrived, due = (F.col(time).cast("date") for time in (PURCHASE, DELIVERY, ESTIMATE))
     counts = F.when(arrived.isNull(), F.col("order_status").isin(*STATUSES_UNDER_WAY)).otherwise(
         arrived >= bought
     )
-    overdue_from = F.greatest(bought, F.date_add(promised, 1))
-    overdue = (promised.isNotNull() & (arrived.isNull() | (overdue_from < arrived))).cast("int")
+    overdue_from = F.greatest(bought, F.date_add(due, 1))
+    overdue = (due.isNotNull() & (arrived.isNull() | (overdue_from < arrived))).cast("int")
     changes = F.array(
         _change(bought, placed=1, opened=1),
         _change(overdue_from, overdue=overdue),

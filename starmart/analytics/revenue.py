@@ -44,7 +44,8 @@ def revenue_cube(
             F.sum("revenue").alias("revenue"),
         )
     )
-    order_count = F.when(F.grouping("category") == 1, F.sum("first_parts")).otherwise(F.sum("parts"))
+    all_categories = F.grouping("category") == 1
+    order_count = F.when(all_categories, F.sum("first_parts")).otherwise(F.sum("parts"))
     return (
         cells.cube(*axes)
         .agg(
@@ -62,7 +63,7 @@ def revenue_by_weekday_daypart(
 ) -> DataFrame:
     """Lines, orders and revenue per weekday and time of day.
 
-    Both dimensions are broadcast: the calendar bounds one and the 86,400 seconds of a day the other.
+    Both dimensions are broadcast: the calendar bounds one and a day's 86,400 seconds the other.
     """
     days = dim_date.select("date_key", "day_of_week", "is_weekend")
     times = dim_time.select(F.col("time_key").alias("order_time_key"), "time_of_day")

@@ -6,7 +6,8 @@ WITH counted AS (
            CAST(order_estimated_delivery_date AS DATE) AS due
     FROM dim_order
     WHERE order_id IS NOT NULL AND bought IS NOT NULL AND (
-        arrived >= bought OR (arrived IS NULL AND order_status IN ('created', 'approved', 'shipped'))
+        arrived >= bought
+        OR (arrived IS NULL AND order_status IN ('created', 'approved', 'shipped'))
     )
 ), calendar AS (
     SELECT CAST(unnest(generate_series(min(bought), max(bought), INTERVAL 1 DAY)) AS DATE) AS day

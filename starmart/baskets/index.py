@@ -47,8 +47,8 @@ class BasketIndex:
     def pairs(self, min_shared: int, bulk_candidates: DataFrame | None = None) -> DataFrame:
         """Pairs with at least ``min_shared`` baskets in common, counted over baskets of every size.
 
-        Considered are the pairs that meet in an ordinary basket, and ``bulk_candidates``, a table of
-        ``(a, b)`` with a < b. The result has ``shared``, and ``product``, ``baskets`` and
+        Considered are the pairs that meet in an ordinary basket, and ``bulk_candidates``, a table
+        of ``(a, b)`` with a < b. The result has ``shared``, and ``product``, ``baskets`` and
         ``mask`` with the suffixes ``_a`` and ``_b``.
         """
         ordinary = self.items.where((F.col("bulk_bit") == 0) & (F.col("size") > 1))

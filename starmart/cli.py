@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.catalog import QUERIES
 from starmart.marketplace import Marketplace
 from starmart.plans.etl import run_etl
+from starmart.plans.publishing import export_star, publish_star
 from starmart.plans.report_suite import chart_figures, run_reports
 from starmart.plans.resumable import build_resumably
 from starmart.plans.upkeep import MERGES, STREAMS, run_merge, run_refresh, run_stream
@@ -37,6 +38,16 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return result.summary(spark)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build the star schema from Parquet inputs and save it as CSV."""
+    return export_star(spark, args.tables, args.output)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build the star schema from Parquet inputs and publish it to the warehouse."""
+    return publish_star(spark, args.tables, Warehouse(spark, args.database, args.database_location))
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the star schema as Parquet, keeping what an interrupted run has finished."""
     star = Marketplace.from_parquet(spark, args.tables).star()
@@ -97,12 +108,6 @@ def _parser() -> argparse.ArgumentParser:
     etl = command("etl", _etl)
     etl.add_argument("exports", help="folder of <table>.csv exports")
     etl.add_argument("output", help="folder for the star schema as CSV")
-    etl.add_argument(
-        "--database",
-        default=os.environ.get(DATABASE_VARIABLE, "starmart"),
-        help=f"warehouse database (default: ${DATABASE_VARIABLE}, else starmart)",
-    )
-    etl.add_argument("--database-location", help="where to create the database if it is absent")
     etl.add_argument("--lexicon", help="Parquet sentiment lexicon (default: the built-in one)")
     etl.add_argument(
         "--file",
@@ -113,13 +118,27 @@ def _parser() -> argparse.ArgumentParser:
         help="read an export from a file with another name",
     )
 
+    export = command("export", _export)
+    export.add_argument("tables", help=tables_help)
+    export.add_argument("output", help="folder for the star schema as CSV")
+
+    publish = command("publish", _publish)
+    publish.add_argument("tables", help=tables_help)
+    for publishing in (etl, publish):
+        publishing.add_argument(
+            "--database",
+            default=os.environ.get(DATABASE_VARIABLE, "starmart"),
+            help=f"warehouse database (default: ${DATABASE_VARIABLE}, else starmart)",
+        )
+        publishing.add_argument("--database-location", help="where to create an absent database")
+
     build = command("build", _build)
     build.add_argument("tables", help=tables_help)
     build.add_argument("output", help="folder for the star schema as Parquet")
     build.add_argument("--build-id", required=True, help="names the input; repeat it to resume")
 
     reports = command("reports", _reports)
-    reports.add_argument("star", help="the output folder of etl")
+    reports.add_argument("star", help="the output folder of etl or export")
     reports.add_argument("output", help="folder for one CSV table per report")
 
     command("explore", _explore).add_argument("folder")

@@ -38,14 +38,16 @@ def nearest_seller(
 
     Ties go to the smaller seller id. Seller and distance are null if no seller has a position.
     """
-    # Fixed once, so that a prefix is exactly 0 km from itself whatever order its mean was summed in.
+    # Fixed once, so that a prefix is exactly 0 km from itself however its mean was summed.
     positions = materialize(positions.withColumns(cartesian_km("lat", "lng")))
     prefixes = customer_prefixes(dim_customer, positions)
     sites = materialize(_seller_sites(dim_seller, positions))
     cells = materialize(_cells(sites))
     cells_per_level = _levels_to_descend(cells, sites_per_leaf)
 
-    frontier = prefixes.withColumns(
+    # Each prefix turns into many rows, so their few bytes must not decide the number of tasks.
+    tasks = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frontier = prefixes.repartition(tasks, "zip_code_prefix").withColumns(
         {"cell": _cell(F.lit(0)), "undecided": F.lit(True), "in_reach": F.lit(0)}
     )
     reach = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
@@ -127,7 +129,9 @@ def _descend(frontier: DataFrame, children: DataFrame, reach: float) -> DataFram
 
     Distances are straight lines through the Earth, which rank points as great circles do.
     """
-    gaps = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in _AXES]
+    gaps = [
+        (F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in _AXES
+    ]
     bounds = {
         "near": _length([F.greatest(*gap, F.lit(0.0)) for gap in gaps]) - _SLACK_KM,
         "far": _length([F.least(*gap) for gap in gaps]) + _SLACK_KM,

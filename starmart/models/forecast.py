@@ -45,7 +45,7 @@ def forecast_state_orders(
 
 
 def _trend(totals: dict[int, int]) -> tuple[float, float]:
-    """Slope and level at week 0 of the line through the weekly totals; a silent week counts as 0."""
+    """Slope and level at week 0 of the line through the weekly totals; silent weeks count 0."""
     weeks = range(min(totals, default=0), 0)
     orders = [totals.get(week, 0) for week in weeks]
     if len(orders) < 2:

@@ -17,7 +17,7 @@ CUBIC_CM_PER_KG = 6_000
 def predict_freight(
     shipped: DataFrame, dim_product: DataFrame, cutoff: date, penalty: float = 1e-3
 ) -> DataFrame:
-    """``predicted_freight`` beside the true one, for the ``shipments`` bought from ``cutoff`` on."""
+    """``predicted_freight`` beside the true one, for ``shipments`` bought from ``cutoff`` on."""
     length, height, width = (
         clamped(F.col(f"product_{side}_cm"), 0, 300) for side in ("length", "height", "width")
     )
@@ -37,8 +37,9 @@ def predict_freight(
         "log_price": F.log1p(clamped(F.col("price"), 0, 100_000)),
     }
     copied = ["order_id", "order_item_id", "freight_value"]
+    billed = shipped.dropna(subset=["freight_value", PURCHASE])
     examples = materialize(
-        lookup(shipped.dropna(subset=["freight_value", PURCHASE]), dim_product, "product_id").select(
+        lookup(billed, dim_product, "product_id").select(
             *copied,
             (F.col(PURCHASE).cast("date") < cutoff).alias(IS_TRAINING),
             *[feature.alias(name) for name, feature in features.items()],

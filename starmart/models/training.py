@@ -45,7 +45,7 @@ def classify(rows: DataFrame, label: str, output: str, penalty: float) -> DataFr
 
 
 def regress(rows: DataFrame, label: str, output: str, penalty: float) -> DataFrame:
-    """Fit a ridge regression on the training rows, in one pass; return the others with its value."""
+    """Fit a ridge regression on the training rows; return the others with its value."""
     training = rows.where(IS_TRAINING).select(FEATURES, F.col(label).cast("double").alias("label"))
     later = rows.where(~F.col(IS_TRAINING))
     if training.isEmpty():

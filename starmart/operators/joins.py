@@ -39,7 +39,7 @@ def fan_out(
 
     Adaptive execution cannot split the right side of a left join, so hot keys are salted. Each gets
     a grid of salts: its rows are dealt over one axis by input partition and copied along the other,
-    and its matches the other way round, by ``spread_by``, a column that tells them apart. A
+    and its matches vice versa, dealt by ``spread_by``, a column that tells them apart. A
     ``per_key`` table with one row per key is left joined in the same shuffle of ``rows``.
     """
     hot_keys = F.broadcast(_salt_counts(rows, matches, key, rows_per_salt))

@@ -65,7 +65,7 @@ _CACHED_COLUMNS = {
 def run_reports(spark: SparkSession, star_dir: str, output_dir: str) -> dict[str, DataFrame]:
     """Save every report as ``<output_dir>/<name>.csv``, replacing it, and return them as saved."""
     star = load_reporting_tables(spark, star_dir)
-    cached = {name: star[name].select(columns).persist() for name, columns in _CACHED_COLUMNS.items()}
+    cached = {name: star[name].select(used).persist() for name, used in _CACHED_COLUMNS.items()}
     star |= cached
 
     def save(name: str) -> DataFrame:

@@ -73,7 +73,7 @@ def run_stream(
     data_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Run a streaming job on the files in ``<inbox_dir>/<table>``; return its result once it stops."""
+    """Run a streaming job on the files in ``<inbox_dir>/<table>``, and return its result."""
     job_class, streamed, static = STREAMS[name]
     if static and not data_dir:
         raise ValueError(f"The {name} stream also needs a folder of static tables")

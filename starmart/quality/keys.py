@@ -45,7 +45,7 @@ STAR_LINKS = (
 
 
 def duplicate_keys(stored: Mapping[str, DataFrame]) -> DataFrame:
-    """Every repeated key with its rows, its distinct versions (1: pure resends) and the kept row."""
+    """Every repeated key with its rows, distinct versions (1: pure resends) and kept row."""
 
     def audit(table: str, rows: DataFrame) -> DataFrame:
         versions = rows.groupBy(rows.drop(FILE_ROW).columns).agg(

@@ -21,7 +21,8 @@ def payment_reconciliation(lines: DataFrame, payments: DataFrame) -> DataFrame:
 
     Both kinds of amount go through one aggregation, which does the work of a full outer join.
     """
-    charges = lines.select("order_id", (or_zero("price") + or_zero("freight_value")).alias("billed"))
+    cost = or_zero("price") + or_zero("freight_value")
+    charges = lines.select("order_id", cost.alias("billed"))
     receipts = payments.select("order_id", or_zero("payment_value").alias("paid"))
     billed, paid, difference = F.col("billed"), F.col("paid"), F.col("difference")
     outcome = (

@@ -17,18 +17,21 @@ def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Position, type, rows and non-null values of every column, in one pass per table."""
 
     def count(table: str, rows: DataFrame) -> DataFrame:
-        columns = [
-            F.struct(
+        names, data_types = (F.lit(list(values)) for values in zip(*rows.dtypes, strict=True))
+        at = F.col("at")
+        return (
+            rows.agg(F.count("*"), F.array(*map(F.count, rows.columns)))
+            .toDF("row_count", "filled")
+            .select("row_count", F.posexplode("filled").alias("at", "non_null_count"))
+            .select(
                 F.lit(table).alias("table_name"),
-                F.lit(name).alias("column_name"),
-                F.lit(position).alias("position"),
-                F.lit(data_type).alias("data_type"),
-                F.count("*").alias("row_count"),
-                F.count(name).alias("non_null_count"),
+                names[at].alias("column_name"),
+                (at + 1).alias("position"),
+                data_types[at].alias("data_type"),
+                "row_count",
+                "non_null_count",
             )
-            for position, (name, data_type) in enumerate(rows.dtypes, start=1)
-        ]
-        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        )
 
     return union_all(count(table, rows) for table, rows in tables.items())
 

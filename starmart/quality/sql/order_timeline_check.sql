@@ -1,7 +1,8 @@
 -- Each order's missing and reversed times.
 -- uses: dim_order
 WITH times AS (
-    SELECT * FROM dim_order o (order_id, customer_id, status, bought, approved, handed, arrived, due)
+    SELECT *
+    FROM dim_order o (order_id, customer_id, status, bought, approved, handed, arrived, due)
     WHERE order_id IS NOT NULL
 )
 SELECT order_id, problem, gap_seconds

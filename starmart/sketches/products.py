@@ -15,7 +15,7 @@ _MERGE_GROUPS = 256
 def price_quantiles(
     lines: DataFrame, dim_product: DataFrame, rank_error: float = 0.0005
 ) -> DataFrame:
-    """Per category, prices whose rank is within ``rank_error`` of the 50th, 90th and 99th percent."""
+    """Per category, prices whose rank is within ``rank_error`` of each of the ``PERCENTILES``."""
     quantiles = F.percentile_approx(
         "price", [p / 100 for p in PERCENTILES], math.ceil(1 / rank_error)
     )

@@ -106,8 +106,9 @@ def _infer(records: DataFrame) -> list[_InferredColumn]:
     narrowest = F.when(F.col("text").isNull(), None)
     for data_type, read in _TYPE_READERS.items():
         narrowest = narrowest.when(read("text").isNotNull(), data_type)
+    counts = cells.groupBy("at", narrowest.otherwise("string")).count()
     found = [Counter() for _ in records.columns]
-    for at, data_type, count in cells.groupBy("at", narrowest.otherwise("string")).count().collect():
+    for at, data_type, count in counts.collect():
         found[at][data_type] = count
     return [
         _InferredColumn(name, at + 1, _common_type(set(types) - {None}), types.total(), types[None])

@@ -34,17 +34,20 @@ class ReviewsAfterDelivery:
     """Pairs each delivery notice with its order's reviews of the following week.
 
     Either side may come first and by any margin, so both stay in the join's state for good.
+    ``state_partitions`` defaults to the session's shuffle partitions and counts at the first start.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None):
         self._spark = spark
         self._root = root
+        self._state_partitions = state_partitions
 
     def start(
         self, updates: DataFrame, reviews: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Start or resume on the streams of order updates and of reviews."""
-        return start_appending(reviews_after_delivery(updates, reviews), self._root, every)
+        pairs = reviews_after_delivery(updates, reviews)
+        return start_appending(pairs, self._root, every, self._state_partitions)
 
     def read(self) -> DataFrame:
         """The stored pairs."""

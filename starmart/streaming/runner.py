@@ -1,12 +1,12 @@
 """Reading arriving files, and starting a query that can resume."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmart.incremental.store import TableStore
+from starmart.runtime import temporary_settings
 from starmart.sources.schemas import SOURCES
 
 # State that never expires belongs on disk, not on the heap. The session's own settings win.
@@ -29,13 +29,15 @@ def arrivals(
     return source.convert(reader.parquet(folder))
 
 
-def start_appending(rows: DataFrame, root: str, every: str | None) -> StreamingQuery:
+def start_appending(
+    rows: DataFrame, root: str, every: str | None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Append a stream to the Parquet table that :func:`appended` reads.
 
     The file sink's own log hides the files of a failed attempt, so each row appears once.
     """
     writer = rows.writeStream.format("parquet").option("path", f"{root}/rows")
-    return _start(rows.sparkSession, writer, root, every)
+    return _start(rows.sparkSession, writer, root, every, state_partitions)
 
 
 def appended(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -48,6 +50,7 @@ def start_merging(
     store: TableStore,
     changes: Callable[[DataFrame], Mapping[str, DataFrame]],
     every: str | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Apply each micro-batch's ``changes`` to a store, once even if a restart replays the batch."""
 
@@ -56,25 +59,21 @@ def start_merging(
             # A stateful operator upstream saves its state only if the batch is read to its end.
             batch.write.format("noop").mode("overwrite").save()
 
-    return _start(rows.sparkSession, rows.writeStream.foreachBatch(merge), store.root, every)
+    writer = rows.writeStream.foreachBatch(merge)
+    return _start(rows.sparkSession, writer, store.root, every, state_partitions)
 
 
 def _start(
-    spark: SparkSession, writer: DataStreamWriter, root: str, every: str | None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    root: str,
+    every: str | None,
+    state_partitions: int | None,
 ) -> StreamingQuery:
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaults(spark, _STATE_DEFAULTS):
+    # A query copies the session's settings as it starts.
+    with temporary_settings(spark, settings):
         return writer.trigger(**trigger).option("checkpointLocation", f"{root}/progress").start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings just long enough for a starting query to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -97,9 +97,13 @@ class DailyReviewSentiment:
 
 
 class HourlyStatusCounts:
-    """Order updates per clock hour and status. Spark's state remembers every update id seen."""
+    """Order updates per clock hour and status. Spark's state remembers every update id seen.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``state_partitions`` defaults to the session's shuffle partitions and counts at the first start.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None):
+        self._state_partitions = state_partitions
         schema = "hour_start timestamp_ntz, order_status string, update_count bigint"
         self._store = TableStore(spark, root, {"totals": Table(schema, snapshot=True)})
 
@@ -113,7 +117,7 @@ class HourlyStatusCounts:
             increments = batch.withColumn("update_count", F.lit(1))
             return {"totals": _added(self._store, increments, ["hour_start", "order_status"])}
 
-        return start_merging(first_seen, self._store, changes, every)
+        return start_merging(first_seen, self._store, changes, every, self._state_partitions)
 
     def read(self) -> DataFrame:
         """The current counts."""

@@ -1,11 +1,12 @@
 """One local session for all tests, and the hand-made table folders."""
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from starmart.runtime import SESSION_DEFAULTS
+from starmart.runtime import SESSION_DEFAULTS, temporary_settings
 from tests import odd_tables
 
 
@@ -31,19 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator:
     """A function that changes session settings until the end of the test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture

@@ -25,13 +25,13 @@ _ARROW_TYPES = {
 
 _BAD_TIMES = ["", "soon", "2023-02-30 10:15:00", "27/03/2023 14:05", "2024-01-01 24:00:00"]
 _BAD_NUMBERS = ["", "x", "N/A", "NaN", "84,90", "9" * 24, "1e", "١٢"]
-_CITIES = ["São Luís", "sao luis", "SÃO  LUÍS ", "Ouro\xa0Fino", "ouro fino", " ", ""]
+_CITIES = ["São Luís", "sao luis", "SA\u0303O  LUI\u0301S ", "Ouro\xa0Fino", "ouro fino", " ", ""]
 _STATES = ["AA", "AA", "BB", "CC", "aa"]
 _CATEGORIES = ["casa", "jogos", "livros", "Casa", "roupa", "sem_nome"]
 _STATUSES = ["delivered"] * 6 + ["created", "approved", "shipped", "canceled", "Delivered"]
 _WORDS = (
     "good GOOD bad not very very, ótimo Ótimo não muito péssimo plain box arrived it's 10 "
-    'ótimo "quoted" back\\slash 😊 ... \r\n \n N/A'
+    'o\u0301timo "quoted" back\\slash 😊 ... \r\n \n N/A'
 ).split(" ")
 _TRANSLATIONS = [
     ("casa", "home"),
@@ -79,11 +79,11 @@ def generate(seed: int) -> dict[str, list[dict]]:
 
 
 def write(tables: dict[str, list[dict]], folder: Path) -> str:
-    """Store all input tables as Parquet, in reverse of their ``file_row`` order; absent ones empty."""
+    """Store every input table as Parquet, last ``file_row`` first. Absent ones are empty."""
     folder.mkdir(exist_ok=True)
     for name, source in SOURCES.items():
         kinds = ({FILE_ROW: "bigint"} if source.ordered else {}) | dict(source.columns)
-        schema = pa.schema({key: _ARROW_TYPES.get(kind, pa.string()) for key, kind in kinds.items()})
+        schema = pa.schema({key: _ARROW_TYPES.get(kinds[key], pa.string()) for key in kinds})
         rows = [{FILE_ROW: 3 * at + 1} | row for at, row in enumerate(tables.get(name, []))]
         pq.write_table(pa.Table.from_pylist(rows[::-1], schema), folder / f"{name}.parquet")
     return str(folder)
@@ -153,8 +153,8 @@ class _Values(random.Random):
 
     def line(self) -> tuple:
         ids = self.key("o", 205), self.randint(1, 3), self.key("p", 43), self.key("s", 27)
-        amounts = [Decimal(self.choice([0, -150, 1999, self.randrange(50_000)])) / 100 for _ in "pf"]
-        return self.holes(*ids, self.time(self.moment()), *amounts)
+        cents = [self.choice([0, -150, 1999, self.randrange(50_000)]) for _ in range(2)]
+        return self.holes(*ids, self.time(self.moment()), *[Decimal(n) / 100 for n in cents])
 
     def payment(self) -> tuple:
         method = self.choice(["card", "card", "voucher", "Card ", "slip"])

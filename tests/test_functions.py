@@ -74,14 +74,12 @@ def test_money_text(spark):
     )
 )
 def test_numbers_agree_with_exact_decimal_arithmetic(spark, texts):
-    numbers = [Decimal(each) if re.match(r" ?[+-]?\.?\d", each) else None for each in texts]
-    wholes = [n if n is not None and n == int(n) and -(2**63) <= n < 2**63 else None for n in numbers]
-    assert evaluate(spark, read_whole("x"), texts) == wholes
+    numbers = {key: Decimal(key) for key in texts if re.match(r" ?[+-]?\.?\d", key)}
+    wholes = {key: n for key, n in numbers.items() if n == int(n) and -(2**63) <= n < 2**63}
+    assert_maps(spark, read_whole("x"), dict.fromkeys(texts) | wholes)
     limit, cent = Decimal("9999999999999999.995"), Decimal("0.01")
-    amounts = [
-        n.quantize(cent, ROUND_HALF_UP) if n is not None and abs(n) < limit else None for n in numbers
-    ]
-    assert evaluate(spark, read_money("x"), texts) == amounts
+    money = {key: n.quantize(cent, ROUND_HALF_UP) for key, n in numbers.items() if abs(n) < limit}
+    assert_maps(spark, read_money("x"), dict.fromkeys(texts) | money)
 
 
 def test_double_text_is_finite(spark):
@@ -129,7 +127,7 @@ def test_lateness_is_floored_elapsed_time(spark, x):
         ("Pacific/Apia", datetime(2011, 12, 30, 0, 30, 9), "Friday"),
     ],
 )
-def test_times_that_the_session_zone_skips_are_not_moved(spark, x, configure, zone, skipped, weekday):
+def test_times_that_the_session_zone_skips_stay_put(spark, x, configure, zone, skipped, weekday):
     configure({"spark.sql.session.timeZone": zone})
     parts = F.struct(
         calendar.time_key(x),
@@ -153,7 +151,7 @@ def test_times_that_the_session_zone_skips_are_not_moved(spark, x, configure, zo
 def test_words_blanks_and_folding(spark, x):
     assert_maps(spark, text.words(x), {"Não-é 10x ÓTIMO!": ["não", "é", "x", "ótimo"], "1": []})
     assert_maps(spark, text.is_blank(x), {"": True, "\t\r\n\xa0": True, " a": False, None: None})
-    spellings = ["São Luís", " SÃO\xa0\tLUÍS\n", "sao luis"]
+    spellings = ["São Luís", " SA\u0303O\xa0\tLUI\u0301S\n", "sao luis"]
     assert_maps(spark, text.folded(x), dict.fromkeys(spellings, "sao luis") | {None: None})
 
 

@@ -62,7 +62,9 @@ def test_queries_equal_brute_force(spark, odd_dir, tables):
     assert_rows(depots, brute_force_depots(located(customers, positions), positions))
 
 
-@pytest.mark.parametrize(("seller_count", "sites_per_leaf"), [(0, 32), (1, 32), (500, 32), (500, 1)])
+@pytest.mark.parametrize(
+    ("seller_count", "sites_per_leaf"), [(0, 32), (1, 32), (500, 32), (500, 1)]
+)
 def test_nearest_in_a_dense_city_at_the_pole_and_across_the_date_line(
     spark, seller_count, sites_per_leaf
 ):

@@ -33,7 +33,11 @@ def updates_in_order(market) -> list:
 
 @pytest.mark.parametrize("max_folders", [2, 10])
 def test_tables_append_replace_keys_or_replace_everything(spark, tmp_path, max_folders):
-    tables = {"log": Table(PAIRS), "keyed": Table(PAIRS, "key"), "last": Table(PAIRS, snapshot=True)}
+    tables = {
+        "log": Table(PAIRS),
+        "keyed": Table(PAIRS, key="key"),
+        "last": Table(PAIRS, snapshot=True),
+    }
     store = TableStore(spark, str(tmp_path), tables, max_folders)
     assert store.read("keyed").collect() == []
     batches = [[("a", 1), ("a", 1), ("b", 1), (None, 1)], [("a", 2)], [], [("a", 3), (None, 3)] * 2]

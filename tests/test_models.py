@@ -7,7 +7,6 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from starmart import Marketplace
 from starmart.catalog import QUERIES
@@ -91,15 +90,23 @@ def test_identical_people_share_the_only_segment(spark):
 def test_forecasts_are_close(spark):
     result = sample_result(spark, "forecast_state_orders")
     assert (result.groupby("customer_state").size() == 12).all()
-    assert (result.forecast_orders - result.actual_orders).abs().sum() < 0.2 * 6_427
-    assert result.actual_orders.sum() == 6_427
+    actual = sum(
+        datetime(2024, 7, 1) <= row[3] < datetime(2024, 9, 23)
+        for row in defined_rows("customer_orders", sample_dir("sf0.1"))
+        if row[3] and row[-1]
+    )
+    assert result.actual_orders.sum() == actual
+    assert (result.forecast_orders - result.actual_orders).abs().sum() < 0.2 * actual
 
 
 def test_a_falling_trend_is_continued_down_to_zero(spark):
     start = datetime(2024, 7, 1)
-    counts = [("A", -3, 8), ("A", -2, 6), ("A", -1, 4), ("A", 0, 7), ("gone", -99, 1), ("new", 1, 1)]
+    counts = [("A", -3, 8), ("A", -2, 6), ("A", -1, 4), ("A", 0, 7)]
+    counts += [("gone", -99, 1), ("new", 1, 1)]
     rows = [(state, start + timedelta(weeks=week)) for state, week, n in counts for _ in range(n)]
-    orders = literal_table(spark, rows, "customer_state string, order_purchase_timestamp timestamp_ntz")
+    orders = literal_table(
+        spark, rows, "customer_state string, order_purchase_timestamp timestamp_ntz"
+    )
     mondays = [date(2024, 7, day) for day in (1, 8, 15)]
     expected = [*zip("AAA", mondays, (7, 0, 0), (2.0, 0.0, 0.0), strict=True)]
     expected += [("gone", monday, 0, 0.0) for monday in mondays]
@@ -208,5 +215,5 @@ def test_outcomes_after_the_cutoff_never_change_a_prediction(spark, odd_dir, tmp
     }
     for name, outcome in outcomes.items():
         original, altered = (QUERIES[name](spark, folder) for folder in (odd_dir, altered_dir))
-        assert Counter(original.select(outcome).collect()) != Counter(altered.select(outcome).collect())
+        assert not original.select(outcome).exceptAll(altered.select(outcome)).isEmpty()
         assert_rows(altered.drop(outcome), original.drop(outcome))

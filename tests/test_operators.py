@@ -71,7 +71,7 @@ def test_fan_out_equals_a_left_join(spark, skewed, rows_per_salt):
 def test_fan_out_with_both_sides_hot_and_a_table_per_key(spark, skewed, rows_per_salt):
     keys = [0] * 5 + [3, 3, 999, None]
     matches = literal_table(spark, enumerate(keys), "number int, key bigint")
-    names = literal_table(spark, [(0, "hot"), (4, "bare"), (None, "none")], "key bigint, name string")
+    names = literal_table(spark, [(0, "a"), (4, "b"), (None, "c")], "key bigint, name string")
     assert_rows(
         fan_out(skewed, matches, "key", "number", names, rows_per_salt),
         skewed.join(matches, "key", "left").join(names, "key", "left"),
@@ -140,7 +140,7 @@ def test_edge_months_are_those_present(spark):
 
 
 def test_top_k_breaks_ties_by_key_and_sorts_ascending(spark):
-    rows = literal_table(spark, [("d", 2), ("a", 1), ("e", 3), ("c", 2), ("b", 2)], "k string, n int")
+    rows = literal_table(spark, {"d": 2, "a": 1, "e": 3, "c": 2, "b": 2}.items(), "k string, n int")
     assert summaries.top_k(rows, "n", "k", 3).collect() == [("b", 2), ("c", 2), ("e", 3)]
 
 

@@ -125,6 +125,13 @@ def test_commands_from_exports_to_reports(spark, run, odd_exports, tmp_path, mon
     assert "monthly_revenue" in run("reports", tmp_path / "star", tmp_path / "reports")
 
 
+def test_commands_that_export_and_publish(spark, run, odd_dir, tmp_path):
+    payments = defined_rows("fact_payment", odd_dir)
+    assert f"fact_payment|{len(payments):>9}" in run("export", odd_dir, tmp_path)
+    assert "decimal(28,2)" in run("publish", odd_dir, "--database", "published", "--rows", 100)
+    assert_rows(spark.table("published.fact_payment"), payments)
+
+
 def test_commands_on_parquet_tables(spark, run, odd_dir, tmp_path):
     assert run("build", odd_dir, tmp_path / "star", "--build-id", "1").count("built") == 10
     assert "voucher" in run("query", "payment_mix", odd_dir, "--output", tmp_path / "mix")
@@ -134,8 +141,8 @@ def test_commands_on_parquet_tables(spark, run, odd_dir, tmp_path):
     assert "untouched" in merged
     assert "dim_review" in run("refresh", odd_dir, tmp_path / "current", "--batch-id", "1")
 
-    inbox = tmp_path / "inbox"
+    inbox, live = tmp_path / "inbox", tmp_path / "live"
     read_table(spark, odd_dir, "raw_order_items").write.parquet(str(inbox / "raw_order_items"))
     with pytest.raises(ValueError, match="static tables"):
-        run("stream", "monthly_revenue", inbox, tmp_path / "live")
-    assert "2024-" in run("stream", "monthly_revenue", inbox, tmp_path / "live", "--tables", odd_dir)
+        run("stream", "monthly_revenue", inbox, live)
+    assert "2024-" in run("stream", "monthly_revenue", inbox, live, "--tables", odd_dir)

@@ -10,7 +10,9 @@ from starmart.runtime import CHECKPOINT_SETTING, concurrently, scratch_path
 def session_stub(master: str, settings: dict) -> SimpleNamespace:
     chosen = []
     context = SimpleNamespace(
-        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None)
+        master=master,
+        setCheckpointDir=chosen.append,
+        getCheckpointDir=lambda: next(iter(chosen), None),
     )
     return SimpleNamespace(conf=settings, sparkContext=context)
 

@@ -42,7 +42,8 @@ def test_price_quantiles_are_prices_of_nearly_the_right_rank(spark, data_dir):
     assert {row[:2] for row in rows} == {(name, len(found)) for name, found in prices.items()}
     for category, n, *estimates in rows:
         for q, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
-            below, up_to = (side(prices[category], estimate) for side in (bisect_left, bisect_right))
+            below = bisect_left(prices[category], estimate)
+            up_to = bisect_right(prices[category], estimate)
             assert below < up_to
             assert below <= (q + 0.001) * n + 1 and up_to >= (q - 0.001) * n - 1
 

@@ -1,4 +1,4 @@
-"""CSV reading and writing, and the warehouse. All file contents are made up, some damaged on purpose."""
+"""CSV files and the warehouse. All file contents are made up, and some are damaged on purpose."""
 
 import csv
 import json
@@ -55,7 +55,7 @@ def test_a_row_of_a_single_null_is_not_lost(spark, tmp_path):
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
 def test_export_columns_are_found_by_name(spark, tmp_path, newline):
     lines = [
-        "﻿price,extra.note,seller_id,order_id,order_item_id,product_id,shipping_limit_date,"
+        "\ufeffprice,extra.note,seller_id,order_id,order_item_id,product_id,shipping_limit_date,"
         "freight_value",
         '1.005,x,"a, ""b""\\\nc\r\n", o ,2.0,N/A,soon,"8,5"',
         ",,,,,,,",
@@ -71,7 +71,8 @@ def test_file_rows_follow_part_names_then_lines(spark, tmp_path):
     folder, expected = tmp_path / "two words" / "names.csv", []
     for part, size in enumerate([3, 400, 0, 1, 50, 2, 7, 90, 5, 30, 11, 4]):
         names = [f"{part}-{line}" for line in range(size)]
-        put(folder / f"part {part:02} é.csv", TRANSLATION_HEADER + "".join(f"{n},\n" for n in names))
+        records = "".join(f"{name},\n" for name in names)
+        put(folder / f"part {part:02} é.csv", TRANSLATION_HEADER + records)
         expected += names
     rows = read_export(spark, str(folder), EXPORTS["category_translation"]).collect()
     assert len({row.file_row for row in rows}) == len(rows)
@@ -114,7 +115,7 @@ def test_no_record_is_split_or_lost(spark, odd_dir, odd_exports):
 def test_folder_tables_get_types_that_fit_every_value(spark, tmp_path):
     put(
         tmp_path / "a.csv",
-        "﻿id,unit.price,day,at,flag,code,void\n"
+        "\ufeffid,unit.price,day,at,flag,code,void\n"
         "1,2,2024-01-31,2024-01-31,TRUE,7,\n"
         'N/A,2.5e0,null,2024-02-01 10:00:00,false,"7\nb",NaN\n',
     )

@@ -34,9 +34,8 @@ def test_a_later_row_does_not_fill_nulls(spark):
 
 def test_the_first_translation_wins_even_if_null(spark):
     name, english = "product_category_name", "product_category_name_english"
-    products = typed(
-        spark, "raw_products", *[{"product_id": key, name: key} for key in "abc"], {"product_id": "d"}
-    )
+    named = [{"product_id": key, name: key} for key in "abc"]
+    products = typed(spark, "raw_products", *named, {"product_id": "d"})
     pairs = [("a", "one"), ("a", "two"), ("b", None), ("b", "three"), (None, "unsorted")]
     translation = typed(spark, "category_translation", *[{name: n, english: e} for n, e in pairs])
     result = dimensions.dim_product(products, translation).select("product_id", english)
@@ -62,7 +61,8 @@ def test_reviews_repeat_per_distinct_product(spark):
     written = typed(spark, "raw_order_reviews", {"order_id": "o"}, {"order_id": "bare"}, {})
     sold = [("o", "p"), ("o", "p"), ("o", "q"), ("o", None), (None, "r")]
     lines = typed(spark, "raw_order_items", *[{"order_id": o, "product_id": p} for o, p in sold])
-    result = dimensions.dim_review(written, lines, LexiconScorer(stored(spark, "sentiment_lexicon")))
+    scorer = LexiconScorer(stored(spark, "sentiment_lexicon"))
+    result = dimensions.dim_review(written, lines, scorer)
     expected = [("o", "p"), ("o", "q"), ("o", None), ("bare", None), (None, None)]
     assert_rows(result.select("order_id", "product_id"), expected)
 
@@ -103,9 +103,8 @@ def test_scores_outside_the_scale_only_widen_the_divisor(spark):
 def test_categories_need_a_hundred_scored_reviews(spark):
     rows = [("p", 1)] * 99 + [("p", None)] + [("q", 2)] * 30 + [("q", 3)] * 70
     scored = literal_table(spark, rows, "product_id string, review_score bigint")
-    products = literal_table(
-        spark, [("p", "few"), ("q", "many")], "product_id string, product_category_name_english string"
-    )
+    schema = "product_id string, product_category_name_english string"
+    products = literal_table(spark, [("p", "few"), ("q", "many")], schema)
     assert_rows(reviews.low_rated_categories(scored, products), [("many", 100, 30, 30.0)])
 
 

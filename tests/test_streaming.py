@@ -115,11 +115,12 @@ def test_the_review_window_includes_both_ends(spark, feed):
         return {"order_id": "o", "review_answer_timestamp": str(NOON + timedelta(seconds=seconds))}
 
     week = 168 * 3600
+    reviews = map(answered, [-1, 0, week, week + 1])
     job = ReviewsAfterDelivery(spark, feed.root)
     feed.run(
         job.start,
         order_updates=stored(spark, "order_updates", update(1, 0), update(1, 0)),
-        raw_order_reviews=stored(spark, "raw_order_reviews", *map(answered, [-1, 0, week, week + 1])),
+        raw_order_reviews=stored(spark, "raw_order_reviews", *reviews),
     )
     assert sorted(row.seconds_to_review for row in job.read().collect()) == [0, week]
 
