@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import elapsed_seconds
 from starmart.functions.delivery import APPROVAL, DELIVERED, DELIVERY, ESTIMATE, HANDOVER, PURCHASE
+from starmart.functions.nulls import not_null
 from starmart.operators.ordered import values_at_ranks
 
 STAGES = {
@@ -25,7 +26,7 @@ def delivery_stage_percentiles(customer_orders: DataFrame) -> DataFrame:
     ]
     seconds = (
         customer_orders.where(F.col("order_status") == DELIVERED)
-        .where(F.col("customer_state").isNotNull())
+        .where(not_null("customer_state"))
         .select("customer_state", *durations)
         .unpivot("customer_state", list(STAGES), "stage", "seconds")
         .where(F.col("seconds") >= 0)
@@ -82,7 +83,7 @@ def _backlog_changes(dim_order: DataFrame) -> DataFrame:
     return (
         dim_order.where(F.col("order_id").isNotNull() & bought.isNotNull() & counts)
         .select(F.inline(changes))
-        .where(F.col("day").isNotNull())
+        .where(not_null("day"))
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import elapsed_months
 from starmart.functions.measures import MONEY_TOTAL, money_sum, or_zero, percent, ratio
+from starmart.functions.nulls import not_null
 from starmart.operators.joins import lookup
 from starmart.runtime import materialize
 from starmart.star.views import categorised, product_sales, with_category, with_purchase_time
@@ -137,7 +138,7 @@ def top_products_per_category(lines: DataFrame, dim_product: DataFrame, k: int =
 def installment_profile(payments: DataFrame) -> DataFrame:
     """Count, value and mean of payments per method and number of installments."""
     plans = materialize(
-        payments.where(F.col("payment_type").isNotNull())
+        payments.where(not_null("payment_type"))
         .groupBy("payment_type", "payment_installments")
         .agg(
             F.count("*").alias("payment_count"),

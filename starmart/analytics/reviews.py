@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import is_low_score, percent, percent_true, ratio
+from starmart.functions.nulls import not_null
 from starmart.functions.text import has_letter, words
 from starmart.operators.summaries import grand_total
 from starmart.reports.delivery import order_lateness
@@ -15,7 +16,7 @@ def lateness_vs_rating(
 ) -> DataFrame:
     """Mean score, low scores and negative messages of the scored reviews, per lateness bucket."""
     per_order = (
-        scorer.score(reviews.where(F.col("review_score").isNotNull()))
+        scorer.score(reviews.where(not_null("review_score")))
         .groupBy("order_id")
         .agg(
             F.count("*").alias("reviews"),

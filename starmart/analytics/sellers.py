@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.delivery import HANDOVER, days_late
 from starmart.functions.measures import money_sum, percent, percent_true, ratio
+from starmart.functions.nulls import not_null
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import with_running_values
 
@@ -23,7 +24,7 @@ def seller_scorecard(lines: DataFrame, dim_order: DataFrame, reviews: DataFrame)
     )
     missed_deadline = F.col(HANDOVER) > F.col("shipping_limit_date")
     seller_orders = (
-        lookup(lines.where(F.col("seller_id").isNotNull()), outcomes, "order_id")
+        lookup(lines.where(not_null("seller_id")), outcomes, "order_id")
         .groupBy("seller_id", "order_id", "is_late", "stars", "ratings")
         .agg(
             F.sum("price").alias("revenue"),
@@ -43,7 +44,7 @@ def seller_scorecard(lines: DataFrame, dim_order: DataFrame, reviews: DataFrame)
 def seller_revenue_concentration(lines: DataFrame) -> DataFrame:
     """All sellers ranked by revenue, each with its own and the cumulative share of the total."""
     sellers = (
-        lines.where(F.col("seller_id").isNotNull())
+        lines.where(not_null("seller_id"))
         .groupBy("seller_id")
         .agg(money_sum("price").alias("revenue"))
     )

@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.nulls import not_null
 from starmart.operators.joins import lookup
 from starmart.runtime import materialize
 
@@ -29,7 +30,8 @@ class BasketIndex:
     """
 
     def __init__(self, lines: DataFrame, basket: str = "order_id", bulk_size: int = BULK_SIZE):
-        distinct = lines.select(F.col(basket).alias("basket"), "product_id").dropna().distinct()
+        known = lines.where(not_null(basket, "product_id"))
+        distinct = known.select(F.col(basket).alias("basket"), "product_id").distinct()
         items = materialize(_with_size(distinct, "basket"))
         largest = (
             items.where(F.col("size") > bulk_size)
@@ -40,8 +42,10 @@ class BasketIndex:
         )
         self.bulk = [row.basket for row in largest]
         self.items = items.withColumn("bulk_bit", self._bulk_bit(bulk_size))
-        self.products = self.items.groupBy("product_id").agg(
-            F.count("*").alias("baskets"), F.bit_or("bulk_bit").alias("mask")
+        self.products = materialize(
+            self.items.groupBy("product_id").agg(
+                F.count("*").alias("baskets"), F.bit_or("bulk_bit").alias("mask")
+            )
         )
 
     def pairs(self, min_shared: int, bulk_candidates: DataFrame | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.geo import EARTH_RADIUS_KM, cartesian_km, great_circle_km
 from starmart.functions.measures import or_zero
+from starmart.functions.nulls import not_null
 from starmart.geography.places import customer_prefixes
 from starmart.runtime import materialize
 
@@ -40,7 +41,7 @@ def nearest_seller(
     """
     # Fixed once, so that a prefix is exactly 0 km from itself however its mean was summed.
     positions = materialize(positions.withColumns(cartesian_km("lat", "lng")))
-    prefixes = customer_prefixes(dim_customer, positions)
+    prefixes = materialize(customer_prefixes(dim_customer, positions))
     sites = materialize(_seller_sites(dim_seller, positions))
     cells = materialize(_cells(sites))
     cells_per_level = _levels_to_descend(cells, sites_per_leaf)
@@ -82,7 +83,7 @@ def nearest_seller(
 def _seller_sites(dim_seller: DataFrame, positions: DataFrame) -> DataFrame:
     """One row per distinct position, with its number of sellers and their smallest id."""
     return (
-        dim_seller.where(F.col("seller_id").isNotNull())
+        dim_seller.where(not_null("seller_id"))
         .groupBy(F.col("seller_zip_code_prefix").alias("zip_code_prefix"))
         .agg(F.count("*").alias("sellers"), F.min("seller_id").alias("seller_id"))
         .join(positions, "zip_code_prefix")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.geo import great_circle_km
 from starmart.functions.measures import money_sum
+from starmart.functions.nulls import not_null
 from starmart.operators.joins import lookup
 
 
@@ -17,7 +18,7 @@ def with_position(parties: DataFrame, positions: DataFrame, role: str) -> DataFr
 def customer_prefixes(dim_customer: DataFrame, positions: DataFrame) -> DataFrame:
     """Each located ``zip_code_prefix`` that has customers, with its ``customer_count``."""
     return (
-        dim_customer.where(F.col("customer_id").isNotNull())
+        dim_customer.where(not_null("customer_id"))
         .groupBy(F.col("customer_zip_code_prefix").alias("zip_code_prefix"))
         .agg(F.count("*").alias("customer_count"))
         .join(positions, "zip_code_prefix")
@@ -39,7 +40,7 @@ def shipping_lanes(shipped: DataFrame) -> DataFrame:
     """Lines, freight and mean distance of the :func:`shipments` between each pair of states."""
     lane = ["seller_state", "customer_state"]
     return (
-        shipped.dropna(subset=lane)
+        shipped.where(not_null(*lane))
         .groupBy(lane)
         .agg(
             F.count("*").alias("line_count"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.delivery import PURCHASE
 from starmart.functions.measures import or_zero
+from starmart.functions.nulls import not_null
 from starmart.runtime import materialize
 
 
@@ -20,7 +21,7 @@ def forecast_state_orders(
     """Forecast and actual orders for the weeks from ``start``, per state that ordered before it."""
     week = F.col("week")
     weekly = materialize(
-        customer_orders.dropna(subset=["customer_state", PURCHASE])
+        customer_orders.where(not_null("customer_state", PURCHASE))
         .withColumn("week", F.floor(F.datediff(F.col(PURCHASE).cast("date"), F.lit(start)) / 7))
         .groupBy("customer_state", week.cast("int").alias("week"))
         .agg(F.count("*").alias("orders"))

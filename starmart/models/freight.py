@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.delivery import PURCHASE
+from starmart.functions.nulls import not_null
 from starmart.models.training import IS_TRAINING, clamped, regress, with_features
 from starmart.operators.joins import lookup
 from starmart.runtime import materialize
@@ -37,7 +38,7 @@ def predict_freight(
         "log_price": F.log1p(clamped(F.col("price"), 0, 100_000)),
     }
     copied = ["order_id", "order_item_id", "freight_value"]
-    billed = shipped.dropna(subset=["freight_value", PURCHASE])
+    billed = shipped.where(not_null("freight_value", PURCHASE))
     examples = materialize(
         lookup(billed, dim_product, "product_id").select(
             *copied,

@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.nulls import not_null
+
 ROWS_PER_SALT = 100_000
 # Only this many of the hottest keys are salted, which bounds the broadcast. All others are joined
 # in the plain way.
 MAX_SALTED_KEYS = 10_000
 MAX_SALTS = 1_024
 
+_SALT_COUNTS = ("_row_salts", "_match_salts")
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with one row per key.
@@ -43,29 +47,30 @@ def fan_out(
     ``per_key`` table with one row per key is left joined in the same shuffle of ``rows``.
     """
     hot_keys = F.broadcast(_salt_counts(rows, matches, key, rows_per_salt))
-    width = F.coalesce("_match_salts", F.lit(1))
-    last_salt = F.coalesce("_row_salts", F.lit(1)) * width - 1
+    row_salts, match_salts = (F.coalesce(count, F.lit(1)) for count in _SALT_COUNTS)
 
-    def salted(side: DataFrame, first: Column, last: Column, step: Column) -> DataFrame:
-        salt = F.explode(F.sequence(first, last, step))
-        return side.join(hot_keys, key, "left").select("*", salt.alias("_salt"))
+    def salted(side: DataFrame, row_salt: Column, match_salt: Column) -> DataFrame:
+        counted = side.join(hot_keys, key, "left")
+        return counted.withColumn("_row_salt", row_salt).withColumn("_match_salt", match_salt)
 
-    # Null keys match nothing, so they can always be spread as widely as possible.
-    height = F.when(F.col(key).isNull(), MAX_SALTS).otherwise(F.coalesce("_row_salts", F.lit(1)))
-    line_start = F.col("_partition") % height * width
-    dealt = rows.withColumn("_partition", F.spark_partition_id())
-    joined = salted(dealt, line_start, line_start + width - 1, F.lit(1))
-
-    found = matches.withColumn("_matched", F.lit(True))
-    others = [salted(found, F.pmod(F.hash(spread_by), width), last_salt, width)]
+    # A null key matches nothing, so its rows can be spread as widely as possible.
+    own_salt = F.col("_partition") % F.when(F.col(key).isNull(), MAX_SALTS).otherwise(row_salts)
+    joined = salted(
+        rows.withColumn("_partition", F.spark_partition_id()), own_salt, _every(match_salts)
+    )
+    found = salted(matches, _every(row_salts), F.pmod(F.hash(spread_by), match_salts))
+    others = [found.withColumn("_matched", F.lit(True))]
     if per_key is not None:
-        others.append(salted(per_key, F.lit(0), last_salt, F.lit(1)))
+        others.append(salted(per_key, _every(row_salts), _every(match_salts)))
     for other in others:
-        joined = joined.join(other.drop("_row_salts", "_match_salts"), [key, "_salt"], "left")
+        joined = joined.join(other.drop(*_SALT_COUNTS), [key, "_row_salt", "_match_salt"], "left")
     # A row is copied only if its key has matches, so a copy that met none is not an unmatched row.
-    return joined.where((width == 1) | F.col("_matched")).drop(
-        "_partition", "_row_salts", "_match_salts", "_salt", "_matched"
-    )
+    kept = joined.where((match_salts == 1) | F.col("_matched"))
+    return kept.drop(*_SALT_COUNTS, "_row_salt", "_match_salt", "_partition", "_matched")
+
+
+def _every(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))
 
 
 def _salt_counts(rows: DataFrame, matches: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
@@ -77,7 +82,7 @@ def _salt_counts(rows: DataFrame, matches: DataFrame, key: str, rows_per_salt: i
     )
     grid = F.col("_row_salts") * F.col("_match_salts")
     return (
-        keys.where(F.col(key).isNotNull())
+        keys.where(not_null(key))
         .groupBy(key)
         .agg(row_salts.alias("_row_salts"), match_salts.alias("_match_salts"))
         .where(grid > 1)

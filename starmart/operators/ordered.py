@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.nulls import not_null
 from starmart.runtime import materialize
 
 _SLICE = "_slice"
@@ -70,7 +71,7 @@ def values_at_ranks(
     ``ranks`` maps an output column to a position from 1 to ``n`` in ascending order, written as
     an expression over the column ``n``.
     """
-    counts = rows.dropna(subset=value).groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    counts = rows.where(not_null(value)).groupBy(*keys, value).agg(F.count("*").alias("copies"))
     ranked = with_running_values(counts, keys, [value], sums=["copies"])
     last = F.col("running_copies")
     first = last - F.col("copies") + 1

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import count_where, percent
+from starmart.functions.nulls import not_null
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -26,7 +27,7 @@ def value_counts(
     rows: DataFrame, column: str, count_name: str, weight: Column | int = 1
 ) -> DataFrame:
     """How often each non-null value of a column occurs, each row counting ``weight`` times."""
-    present = rows.where(F.col(column).isNotNull())
+    present = rows.where(not_null(column))
     return present.groupBy(column).agg(F.sum(F.lit(weight)).alias(count_name))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.geo import great_circle_km
+from starmart.functions.nulls import not_null
 from starmart.functions.text import folded
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import values_at_ranks
@@ -19,7 +20,7 @@ def geolocation_outliers(points: DataFrame, max_km: float = 50.0) -> DataFrame:
         F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"),
         F.col("geolocation_lat").alias("lat"),
         F.col("geolocation_lng").alias("lng"),
-    ).dropna()
+    ).where(not_null("zip_code_prefix", "lat", "lng"))
     middles = values_at_ranks(
         located.unpivot("zip_code_prefix", ["lat", "lng"], "axis", "degrees"),
         ["zip_code_prefix", "axis"],
@@ -42,7 +43,7 @@ def geolocation_outliers(points: DataFrame, max_km: float = 50.0) -> DataFrame:
 def city_spelling_variants(points: DataFrame) -> DataFrame:
     """Each spelling of a city, with the commonest one that folds to the same text in its state."""
     spellings = materialize(
-        points.dropna(subset=["geolocation_state", "geolocation_city"])
+        points.where(not_null("geolocation_state", "geolocation_city"))
         .groupBy("geolocation_state", "geolocation_city")
         .agg(F.count("*").alias("row_count"))
         .withColumn("folded_city", folded(F.col("geolocation_city")))
@@ -64,7 +65,7 @@ def state_mismatches(
 ) -> DataFrame:
     """Customers and sellers whose state is not the one that most points of their prefix have."""
     usual = (
-        points.where(F.col("geolocation_state").isNotNull())
+        points.where(not_null("geolocation_state"))
         .groupBy(
             F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"),
             F.col("geolocation_state").alias("state"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import elapsed_seconds
 from starmart.functions.delivery import APPROVAL, DELIVERED, DELIVERY, ESTIMATE, HANDOVER, PURCHASE
 from starmart.functions.measures import MONEY_TOTAL, or_zero
+from starmart.functions.nulls import not_null
 
 # Each problem with the stage that ought to come first and the one that ought to follow.
 _STAGES_OUT_OF_ORDER = {
@@ -34,7 +35,7 @@ def payment_reconciliation(lines: DataFrame, payments: DataFrame) -> DataFrame:
     )
     return (
         charges.unionByName(receipts, allowMissingColumns=True)
-        .where(F.col("order_id").isNotNull())
+        .where(not_null("order_id"))
         .groupBy("order_id")
         .agg(*[F.sum(name).cast(MONEY_TOTAL).alias(name) for name in ("billed", "paid")])
         .withColumn("difference", (paid - billed).cast(MONEY_TOTAL))
@@ -53,7 +54,7 @@ def timeline_problems(dim_order: DataFrame) -> DataFrame:
         gap = elapsed_seconds(F.col(second), F.col(first))
         checks.append(_check(problem, F.col(second) < F.col(first), gap))
     return (
-        dim_order.where(F.col("order_id").isNotNull())
+        dim_order.where(not_null("order_id"))
         .select("order_id", F.inline(F.array(*checks)))
         .where("applies")
         .drop("applies")

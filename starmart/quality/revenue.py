@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import MONEY_TOTAL, money_sum, or_zero
+from starmart.functions.nulls import not_null
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import values_at_ranks
 from starmart.operators.summaries import union_all
@@ -86,7 +87,7 @@ def price_outliers(lines: DataFrame, factor: int = 10, min_lines: int = 3) -> Da
     The median is exact, the lower one for an even count. It must be positive and rest on at least
     ``min_lines`` lines.
     """
-    priced = lines.dropna(subset=["product_id", "price"])
+    priced = lines.where(not_null("product_id", "price"))
     medians = values_at_ranks(
         priced, ["product_id"], "price", {"median_price": F.ceil(F.col("n") / 2)}
     )

@@ -6,6 +6,7 @@ Acquisition counts accounts (``customer_id``); retention counts people (``custom
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.nulls import not_null
 from starmart.operators.dedup import first_per_key
 from starmart.operators.summaries import label_counts, top_k, without_edge_months
 from starmart.star.views import with_month
@@ -31,7 +32,7 @@ def new_customers(dim_order: DataFrame) -> DataFrame:
     )
     return without_edge_months(
         with_month(acquired)
-        .where(F.col("month").isNotNull())
+        .where(not_null("month"))
         .groupBy("month")
         .agg(F.count("customer_id").alias("new_customers"))
     )
@@ -57,7 +58,7 @@ def _orders_per(attribute: str, dim_order: DataFrame, dim_customer: DataFrame) -
     """Orders per value of a customer column. Counting per account first makes the join 1:1."""
     per_account = dim_order.groupBy("customer_id").agg(F.count("order_id").alias("order_count"))
     return (
-        per_account.join(dim_customer.where(F.col(attribute).isNotNull()), "customer_id")
+        per_account.join(dim_customer.where(not_null(attribute)), "customer_id")
         .groupBy(attribute)
         .agg(F.sum("order_count").alias("order_count"))
     )

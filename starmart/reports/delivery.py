@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.delivery import LATENESS_LABELS, days_late, lateness_label
+from starmart.functions.nulls import not_null
 from starmart.operators.summaries import label_counts, without_edge_months
 from starmart.star.views import with_month
 
@@ -13,7 +14,7 @@ def order_lateness(dim_order: DataFrame) -> DataFrame:
     return (
         with_month(dim_order)
         .select("order_id", "month", days_late().alias("days_late"))
-        .where(F.col("days_late").isNotNull())
+        .where(not_null("days_late"))
         .withColumn("delivery_status", lateness_label(F.col("days_late")))
     )
 
@@ -29,7 +30,7 @@ def monthly_delivery_delay(dim_order: DataFrame) -> DataFrame:
     """Mean days late per purchase month; negative means early."""
     return without_edge_months(
         order_lateness(dim_order)
-        .where(F.col("month").isNotNull())
+        .where(not_null("month"))
         .groupBy("month")
         .agg(F.avg("days_late").alias("avg_days_late"))
         .withColumn("is_late", F.col("avg_days_late") > 0)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import money_sum
+from starmart.functions.nulls import not_null
 from starmart.operators.summaries import top_k, with_share, without_edge_months
 from starmart.star.views import categorised, product_sales, with_month
 
@@ -14,7 +15,7 @@ def monthly_revenue(fact_order_item: DataFrame, dim_order: DataFrame) -> DataFra
         fact_order_item.groupBy("order_id")
         .agg(F.sum("price").alias("price"))
         .join(with_month(dim_order), "order_id")
-        .where(F.col("month").isNotNull())
+        .where(not_null("month"))
         .groupBy("month")
         .agg(money_sum("price").alias("revenue"))
     )
@@ -24,7 +25,7 @@ def monthly_orders(dim_order: DataFrame) -> DataFrame:
     """Orders per purchase month, including those without lines."""
     return without_edge_months(
         with_month(dim_order)
-        .where(F.col("month").isNotNull())
+        .where(not_null("month"))
         .groupBy("month")
         .agg(F.count("order_id").alias("order_count"))
     )
@@ -43,7 +44,7 @@ def top_categories(fact_order_item: DataFrame, dim_product: DataFrame, k: int =
 def payment_mix(fact_payment: DataFrame) -> DataFrame:
     """The value paid by each method and its share, largest first."""
     per_type = (
-        fact_payment.where(F.col("payment_type").isNotNull())
+        fact_payment.where(not_null("payment_type"))
         .groupBy("payment_type")
         .agg(money_sum("payment_value").alias("payment_value"))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import or_zero
+from starmart.functions.nulls import not_null
 from starmart.functions.text import words
 from starmart.operators.joins import lookup
 
@@ -121,7 +122,7 @@ def _joined_tallies(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame
     # Words carry the digest of their message, which unlike the message has a fixed length.
     messages = rows.select(text).distinct().withColumn("digest", F.unhex(F.sha2(text, 256)))
     occurrences = messages.select("digest", F.inline(_once(words(F.col(text)), in_context)))
-    hits = lookup(occurrences, lexicon.select("word", "hundredths").dropna(), "word", "inner")
+    hits = lookup(occurrences, lexicon.where(not_null("hundredths")), "word", "inner")
     for step in (1, 2):
         classes = lexicon.select("word", "word_class").toDF(f"word_{step}", f"class_{step}")
         hits = lookup(hits, classes, f"word_{step}")

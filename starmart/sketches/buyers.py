@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.nulls import not_null
 from starmart.star.views import with_month
 
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
@@ -18,7 +19,7 @@ def add_buyer_sketches(purchases: DataFrame, path: str) -> None:
     """
     sketches = (
         with_month(purchases)
-        .where(F.col("customer_state").isNotNull())
+        .where(not_null("customer_state"))
         .groupBy("month", "customer_state")
         .agg(F.hll_sketch_agg("customer_unique_id", LOG2_REGISTERS).alias("people"))
     )

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.nulls import not_null
 from starmart.star.views import categorised
 
 PERCENTILES = (50, 90, 99)
@@ -20,7 +21,7 @@ def price_quantiles(
         "price", [p / 100 for p in PERCENTILES], math.ceil(1 / rank_error)
     )
     return (
-        categorised(lines.where(F.col("price").isNotNull()), dim_product)
+        categorised(lines.where(not_null("price")), dim_product)
         .groupBy("category")
         .agg(
             F.count("*").alias("line_count"),
@@ -39,7 +40,7 @@ def frequent_products(lines: DataFrame, min_share: float = 0.0002) -> DataFrame:
     tracked = counters * 3 // 4
     most_products = math.ceil(2 / min_share)
     partial = (
-        lines.where(F.col("product_id").isNotNull())
+        lines.where(not_null("product_id"))
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(
             F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"),

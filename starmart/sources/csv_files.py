@@ -53,7 +53,7 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
 
 
 def read_records(
-    spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES
+    spark: SparkSession, path: str, large_file_bytes: float = LARGE_FILE_BYTES
 ) -> DataFrame:
     """A CSV table written by someone else, as text columns named by its header.
 
@@ -63,9 +63,11 @@ def read_records(
     header = lines.first()
     # Named outright, because a separator that Spark detects is also rewritten inside quoted text.
     separator = "\r\n" if header and header.value.endswith("\r") else "\n"
-    reader = csv_reader(spark).option("lineSep", separator)
     files = spark.read.format("binaryFile").load(path)
-    if files.where(F.col("length") > large_file_bytes).count():
+    file_count, largest = files.agg(F.count("*"), F.max("length")).first()
+    # A lone header has none to differ from, and the check would refuse unnamed or repeated columns.
+    reader = csv_reader(spark).options(lineSep=separator, enforceSchema=file_count == 1)
+    if (largest or 0) > large_file_bytes:
         if lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
             return reader.csv(path, multiLine=False)
         logger.warning("%s has large files with quoted line breaks; each takes one task", path)

@@ -1,5 +1,6 @@
 """A first look at a folder of CSV tables whose schemas are not known."""
 
+import math
 from collections import Counter
 from functools import partial
 from typing import NamedTuple
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.parsing import cast_matching, quoted, read_double, read_time
 from starmart.runtime import concurrently
-from starmart.sources.csv_files import csv_reader, read_records, without_null_words
+from starmart.sources.csv_files import read_records, without_null_words
 from starmart.sources.files import Folder
 from starmart.sources.literal import literal_table
 
@@ -123,7 +124,7 @@ def _common_type(types: set[str]) -> str:
 
 def _head(spark: SparkSession, path: str, wanted: int) -> list[Row]:
     """Open the table's files in order, and no more of them than it takes."""
-    table = csv_reader(spark).csv(path)
+    table = read_records(spark, path, large_file_bytes=math.inf)
     if not table.columns:
         return []
     shown = [quoted(table.columns[0]), F.to_json(F.struct("*"), {"ignoreNullFields": "false"})]

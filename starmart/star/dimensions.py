@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import calendar
+from starmart.functions.nulls import not_null
 from starmart.operators.dedup import first_per_key
 from starmart.operators.joins import fan_out, lookup
 from starmart.sentiment.scoring import LexiconScorer
@@ -49,7 +50,7 @@ def dim_date(orders: DataFrame) -> DataFrame:
     days = orders.select(F.col("order_purchase_timestamp").cast("date").alias("full_date"))
     return (
         days.distinct()
-        .dropna()
+        .where(not_null("full_date"))
         .select(
             calendar.date_key(day).alias("date_key"),
             day,
@@ -75,7 +76,7 @@ def dim_time(orders: DataFrame) -> DataFrame:
     )
     return (
         clock_times.distinct()
-        .where(F.col("hour").isNotNull())
+        .where(not_null("hour"))
         .withColumn("full_time", F.format_string("%02d:%02d:%02d", "hour", "minute", "second"))
         .withColumn("time_of_day", calendar.time_of_day(F.col("hour")))
         .select(*STAR_TABLES["dim_time"])

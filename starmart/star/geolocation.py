@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import ratio
+from starmart.functions.nulls import not_null
+from starmart.functions.parsing import finite
 from starmart.sources.schemas import FILE_ROW
 
 COORDINATE_PLACES = 6
@@ -24,8 +26,8 @@ def prefix_positions(points: DataFrame) -> DataFrame:
     """The unrounded mean ``lat`` and ``lng`` of each ``zip_code_prefix`` that has both."""
     return (
         points.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"))
-        .agg(F.avg("geolocation_lat").alias("lat"), F.avg("geolocation_lng").alias("lng"))
-        .dropna()
+        .agg(*[finite(F.avg(f"geolocation_{axis}")).alias(axis) for axis in ("lat", "lng")])
+        .where(not_null("zip_code_prefix", "lat", "lng"))
     )
 
 
@@ -48,7 +50,7 @@ def prefix_totals(points: DataFrame) -> DataFrame:
         F.min(FILE_ROW).alias(FILE_ROW),
     )
     return add_totals(
-        spellings.where(F.col("zip_code_prefix").isNotNull()).withColumns(
+        spellings.where(not_null("zip_code_prefix")).withColumns(
             {"city": _positioned("geolocation_city"), "state": _positioned("geolocation_state")}
         )
     )

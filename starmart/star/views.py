@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import month_start
 from starmart.functions.measures import money_sum
+from starmart.functions.nulls import not_null
 from starmart.operators.joins import lookup
 
 
@@ -27,7 +28,7 @@ def with_category(rows: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 def categorised(rows: DataFrame, dim_product: DataFrame) -> DataFrame:
     """The rows whose product has a ``category``, with it."""
-    return with_category(rows, dim_product).where(F.col("category").isNotNull())
+    return with_category(rows, dim_product).where(not_null("category"))
 
 
 def product_sales(lines: DataFrame) -> DataFrame:
@@ -39,11 +40,9 @@ def product_sales(lines: DataFrame) -> DataFrame:
 
 def customer_orders(dim_order: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Every order that has an id, with the columns of its customer where that is known."""
-    return lookup(dim_order.where(F.col("order_id").isNotNull()), dim_customer, "customer_id")
+    return lookup(dim_order.where(not_null("order_id")), dim_customer, "customer_id")
 
 
 def purchases(orders: DataFrame) -> DataFrame:
     """Those of the :func:`customer_orders` that can be put down to a person and a time."""
-    return orders.where(
-        F.col("customer_unique_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull()
-    )
+    return orders.where(not_null("customer_unique_id", "order_purchase_timestamp"))

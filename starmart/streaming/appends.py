@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.calendar import elapsed_seconds
 from starmart.functions.delivery import DELIVERED
+from starmart.functions.nulls import not_null
 from starmart.sources.schemas import ddl
 from starmart.star.facts import fact_payment
 from starmart.star.schemas import STAR_TABLES
@@ -72,7 +73,7 @@ def reviews_after_delivery(updates: DataFrame, reviews: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("week", F.explode(F.array(_week(delivered_at), _week(delivered_at) + 1)))
     )
-    answers = reviews.dropna(subset=["order_id", "review_answer_timestamp"]).select(
+    answers = reviews.where(not_null("order_id", "review_answer_timestamp")).select(
         "order_id", "review_id", "review_score", answered_at, _week(answered_at).alias("week")
     )
     window_end = delivered_at + F.make_dt_interval(days=F.lit(REVIEW_WINDOW_DAYS))

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.calendar import hour_start
 from starmart.functions.delivery import LATENESS_LABELS, days_late, lateness_label
 from starmart.functions.measures import is_low_score, or_zero, ratio
+from starmart.functions.nulls import not_null
 from starmart.incremental.orders import UPDATE_ORDER, UPDATE_SCHEMA, winning_updates
 from starmart.incremental.store import Table, TableStore
 from starmart.operators.summaries import label_counts
@@ -36,7 +37,7 @@ class MonthlyRevenue:
 
         As in the line fact, a line counts once per row that the export has for its order.
         """
-        orders = stage(order_months(order_rows).dropna(), "order-months")
+        orders = stage(order_months(order_rows).where(not_null("month")), "order-months")
 
         def changes(batch: DataFrame) -> dict[str, DataFrame]:
             increments = (
@@ -82,7 +83,7 @@ class DailyReviewSentiment:
             )
             return {"totals": _added(self._store, increments, ["answer_date", "sentiment_label"])}
 
-        answered = reviews.dropna(subset="review_answer_timestamp").select(
+        answered = reviews.where(not_null("review_answer_timestamp")).select(
             "review_answer_timestamp", "review_score", "review_comment_message"
         )
         return start_merging(answered, self._store, changes, every)
@@ -153,9 +154,9 @@ class DeliveryPerformance:
 
     def _changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         moved = materialize(winning_updates(batch, self._store, "orders"))
-        entered = moved.select("bucket", F.lit(1))
+        entered = moved.select("bucket", F.lit(1)).toDF("delivery_status", "order_count")
         left = moved.select("stored.bucket", F.lit(-1))
-        increments = entered.union(left).toDF("delivery_status", "order_count").dropna()
+        increments = entered.union(left).where(not_null("delivery_status"))
         return {"orders": moved, "totals": _added(self._store, increments, ["delivery_status"])}
 
 

@@ -90,11 +90,12 @@ def test_identical_people_share_the_only_segment(spark):
 def test_forecasts_are_close(spark):
     result = sample_result(spark, "forecast_state_orders")
     assert (result.groupby("customer_state").size() == 12).all()
-    actual = sum(
-        datetime(2024, 7, 1) <= row[3] < datetime(2024, 9, 23)
-        for row in defined_rows("customer_orders", sample_dir("sf0.1"))
-        if row[3] and row[-1]
-    )
+    start, end = datetime(2024, 7, 1), datetime(2024, 9, 23)
+    rows = defined_rows("customer_orders", sample_dir("sf0.1"))
+    orders = [(row[-1], row[3]) for row in rows if row[-1] and row[3]]
+    known_states = {state for state, bought in orders if bought < start}
+    actual = sum(start <= bought < end for state, bought in orders if state in known_states)
+    assert set(result.customer_state) == known_states
     assert result.actual_orders.sum() == actual
     assert (result.forecast_orders - result.actual_orders).abs().sum() < 0.2 * actual
 

@@ -3,6 +3,7 @@
 import pytest
 
 from starmart.catalog import QUERIES
+from starmart.runtime import concurrently
 from tests.support import DEFINITIONS, assert_matches_sql, executed_plan, sample_dir
 
 DEFINED = [name for name in QUERIES if name in DEFINITIONS]
@@ -14,35 +15,40 @@ def assert_scalable(plan: str) -> None:
         assert operator not in plan
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_tables(spark, name):
-    data_dir = sample_dir("sf0.01")
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, DEFINITIONS.statement(name), data_dir)
-    assert_scalable(executed_plan(result))
-
+@pytest.fixture(scope="module")
+def inputs(spark, odd_dir, empty_dir):
+    """A session and folder per kind of input.
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_odd_tables_under_cluster_conditions(spark, configure, many_slices, odd_dir, name):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "America/Asuncion",
-        }
-    )
-    result = QUERIES[name](spark, odd_dir)
-    assert_matches_sql(result, DEFINITIONS.statement(name), odd_dir)
-    assert result.collect(), "the odd tables should give every query something to return"
+    The odd tables run as large ones would, unbroadcast and in many partitions, and in a time zone
+    that skips the first midnight of a month.
+    """
+    harsh = spark.newSession()
+    harsh.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    harsh.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    harsh.conf.set("spark.sql.session.timeZone", "America/Asuncion")
+    return {
+        "sample": (spark, sample_dir("sf0.01")),
+        "odd": (harsh, odd_dir),
+        "empty": (spark, empty_dir),
+    }
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), DEFINITIONS.statement(name), empty_dir)
+def test_query_matches_its_definition(spark, inputs, name):
+    def check(kind: str) -> None:
+        session, data_dir = inputs[kind]
+        result = QUERIES[name](session, data_dir)
+        assert_matches_sql(result, DEFINITIONS.statement(name), data_dir)
+        assert_scalable(executed_plan(result))
+        assert kind == "empty" or result.collect(), f"the {kind} tables don't exercise the query"
+
+    concurrently(spark, check, inputs)
 
 
 @pytest.mark.parametrize("name", UNDEFINED)
-def test_other_queries_keep_their_schema_without_rows(spark, odd_dir, empty_dir, name):
-    odd, empty = QUERIES[name](spark, odd_dir), QUERIES[name](spark, empty_dir)
+def test_other_queries_keep_their_schema_without_rows(spark, inputs, name):
+    results = concurrently(spark, lambda kind: QUERIES[name](*inputs[kind]), ["odd", "empty"])
+    odd, empty = results.values()
     assert_scalable(executed_plan(odd))
     assert odd.collect()
     assert empty.collect() == []

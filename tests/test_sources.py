@@ -140,6 +140,14 @@ def test_folder_tables_get_types_that_fit_every_value(spark, tmp_path):
     ]
 
 
+def test_unnamed_and_repeated_columns_and_empty_files_are_explored(spark, tmp_path):
+    put(tmp_path / "indexed.csv", ",n,n\r\n0,1,x\r\n")
+    put(tmp_path / "nothing.csv", "")
+    described = csv_folder.describe_folder(spark, str(tmp_path)).collect()
+    assert [row.inferred_type for row in described] == ["bigint", "bigint", "string"]
+    assert csv_folder.preview_folder(spark, str(tmp_path)).first().first_value == "0"
+
+
 def test_preview_runs_on_across_part_files(spark, tmp_path):
     put(tmp_path / "long.csv" / "0.csv", "k,v\nz,1\nz,1\n")
     put(tmp_path / "long.csv" / "1.csv", "k,v\n")
