@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import is_low_score
 from starmart.functions.text import has_letter, words
 from starmart.models.training import FEATURES, IS_TRAINING, classify
+from starmart.runtime import materialize
 from starmart.sentiment.scoring import MESSAGE
 
 # Hashing fixes the size of the model, however large the vocabulary grows.
@@ -33,6 +34,7 @@ def learn_review_polarity(reviews: DataFrame, cutoff: date, penalty: float = 0.3
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(messages)
     hasher = HashingTF(numFeatures=HASHED_TERMS, binary=True, inputCol="terms", outputCol=FEATURES)
     hashed = hasher.transform(paired.withColumn("terms", F.concat("words", "pairs")))
-    return classify(hashed, "is_low", "low_probability", penalty).select(
-        "review_id", "order_id", "is_low", "low_probability"
-    )
+    copied = ["review_id", "order_id", "is_low"]
+    examples = materialize(hashed.select(*copied, IS_TRAINING, FEATURES))
+    scored = classify(examples, "is_low", "low_probability", penalty)
+    return scored.select(*copied, "low_probability")

@@ -1,10 +1,13 @@
 """Connected components of a graph given as a table of edges."""
 
-from pyspark.sql import DataFrame, Observation
+import itertools
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.runtime import stage
+from starmart.runtime import materialize, stage
+from starmart.sources.files import temporary_folder
 
 
 def smallest_connected(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -18,15 +21,13 @@ def smallest_connected(edges: DataFrame, a: str, b: str) -> DataFrame:
     links = edges.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("high"), F.least(a, b).alias("low")
     )
-    links = stage(links, "components")
-    while True:
-        progress = Observation()
-        hooked = _small_star(_large_star(links))
-        links = stage(
-            hooked.observe(progress, F.count_if("moved").alias("moved")).drop("moved"), "components"
-        )
-        if progress.get["moved"] == 0:
-            return links.toDF("node", "root")
+    with temporary_folder(edges.sparkSession, "components") as folder:
+        links = stage(links, f"{folder}/0")
+        for number in itertools.count(1):
+            links = stage(_small_star(_large_star(links)), f"{folder}/{number}")
+            if links.where("moved").isEmpty():
+                break
+        return materialize(links.select("high", "low").toDF("node", "root"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

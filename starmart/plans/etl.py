@@ -6,14 +6,14 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.marketplace import Marketplace
 from starmart.runtime import concurrently, stage
 from starmart.sentiment.lexicon import builtin_lexicon
 from starmart.sources import star_csv
 from starmart.sources.exports import read_exports
+from starmart.sources.files import temporary_folder
 from starmart.sources.literal import literal_table
 from starmart.sources.warehouse import Warehouse
 from starmart.star.schemas import STAR_TABLES
@@ -59,18 +59,14 @@ def run_etl(
     hold the same rows. A warehouse failure is logged and reported but leaves the CSV in place.
     """
     exports = read_exports(spark, export_dir, file_names)
-    seen = {name: Observation() for name in exports}
-    stored = concurrently(
-        spark,
-        lambda name: stage(exports[name].observe(seen[name], F.count("*").alias("rows")), name),
-        exports,
-    )
-    read = {name: observation.get["rows"] for name, observation in seen.items()}
-    _log("Read", read)
-
-    stored["sentiment_lexicon"] = builtin_lexicon(spark) if lexicon is None else lexicon
-    saved = star_csv.save_tables(spark, Marketplace.from_tables(stored).star(), star_dir)
-    _log("Built and saved", saved)
+    with temporary_folder(spark, "exports") as folder:
+        stored = concurrently(spark, lambda name: stage(exports[name], f"{folder}/{name}"), exports)
+        read = concurrently(spark, lambda name: stored[name].count(), exports)
+        _log("Read", read)
+
+        stored["sentiment_lexicon"] = builtin_lexicon(spark) if lexicon is None else lexicon
+        saved = star_csv.save_tables(spark, Marketplace.from_tables(stored).star(), star_dir)
+        _log("Built and saved", saved)
 
     published = _publish(spark, star_dir, warehouse)
     _log("Published", {name: rows for name, rows in published.items() if rows is not None})

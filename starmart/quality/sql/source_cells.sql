@@ -1,8 +1,8 @@
 -- Every value of the nine exports as text, with the first column of its row.
 WITH finite_geolocation AS (
     SELECT * REPLACE (
-        CASE WHEN isfinite(geolocation_lat) THEN geolocation_lat END AS geolocation_lat,
-        CASE WHEN isfinite(geolocation_lng) THEN geolocation_lng END AS geolocation_lng
+        CASE WHEN isfinite(geolocation_lat) THEN geolocation_lat + 0.0 END AS geolocation_lat,
+        CASE WHEN isfinite(geolocation_lng) THEN geolocation_lng + 0.0 END AS geolocation_lng
     )
     FROM raw_geolocation
 )

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 10
 
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
+    # Lookups rely on these two to split a hot key, whatever the cluster's defaults are.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Have Spark remove a checkpoint of this session once no DataFrame refers to it.
@@ -22,7 +25,7 @@ SESSION_DEFAULTS = {
 
 def start_session(app_name: str) -> SparkSession:
     """A session for the command line. Master, memory and catalog come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 @contextmanager
@@ -68,9 +71,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`materialize`, as Parquet: slower to write, but prunable and of known size."""
-    path = scratch_path(rows.sparkSession, purpose)
+def stage(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`materialize`, as new Parquet files: prunable, splittable and of known size."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -2,33 +2,43 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.nulls import not_null
+from starmart.functions.parsing import MONEY
 from starmart.star.views import categorised
 
 PERCENTILES = (50, 90, 99)
+# About 200 KB per sketch, for ranks that are within 0.04% with 99% confidence.
+KLL_SIZE = 8_192
 # The tasks' sketches are merged in this many groups first, so that no one task has to read all.
 _MERGE_GROUPS = 256
 
 
-def price_quantiles(
-    lines: DataFrame, dim_product: DataFrame, rank_error: float = 0.0005
-) -> DataFrame:
-    """Per category, prices whose rank is within ``rank_error`` of each of the ``PERCENTILES``."""
-    quantiles = F.percentile_approx(
-        "price", [p / 100 for p in PERCENTILES], math.ceil(1 / rank_error)
-    )
-    return (
+def price_quantiles(lines: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Per category: its exact number of priced lines, and a price near each of the ``PERCENTILES``.
+
+    The KLL sketches hold whole cents, so every estimate is a price that really occurs.
+    """
+    cents = (F.col("price") * 100).cast("bigint")
+    sketches = (
         categorised(lines.where(not_null("price")), dim_product)
+        .groupBy("category", _merge_group())
+        .agg(F.kll_sketch_agg_bigint(cents, KLL_SIZE).alias("sketch"), F.count("*").alias("lines"))
         .groupBy("category")
         .agg(
-            F.count("*").alias("line_count"),
-            *[quantiles[at].alias(f"p{p}_price") for at, p in enumerate(PERCENTILES)],
+            F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"),
+            F.sum("lines").alias("line_count"),
         )
     )
 
+    def price(percentile: int) -> Column:
+        estimate = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percentile / 100))
+        return (estimate.cast("decimal(20,0)") / 100).cast(MONEY).alias(f"p{percentile}_price")
+
+    return sketches.select("category", "line_count", *map(price, PERCENTILES))
+
 
 def frequent_products(lines: DataFrame, min_share: float = 0.0002) -> DataFrame:
     """Every product on at least ``min_share`` of the lines, and none on less than half of that.
@@ -41,7 +51,7 @@ def frequent_products(lines: DataFrame, min_share: float = 0.0002) -> DataFrame:
     most_products = math.ceil(2 / min_share)
     partial = (
         lines.where(not_null("product_id"))
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(_merge_group())
         .agg(
             F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"),
             F.count("*").alias("lines"),
@@ -55,3 +65,7 @@ def frequent_products(lines: DataFrame, min_share: float = 0.0002) -> DataFrame:
     estimates = F.expr(f"approx_top_k_estimate(sketch, {most_products})")
     products = merged.select(F.inline(estimates).alias("product_id", "approx_lines"), "total_lines")
     return products.where(F.col("approx_lines") >= 0.75 * min_share * F.col("total_lines"))
+
+
+def _merge_group() -> Column:
+    return F.spark_partition_id() % _MERGE_GROUPS

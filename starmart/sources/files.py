@@ -1,18 +1,23 @@
-"""Listings and small JSON records on any file system that Spark can reach."""
+"""Listings, small JSON records and temporary folders on any file system that Spark can reach."""
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from starmart.runtime import scratch_path
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._system, self._location = _locate(spark, f"{self.path}/")
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name lies in the folder."""
@@ -20,10 +25,10 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries directly in the folder."""
-        folder = self._path_class(self.path)
-        if not self._system.exists(folder):
+        if not self._system.exists(self._location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(folder))
+        entries = self._system.listStatus(self._location)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_json(self, name: str) -> dict:
         """A record written by :meth:`create_json`."""
@@ -44,5 +49,23 @@ class Folder:
         if self.has(name) or not self._system.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def _child(self, name: str):
-        return self._path_class(f"{self.path}/{name}")
+    def _child(self, name: str) -> JavaObject:
+        return _locate(self._spark, f"{self.path}/{name}")[1]
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new, uniquely named folder in shared storage and remove it after the block."""
+    path = scratch_path(spark, purpose)
+    system, created = _locate(spark, path)
+    system.mkdirs(created)
+    try:
+        yield path
+    finally:
+        system.delete(created, True)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects, for which PySpark has no wrapper."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

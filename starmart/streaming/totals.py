@@ -17,7 +17,7 @@ from starmart.functions.nulls import not_null
 from starmart.incremental.orders import UPDATE_ORDER, UPDATE_SCHEMA, winning_updates
 from starmart.incremental.store import Table, TableStore
 from starmart.operators.summaries import label_counts
-from starmart.runtime import materialize, stage
+from starmart.runtime import materialize
 from starmart.sentiment.scoring import LexiconScorer
 from starmart.star.condensed import order_months
 from starmart.streaming.runner import start_merging
@@ -37,7 +37,7 @@ class MonthlyRevenue:
 
         As in the line fact, a line counts once per row that the export has for its order.
         """
-        orders = stage(order_months(order_rows).where(not_null("month")), "order-months")
+        orders = materialize(order_months(order_rows).where(not_null("month")))
 
         def changes(batch: DataFrame) -> dict[str, DataFrame]:
             increments = (

@@ -6,7 +6,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import SparkSession
 
-from starmart.runtime import SESSION_DEFAULTS, temporary_settings
+from starmart.runtime import SESSION_SETTINGS, temporary_settings
 from tests import odd_tables
 
 
@@ -22,7 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.artifact.isolation.enabled", "false")
-        .config(map=SESSION_DEFAULTS)
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )

@@ -154,7 +154,10 @@ class _Values(random.Random):
     def line(self) -> tuple:
         ids = self.key("o", 205), self.randint(1, 3), self.key("p", 43), self.key("s", 27)
         cents = [self.choice([0, -150, 1999, self.randrange(50_000)]) for _ in range(2)]
-        return self.holes(*ids, self.time(self.moment()), *[Decimal(n) / 100 for n in cents])
+        deadline = self.time(self.moment())
+        if self.random() < 0.04:
+            cents[0], deadline = 10**18 - 1, self.choice(["0001-01-01", "9999-12-31 23:59:59"])
+        return self.holes(*ids, deadline, *[Decimal(n) / 100 for n in cents])
 
     def payment(self) -> tuple:
         method = self.choice(["card", "card", "voucher", "Card ", "slip"])

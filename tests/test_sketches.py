@@ -8,7 +8,7 @@ import pytest
 
 from starmart import Marketplace
 from starmart.catalog import QUERIES
-from starmart.sketches.products import frequent_products
+from starmart.sketches.products import frequent_products, price_quantiles
 from tests.support import defined_rows, sample_dir
 
 
@@ -65,3 +65,13 @@ def test_frequent_products(spark, data_dir):
 def test_frequent_products_among_more_than_the_sketch_can_hold(spark):
     long_tail = "string(CASE WHEN id % 3 = 0 THEN -floor(sqrt(id * 2)) ELSE id END) AS product_id"
     assert_frequent_products(spark.range(600_000, numPartitions=3).selectExpr(long_tail))
+
+
+def test_price_quantiles_of_more_prices_than_the_sketch_can_hold(spark):
+    lines = spark.range(1_000_000, numPartitions=5).selectExpr(
+        "'p' AS product_id", "cast(id * 7919 % 1000000 AS decimal(18,2)) AS price"
+    )
+    products = spark.sql("SELECT 'p' AS product_id, 'all' AS product_category_name_english")
+    _, count, *estimates = price_quantiles(lines, products).first()
+    assert count == 1_000_000
+    assert estimates == pytest.approx([500_000, 900_000, 990_000], abs=1_000)
