@@ -8,7 +8,7 @@ from starmart.functions.measures import MONEY_TOTAL, money_sum, or_zero, percent
 from starmart.functions.nulls import not_null
 from starmart.operators.joins import lookup
 from starmart.runtime import materialize
-from starmart.star.views import categorised, product_sales, with_category, with_purchase_time
+from starmart.star.views import categorised, product_sales, with_category, with_month
 
 
 def revenue_cube(
@@ -23,15 +23,10 @@ def revenue_cube(
     and one state, so order counts add up along those two; and they add up along the categories if
     each order counts only in the first of its own. The cube then runs over small, additive cells.
     """
-    order_parts = (
-        with_category(lines, dim_product)
-        .groupBy("order_id", "category")
-        .agg(F.count("*").alias("line_count"), F.sum("price").alias("revenue"))
-    )
+    order_parts = _order_parts(with_category(lines, dim_product))
     orders = customer_orders.select(
         "order_id", F.year("order_purchase_timestamp").alias("year"), "customer_state"
     )
-    # An order has at most one part per category, which bounds both the window and the join.
     is_first_part = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
     axes = ["year", "category", "customer_state"]
     cells = (
@@ -91,10 +86,11 @@ def category_monthly_growth(
     month, revenue = F.col("month"), F.col("revenue")
     by_month = Window.partitionBy("category").orderBy("month")
     sold = (
-        with_purchase_time(categorised(lines, dim_product), dim_order)
+        _order_parts(categorised(lines, dim_product))
+        .join(with_month(dim_order), "order_id")
         .where(month.isNotNull())
         .groupBy("category", "month")
-        .agg(money_sum("price").alias("revenue"))
+        .agg(money_sum("revenue").alias("revenue"))
         .withColumn("silent", or_zero(elapsed_months(month, F.lead(month).over(by_month)) - 1))
     )
     filled = sold.withColumn("later", F.explode(F.sequence(F.lit(0), "silent"))).select(
@@ -152,3 +148,10 @@ def installment_profile(payments: DataFrame) -> DataFrame:
         .withColumn("pct_of_type", percent(F.col("payment_value"), F.col("total")))
         .drop("total")
     )
+
+
+def _order_parts(lines: DataFrame) -> DataFrame:
+    """Lines and revenue per order and category, which leaves even a huge order few rows."""
+    return lines.groupBy("order_id", "category").agg(
+        F.count("*").alias("line_count"), F.sum("price").alias("revenue")
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.nulls import not_null
 
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 20_000
 # Only this many of the hottest keys are salted, which bounds the broadcast. All others are joined
 # in the plain way.
 MAX_SALTED_KEYS = 10_000
@@ -35,17 +35,20 @@ def fan_out(
     rows: DataFrame,
     matches: DataFrame,
     key: str,
-    spread_by: str,
+    spread_by: tuple[str, str],
     per_key: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Left join that repeats a row for each match, where either side may have hot keys.
 
     Adaptive execution cannot split the right side of a left join, so hot keys are salted. Each gets
-    a grid of salts: its rows are dealt over one axis by input partition and copied along the other,
-    and its matches vice versa, dealt by ``spread_by``, a column that tells them apart. A
-    ``per_key`` table with one row per key is left joined in the same shuffle of ``rows``.
+    a grid of salts: its rows are dealt over one axis and copied along the other, and its matches
+    vice versa. ``spread_by`` names a column of each side to deal by. Rows are also dealt by their
+    input partition, because they may be exact copies; a random salt would change on a retry.
+
+    A ``per_key`` table with one row per key is left joined in the same shuffle of ``rows``.
     """
+    row_hash, match_hash = F.hash(spread_by[0], "_partition"), F.hash(spread_by[1])
     hot_keys = F.broadcast(_salt_counts(rows, matches, key, rows_per_salt))
     row_salts, match_salts = (F.coalesce(count, F.lit(1)) for count in _SALT_COUNTS)
 
@@ -54,11 +57,11 @@ def fan_out(
         return counted.withColumn("_row_salt", row_salt).withColumn("_match_salt", match_salt)
 
     # A null key matches nothing, so its rows can be spread as widely as possible.
-    own_salt = F.col("_partition") % F.when(F.col(key).isNull(), MAX_SALTS).otherwise(row_salts)
+    own_salt = F.pmod(row_hash, F.when(F.col(key).isNull(), MAX_SALTS).otherwise(row_salts))
     joined = salted(
         rows.withColumn("_partition", F.spark_partition_id()), own_salt, _every(match_salts)
     )
-    found = salted(matches, _every(row_salts), F.pmod(F.hash(spread_by), match_salts))
+    found = salted(matches, _every(row_salts), F.pmod(match_hash, match_salts))
     others = [found.withColumn("_matched", F.lit(True))]
     if per_key is not None:
         others.append(salted(per_key, _every(row_salts), _every(match_salts)))

@@ -45,9 +45,9 @@ def sentiment_label(polarity: Column) -> Column:
 class LexiconScorer:
     """Scores messages against a table of ``(word, word_class, polarity)``, one row per word.
 
-    The classes are ``polar``, ``intensifier`` and ``negator``. A lexicon of up to
-    ``max_inline_words`` words becomes part of one expression, and scoring needs no shuffle. A
-    larger one is joined to the words of the distinct messages, with the same result.
+    The classes are ``polar``, ``intensifier`` and ``negator``; polarities count to two places. A
+    lexicon of up to ``max_inline_words`` words becomes part of one expression, and scoring needs no
+    shuffle. A larger one is joined to the words of the distinct messages, with the same result.
     """
 
     def __init__(self, lexicon: DataFrame, max_inline_words: int = MAX_INLINE_WORDS):

@@ -90,6 +90,5 @@ def dim_review(reviews: DataFrame, lines: DataFrame, scorer: LexiconScorer) -> D
     before they are repeated.
     """
     products = lines.select("order_id", "product_id").distinct()
-    return fan_out(scorer.score(reviews), products, "order_id", spread_by="product_id").select(
-        *STAR_TABLES["dim_review"]
-    )
+    repeated = fan_out(scorer.score(reviews), products, "order_id", ("review_id", "product_id"))
+    return repeated.select(*STAR_TABLES["dim_review"])

@@ -26,7 +26,7 @@ def fact_order_item(lines: DataFrame, orders: DataFrame, payments: DataFrame) ->
     )
     paid = payments.groupBy("order_id").agg(money_sum("payment_value").alias("total_order_value"))
     return (
-        fan_out(lines, order_keys, "order_id", spread_by=FILE_ROW, per_key=paid)
+        fan_out(lines, order_keys, "order_id", spread_by=("product_id", FILE_ROW), per_key=paid)
         .withColumn("order_item_id", _id_within_order("order_item_id"))
         .select(*STAR_TABLES["fact_order_item"])
     )

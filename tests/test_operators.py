@@ -63,7 +63,7 @@ def test_lookup_is_split_where_a_plain_join_is_not(configure, skewed):
 @pytest.mark.parametrize("rows_per_salt", [1, 100, 10_000])
 def test_fan_out_equals_a_left_join(spark, skewed, rows_per_salt):
     rows = literal_table(spark, [(0,), (0,), (3,), (999,), (None,)], "key bigint")
-    result = fan_out(rows, skewed, "key", "id", rows_per_salt=rows_per_salt)
+    result = fan_out(rows, skewed, "key", ("key", "id"), rows_per_salt=rows_per_salt)
     assert_rows(result, rows.join(skewed, "key", "left"))
 
 
@@ -73,24 +73,31 @@ def test_fan_out_with_both_sides_hot_and_a_table_per_key(spark, skewed, rows_per
     matches = literal_table(spark, enumerate(keys), "number int, key bigint")
     names = literal_table(spark, [(0, "a"), (4, "b"), (None, "c")], "key bigint, name string")
     assert_rows(
-        fan_out(skewed, matches, "key", "number", names, rows_per_salt),
+        fan_out(skewed, matches, "key", ("value", "number"), names, rows_per_salt),
         skewed.join(matches, "key", "left").join(names, "key", "left"),
     )
 
 
 def test_fan_out_spreads_the_matches_of_a_hot_key(spark, configure, many_slices, skewed):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    join = partial(fan_out, literal_table(spark, [(0,)], "key bigint"), skewed, "key", "id")
+    rows = literal_table(spark, [(0,)], "key bigint")
+    join = partial(fan_out, rows, skewed, "key", ("key", "id"))
     assert largest_partition(join(rows_per_salt=10_000)) == 3_000
     assert largest_partition(join(rows_per_salt=30)) < 800
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
-def test_fan_out_spreads_the_rows_of_a_hot_key(spark, configure, many_slices, hot_key):
+@pytest.mark.parametrize(("value", "partitions"), [("id", 1), ("'copy'", 100)])
+def test_fan_out_spreads_the_rows_of_a_hot_key(
+    spark, configure, many_slices, hot_key, value, partitions
+):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    copies = spark.range(3_000, numPartitions=60).selectExpr(f"if(id < 0, id, {hot_key}) AS key")
+    rows = spark.range(3_000, numPartitions=partitions).selectExpr(
+        f"if(id < 0, id, {hot_key}) AS key", f"{value} AS value"
+    )
     matches = literal_table(spark, [(0, 1)], "key bigint, number int")
-    assert largest_partition(fan_out(copies, matches, "key", "number", rows_per_salt=30)) < 800
+    joined = fan_out(rows, matches, "key", ("value", "number"), rows_per_salt=30)
+    assert largest_partition(joined) < 800
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
