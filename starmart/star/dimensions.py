@@ -4,11 +4,11 @@ Where an id repeats, the row that comes first in the export wins whole: later ro
 nulls. Null ids count as one id.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import calendar
-from starmart.functions.nulls import not_null
+from starmart.functions.delivery import PURCHASE
 from starmart.operators.dedup import first_per_key
 from starmart.operators.joins import fan_out, lookup
 from starmart.sentiment.scoring import LexiconScorer
@@ -47,37 +47,27 @@ def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
 def dim_date(orders: DataFrame) -> DataFrame:
     """One row per day on which something was purchased; days without a purchase are absent."""
     day = F.col("full_date")
-    days = orders.select(F.col("order_purchase_timestamp").cast("date").alias("full_date"))
-    return (
-        days.distinct()
-        .where(not_null("full_date"))
-        .select(
-            calendar.date_key(day).alias("date_key"),
-            day,
-            F.year(day).alias("year"),
-            F.quarter(day).alias("quarter"),
-            F.month(day).alias("month"),
-            calendar.month_name(day).alias("month_name"),
-            F.weekday(day).alias("day_of_week"),
-            calendar.day_name(day).alias("day_name"),
-            F.weekday(day).isin(5, 6).alias("is_weekend"),
-        )
+    return _values_seen(orders, F.col(PURCHASE).cast("date"), "full_date").select(
+        calendar.date_key(day).alias("date_key"),
+        day,
+        F.year(day).alias("year"),
+        F.quarter(day).alias("quarter"),
+        F.month(day).alias("month"),
+        calendar.month_name(day).alias("month_name"),
+        F.weekday(day).alias("day_of_week"),
+        calendar.day_name(day).alias("day_name"),
+        F.weekday(day).isin(5, 6).alias("is_weekend"),
     )
 
 
 def dim_time(orders: DataFrame) -> DataFrame:
     """One row per second of the day at which something was purchased."""
-    purchase = F.col("order_purchase_timestamp")
-    clock_times = orders.select(
-        calendar.time_key(purchase).alias("time_key"),
-        F.hour(purchase).alias("hour"),
-        F.minute(purchase).alias("minute"),
-        F.second(purchase).alias("second"),
-    )
+    key = F.col("time_key")
+    parts = {"hour": key / 10_000, "minute": key % 10_000 / 100, "second": key % 100}
     return (
-        clock_times.distinct()
-        .where(not_null("hour"))
-        .withColumn("full_time", F.format_string("%02d:%02d:%02d", "hour", "minute", "second"))
+        _values_seen(orders, calendar.time_key(F.col(PURCHASE)), "time_key")
+        .withColumns({name: part.cast("int") for name, part in parts.items()})
+        .withColumn("full_time", F.format_string("%02d:%02d:%02d", *parts))
         .withColumn("time_of_day", calendar.time_of_day(F.col("hour")))
         .select(*STAR_TABLES["dim_time"])
     )
@@ -92,3 +82,12 @@ def dim_review(reviews: DataFrame, lines: DataFrame, scorer: LexiconScorer) -> D
     products = lines.select("order_id", "product_id").distinct()
     repeated = fan_out(scorer.score(reviews), products, "order_id", ("review_id", "product_id"))
     return repeated.select(*STAR_TABLES["dim_review"])
+
+
+def _values_seen(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """The distinct non-null values of an expression.
+
+    Null is dropped by its count. A plain filter would be pushed down and parse every row twice.
+    """
+    counted = rows.groupBy(value.alias(name)).agg(F.count(value).alias("rows"))
+    return counted.where(F.col("rows") > 0).drop("rows")

@@ -42,7 +42,7 @@ def prefix_totals(points: DataFrame) -> DataFrame:
         "geolocation_city",
         "geolocation_state",
     ).agg(
-        F.count("*").alias("point_count"),
+        F.count("geolocation_zip_code_prefix").alias("point_count"),
         F.sum("geolocation_lat").alias("lat_sum"),
         F.count("geolocation_lat").alias("lat_count"),
         F.sum("geolocation_lng").alias("lng_sum"),
@@ -50,7 +50,7 @@ def prefix_totals(points: DataFrame) -> DataFrame:
         F.min(FILE_ROW).alias(FILE_ROW),
     )
     return add_totals(
-        spellings.where(not_null("zip_code_prefix")).withColumns(
+        spellings.where(F.col("point_count") > 0).withColumns(
             {"city": _positioned("geolocation_city"), "state": _positioned("geolocation_state")}
         )
     )

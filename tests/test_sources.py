@@ -15,7 +15,7 @@ from starmart.quality.profile import arrival_counts, column_counts
 from starmart.sources import csv_folder, star_csv
 from starmart.sources.csv_files import csv_reader, read_records, with_file_row, write_csv
 from starmart.sources.exports import read_export, read_exports
-from starmart.sources.files import Folder
+from starmart.sources.files import Folder, temporary_folder
 from starmart.sources.literal import literal_table
 from starmart.sources.schemas import EXPORTS
 from starmart.sources.warehouse import Warehouse
@@ -217,3 +217,13 @@ def test_a_record_is_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.create_json("a.json", {})
     assert folder.read_json("a.json") == {"é": 1}
+
+
+def test_a_temporary_folder_goes_even_after_a_failure_and_takes_nothing_else(spark):
+    with temporary_folder(spark, "work") as kept:
+        with pytest.raises(ZeroDivisionError), temporary_folder(spark, "work") as failed:
+            Folder(spark, failed).create_json("a.json", {})
+            raise ZeroDivisionError
+        parent, _, name = kept.rpartition("/")
+        assert Folder(spark, parent).has(name)
+        assert not Folder(spark, parent).has(failed.rpartition("/")[2])
