@@ -8,7 +8,7 @@ from starmart.functions.measures import or_zero
 from starmart.operators.joins import lookup
 from starmart.runtime import materialize
 
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 2
 
 
 def product_centrality(baskets: BasketIndex, steps: int = 10, damping: float = 0.85) -> DataFrame:

@@ -16,11 +16,15 @@ from starmart.runtime import materialize
 from starmart.sentiment.scoring import MESSAGE
 
 STOP_WORD_LANGUAGES = ("english", "portuguese")
+# Linking verbs and intensifiers that fill reviews but are missing from Spark's stop words.
+FILLER_WORDS = (
+    "extremely feels felt looked looks really seemed seems super bastante fica ficou parece tão"
+).split()
 VOCABULARY_SIZE = 5_000
 TERMS_PER_TOPIC = 5
 
 
-def review_topics(reviews: DataFrame, topics: int = 12, seed: int = 0) -> DataFrame:
+def review_topics(reviews: DataFrame, topics: int = 20, seed: int = 0) -> DataFrame:
     """Each low-rated review that has words, with its ``topic`` and that topic's leading terms.
 
     The topic is null for a review whose words are all too rare or too common to tell anything.
@@ -32,7 +36,7 @@ def review_topics(reviews: DataFrame, topics: int = 12, seed: int = 0) -> DataFr
     ]
     terms = F.filter(
         F.array_distinct(words(F.col(MESSAGE))),
-        lambda word: (F.length(word) > 2) & ~word.isin(stop_words),
+        lambda word: (F.length(word) > 2) & ~word.isin(stop_words + FILLER_WORDS),
     )
     complaints = materialize(
         reviews.where(is_low_score() & has_letter(F.col(MESSAGE))).select(
