@@ -140,3 +140,20 @@ def test_deliveries_and_reviews_pair_up_across_batches(spark, feed, odd_dir):
     ]
     assert expected
     assert_rows(job.read(), expected)
+
+
+def test_a_job_with_an_interval_stays_current_without_a_restart(spark, tmp_path):
+    job, inbox = HourlyStatusCounts(spark, str(tmp_path / "job"), 2), tmp_path / "inbox"
+    inbox.mkdir()
+    query = job.start(arrivals(spark, str(inbox), "order_updates"), every="100 milliseconds")
+    try:
+        for update_id in (1, 2):
+            rows = stored(spark, "order_updates", update(1, 0), update(update_id, 0))
+            rows.write.parquet(str(inbox), mode="append")
+            # The first call may be answered by a listing that began before the files were there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_rows(job.read(), [(NOON, "delivered", update_id)])
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    finally:
+        query.stop()
