@@ -19,6 +19,11 @@ class Folder:
         self._spark = spark
         self._system, self._location = _locate(spark, f"{self.path}/")
 
+    @property
+    def address(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._location).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name lies in the folder."""
         return self._system.exists(self._child(name))
@@ -39,11 +44,15 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, record: dict) -> None:
-        """Write a new record under a hidden name and rename it, so that it appears whole or not."""
+        """Write a new record, as :meth:`create` does."""
+        self.create(name, json.dumps(record).encode())
+
+    def create(self, name: str, content: bytes) -> None:
+        """Write a new file under a hidden name and rename it, so that it appears whole or not."""
         draft = self._child(f".{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(json.dumps(record).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._child(name)):
