@@ -1,0 +1,56 @@
+"""Reading byte ranges of files from inside a task, on shared disks, HDFS or object stores."""
+
+import io
+import re
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+
+READ_BYTES = 4 << 20
+
+_ADDRESS = re.compile(r"(?:(?P<scheme>[a-z][a-z0-9]*):(?://(?P<host>[^/]*))?)?(?P<path>.*)", re.S)
+# Hadoop's names for stores that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def locate(address: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for an address as Spark writes it."""
+    scheme, host, path = _ADDRESS.fullmatch(address).groups("")
+    if scheme in ("", "file"):
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(path)}")
+
+
+def open_file(address: str) -> pa.NativeFile:
+    """A file for reading at any position."""
+    system, path = locate(address)
+    return system.open_input_file(path)
+
+
+def read_range(file: pa.NativeFile, start: int, length: int) -> Iterator[bytes]:
+    """Exactly the bytes of a range, in requests of bounded size."""
+    if start < 0 or start + length > file.size():
+        raise ValueError(f"Bytes {start} to {start + length} lie outside the file")
+    for at in range(start, start + length, READ_BYTES):
+        yield file.read_at(min(READ_BYTES, start + length - at), at)
+
+
+def as_stream(chunks: Iterator[bytes]) -> io.BufferedReader:
+    """Chunks as one file that can be read by line or by length."""
+    return io.BufferedReader(_Chunks(chunks), 1 << 16)
+
+
+class _Chunks(io.RawIOBase):
+    def __init__(self, chunks: Iterator[bytes]):
+        self._chunks, self._rest = filter(None, chunks), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._chunks, b""))
+        count = min(len(target), len(rest))
+        target[:count], self._rest = rest[:count], rest[count:]
+        return count
