@@ -48,9 +48,17 @@ def unpacked(rows: DataFrame, changes: Mapping[str, Column]) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """The packed documents, joined to a table with at most one row per :func:`document_key`."""
-    return lookup(packed(docs, document_key()), findings, "key", how)
+def by_document(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join rows to a table with at most one row per :func:`document_key`.
+
+    Findings grow with the corpus, so they are never broadcast: one plan serves every size.
+    """
+    return lookup(rows, findings.hint("merge"), "key", how)
+
+
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """All documents, packed, each beside its findings if it has any."""
+    return by_document(packed(docs, document_key()), findings, "left")
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

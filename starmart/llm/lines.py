@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.columns import document_key, let, unpacked, with_findings
+from starmart.llm.columns import by_document, document_key, let, unpacked, with_findings
 from starmart.operators.joins import lookup
 from starmart.runtime import materialize
 from starmart.staging import workspace
@@ -39,7 +39,7 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2)
     with workspace(docs.sparkSession, "line-chunks") as space:
         texts = docs.select(document_key(), "doc_id", "text")
         hashed = space.stage(_hashed_chunks(texts, chunks(F.col("text")), min_lines))
-        nominated = lookup(texts, space.stage(_nominated(hashed)), "key", "inner")
+        nominated = by_document(texts, space.stage(_nominated(hashed)), "inner")
         contents = space.stage(_contents(nominated, chunks(F.col("text"))))
         repeats = materialize(space.stage(_later_occurrences(contents)))
 
