@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import byte_lengths, from_matrix, slices
-from starmart.llm.columns import document_key, packed
+from starmart.llm.columns import by_document, document_key, packed
 from starmart.llm.components import merged, with_component_id
 from starmart.llm.minhash.sketches import Sketcher
 from starmart.llm.minhash.verification import LINKS, confirm_followers, confirm_tiles, screen_tiles
@@ -77,7 +77,7 @@ def drop_near_duplicates(
         leaving = materialize(space.stage(grouped.select("key").distinct().subtract(staying)))
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row"))))
     distinct = packed(docs, document_key()).withColumn("copy", copy).where("copy = 1")
-    return distinct.join(leaving, "key", "left_anti").select("row.*")
+    return distinct.join(leaving.hint("merge"), "key", "left_anti").select("row.*")
 
 
 def _grouped(space: Workspace, docs: DataFrame, sketcher: Sketcher, block_size: int) -> DataFrame:
@@ -88,7 +88,7 @@ def _grouped(space: Workspace, docs: DataFrame, sketcher: Sketcher, block_size:
     members = space.stage(_shared_buckets(nodes))
     crowds = members.groupBy("node").agg(F.sum("bucket_size").alias("crowd"))
     wanted = space.stage(nodes.join(crowds, "node").drop("digest", "first_id", "places"))
-    candidates = space.stage(lookup(texts, wanted, "key", "inner").dropDuplicates(["node"]))
+    candidates = space.stage(by_document(texts, wanted, "inner").dropDuplicates(["node"]))
 
     to_leaders = _links_to_leaders(members, candidates, sketcher)
     followed = smallest_connected(to_leaders, "first", "second")

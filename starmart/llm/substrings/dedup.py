@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import byte_lengths, flat_bytes, lists_of, run_bounds, slices
-from starmart.llm.columns import content_digest, document_key, let, unpacked, with_findings
+from starmart.llm.columns import (
+    by_document,
+    content_digest,
+    document_key,
+    let,
+    unpacked,
+    with_findings,
+)
 from starmart.llm.substrings.segments import cut_segments
 from starmart.llm.substrings.suffixes import repeated_starts
 from starmart.llm.tiles import map_groups
@@ -122,7 +129,7 @@ def _fetched(texts: DataFrame, places: DataFrame) -> DataFrame:
         return place.withField("bytes", F.substring(text, place.start + 1, place.size))
 
     segments = let(F.col("bytes"), lambda text: F.transform("places", lambda at: segment(text, at)))
-    return lookup(texts, places, "key", "inner").select("key", F.inline(segments))
+    return by_document(texts, places, "inner").select("key", F.inline(segments))
 
 
 def _sorted_out(segments: DataFrame, length: int) -> DataFrame:
