@@ -1,11 +1,9 @@
 """A ranked byte-level vocabulary, and the encoding and decoding of Arrow columns with it."""
 
 import base64
-import heapq
 import os
-from array import array
 from collections.abc import Mapping
-from functools import lru_cache
+from functools import cached_property
 from pathlib import Path
 from typing import Self
 
@@ -20,12 +18,9 @@ from starmart.llm.arrays import (
     list_lengths,
     lists_of,
 )
+from starmart.llm.bpe.merging import Merger
 from starmart.llm.bpe.pieces import piece_bounds
 
-# Together these bound a worker's cache of merged pieces to about 100 MB.
-CACHED_PIECES = 1 << 18
-MAX_CACHED_BYTES = 48
-
 
 class Vocabulary:
     """Tokens as bytes, each with a rank that is both its id and its priority in merging."""
@@ -37,7 +32,6 @@ class Vocabulary:
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
         self._widths = byte_lengths(self._tokens)
-        self._cached_merge = lru_cache(CACHED_PIECES)(self._packed_merge)
 
     def __reduce__(self) -> tuple:
         return type(self), (self.ranks,)
@@ -53,12 +47,7 @@ class Vocabulary:
         """Each text's token ids, and the byte of the text at which each token starts."""
         data, text_bounds = flat_bytes(texts)
         pieces = byte_slices(data, piece_bounds(data, text_bounds)).dictionary_encode()
-        merged = [
-            (self._cached_merge if len(piece) <= MAX_CACHED_BYTES else self._packed_merge)(piece)
-            for piece in pieces.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        packed, bounds = flat_bytes(pa.array(merged, pa.large_binary()))
-        ids = lists_of(packed.view(np.int32), bounds // 4).take(pieces.indices).flatten()
+        ids = self._merger.merge(pieces.dictionary).take(pieces.indices).flatten()
 
         starts = bounds_of(self._widths[ids.to_numpy()])
         token_bounds = np.searchsorted(starts, text_bounds)
@@ -72,34 +61,6 @@ class Vocabulary:
         data, starts = flat_bytes(self._tokens.take(known))
         return byte_slices(data, starts[bounds_of(list_lengths(token_ids))]).cast(pa.binary())
 
-    def merge(self, piece: bytes) -> list[int]:
-        """The ids of one piece: keep joining the adjacent pair of lowest rank, leftmost first.
-
-        A heap of candidate pairs over a linked list of tokens keeps even a piece of megabytes fast.
-        """
-        ranks, size = self.ranks, len(piece)
-        if piece in ranks:
-            return [ranks[piece]]
-        # By starting byte: where the token ends (0 once it is joined to the one before it), and
-        # where the token before it starts.
-        end_of, previous = list(range(1, size + 1)), list(range(-1, size))
-        candidates = []
-
-        def offer(start: int, middle: int) -> None:
-            if (rank := ranks.get(piece[start : end_of[middle]])) is not None:
-                heapq.heappush(candidates, (rank, start, middle, end_of[middle]))
-
-        for start in range(size - 1):
-            offer(start, start + 1)
-        while candidates:
-            _, start, middle, end = heapq.heappop(candidates)
-            if end_of[start] == middle and end_of[middle] == end:
-                end_of[start], end_of[middle], previous[end] = end, 0, start
-                if start > 0:
-                    offer(previous[start], start)
-                if end < size:
-                    offer(start, end)
-        return [ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
-
-    def _packed_merge(self, piece: bytes) -> bytes:
-        return array("i", self.merge(piece)).tobytes()
+    @cached_property
+    def _merger(self) -> Merger:
+        return Merger(self.ranks, self._tokens)

@@ -64,7 +64,8 @@ def test_bytes_that_are_no_utf8_come_back(vocabulary):
 
 def test_equal_ranks_merge_from_the_left():
     vocabulary = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)} | {b"aa": 256})
-    assert vocabulary.merge(b"aaaaa") == [256, 256, 97]
+    ids, _ = vocabulary.encode(pa.array(["a" * 5, "a" * 101]))
+    assert ids.to_pylist() == [[256] * 2 + [97], [256] * 50 + [97]]
 
 
 def test_a_vocabulary_must_cover_all_bytes():
