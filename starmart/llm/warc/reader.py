@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import packed, unpacked
-from starmart.llm.warc.ranges import as_stream, open_file, read_range
 from starmart.llm.warc.records import parse_index, parse_records
 from starmart.llm.warc.zip_directory import STORED, data_position, read_directory, read_member
 from starmart.operators.joins import lookup
+from starmart.sources.ranges import as_stream, open_file, read_range
 from starmart.workers import BATCH_BYTES, map_batches
 
 INDEX_SCHEMA = (

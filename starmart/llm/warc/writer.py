@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import fingerprint
-from starmart.llm.warc.ranges import READ_BYTES, locate
 from starmart.llm.warc.records import (
     PAGE_ID_FIELD,
     REVISIT_PROFILE,
@@ -27,6 +26,7 @@ from starmart.llm.warc.records import (
 )
 from starmart.operators.joins import lookup
 from starmart.sources.files import Folder
+from starmart.sources.ranges import READ_BYTES, locate
 from starmart.staging import workspace
 from starmart.workers import map_batches
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 
-from starmart.llm.warc.ranges import READ_BYTES, as_stream, read_range
+from starmart.sources.ranges import READ_BYTES, as_stream, read_range
 
 STORED, DEFLATED = 0, 8
 
