@@ -1,6 +1,7 @@
 """The command line: ``python -m starmart <command>``, or the same through ``spark-submit``."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -9,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.catalog import QUERIES
 from starmart.marketplace import Marketplace
+from starmart.plans.comparison import compare_builds
 from starmart.plans.etl import run_etl
-from starmart.plans.publishing import export_star, publish_star
+from starmart.plans.intake import describe_exports, quarantine_malformed
+from starmart.plans.publishing import attach_star, export_star, publish_star
 from starmart.plans.report_suite import chart_figures, run_reports
 from starmart.plans.resumable import build_resumably
 from starmart.plans.upkeep import MERGES, STREAMS, run_merge, run_refresh, run_stream
@@ -34,10 +37,32 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the star schema from nine CSV exports, save it as CSV and publish it."""
     warehouse = Warehouse(spark, args.database, args.database_location)
     lexicon = spark.read.parquet(args.lexicon) if args.lexicon else None
-    result = run_etl(spark, args.exports, args.output, warehouse, lexicon, dict(args.file))
+    files = dict(args.file)
+    result = run_etl(spark, args.exports, args.output, warehouse, lexicon, files, args.quarantine)
     return result.summary(spark)
 
 
+def _recognize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Tell from each CSV file's header which export it is, and count its records."""
+    return describe_exports(spark, args.exports)
+
+
+def _screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Set aside the records of the CSV exports that have too many or too few fields."""
+    return quarantine_malformed(spark, args.exports, args.quarantine)
+
+
+def _attach(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Reopen a published warehouse, and describe its tables or run SQL on them."""
+    tables = attach_star(Warehouse(spark, args.database, args.location))
+    return spark.sql(args.sql) if args.sql else tables
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the keys that differ between two Parquet builds of the star schema."""
+    return compare_builds(spark, args.old, args.new)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build the star schema from Parquet inputs and save it as CSV."""
     return export_star(spark, args.tables, args.output)
@@ -71,7 +96,11 @@ def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one ready-made query."""
-    result = QUERIES[args.name](spark, args.tables)
+    query = QUERIES[args.name]
+    options = {"quarantine_dir": args.quarantine} if args.quarantine else {}
+    if not options.keys() <= inspect.signature(query).parameters.keys():
+        raise ValueError(f"{args.name} keeps no quarantine")
+    result = query(spark, args.tables, **options)
     if not args.output:
         return result
     result.write.parquet(args.output)
@@ -97,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description="Marketplace warehouse on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     tables_help = "folder of <table>.parquet inputs"
+    exports_help = "folder of the nine CSV exports, under any names"
 
     def command(name: str, run: Callable) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -106,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     etl = command("etl", _etl)
-    etl.add_argument("exports", help="folder of <table>.csv exports")
+    etl.add_argument("exports", help=exports_help)
     etl.add_argument("output", help="folder for the star schema as CSV")
     etl.add_argument("--lexicon", help="Parquet sentiment lexicon (default: the built-in one)")
     etl.add_argument(
@@ -115,8 +145,14 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar=("TABLE", "FILE"),
-        help="read an export from a file with another name",
+        help="name an export's file where the headers leave a doubt",
     )
+    etl.add_argument("--quarantine", help="folder for malformed records (default: they fail)")
+
+    command("recognize", _recognize).add_argument("exports", help=exports_help)
+    screen = command("screen", _screen)
+    screen.add_argument("exports", help=exports_help)
+    screen.add_argument("quarantine", help="folder for the malformed records")
 
     export = command("export", _export)
     export.add_argument("tables", help=tables_help)
@@ -124,13 +160,21 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = command("publish", _publish)
     publish.add_argument("tables", help=tables_help)
-    for publishing in (etl, publish):
-        publishing.add_argument(
+    attach = command("attach", _attach)
+    attach.add_argument("location", help="the warehouse's folder")
+    attach.add_argument("--sql", help="a statement to run once the tables have their names")
+    for using_warehouse in (etl, publish, attach):
+        using_warehouse.add_argument(
             "--database",
             default=os.environ.get(DATABASE_VARIABLE, "starmart"),
             help=f"warehouse database (default: ${DATABASE_VARIABLE}, else starmart)",
         )
-        publishing.add_argument("--database-location", help="where to create an absent database")
+    for publishing in (etl, publish):
+        publishing.add_argument("--database-location", help="the warehouse's folder")
+
+    compare = command("compare", _compare)
+    compare.add_argument("old", help="the output folder of an earlier build")
+    compare.add_argument("new", help="the output folder of a later build")
 
     build = command("build", _build)
     build.add_argument("tables", help=tables_help)
@@ -147,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     query.add_argument("tables", help=tables_help)
+    query.add_argument("--quarantine", help="folder for the rows that the query sets aside")
     query.add_argument("--output", help="new folder for the whole result as Parquet")
 
     merge = command("merge", _merge)

@@ -9,10 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.marketplace import Marketplace
+from starmart.operators.summaries import row_counts
+from starmart.plans.intake import stage_exports
 from starmart.runtime import concurrently, stage
 from starmart.sentiment.lexicon import builtin_lexicon
 from starmart.sources import star_csv
-from starmart.sources.exports import read_exports
 from starmart.sources.files import temporary_folder
 from starmart.sources.literal import literal_table
 from starmart.sources.warehouse import Warehouse
@@ -20,7 +21,7 @@ from starmart.star.schemas import STAR_TABLES
 
 logger = logging.getLogger(__name__)
 
-_SPARK_ERRORS = (PySparkException, Py4JJavaError)
+_SINK_ERRORS = (PySparkException, Py4JJavaError, OSError)
 
 
 @dataclass(frozen=True)
@@ -51,40 +52,47 @@ def run_etl(
     warehouse: Warehouse,
     lexicon: DataFrame | None = None,
     file_names: Mapping[str, str] | None = None,
+    quarantine_dir: str | None = None,
 ) -> EtlResult:
     """Rebuild the star schema, replacing what both sinks held. The lexicon defaults to built-in.
 
-    Each export is parsed once, into Parquet, because several tables read it and need only some of
-    its columns. Each table is built once: the warehouse is loaded from the saved CSV, so both sinks
-    hold the same rows. A warehouse failure is logged and reported but leaves the CSV in place.
+    Each export is parsed once and each star table built once, into Parquet, and neither sink is
+    touched before that has succeeded. A warehouse failure is logged and reported; it leaves the CSV
+    in place and the warehouse's previous table readable. Malformed records fail the run unless
+    there is a ``quarantine_dir`` for them.
     """
-    exports = read_exports(spark, export_dir, file_names)
-    with temporary_folder(spark, "exports") as folder:
-        stored = concurrently(spark, lambda name: stage(exports[name], f"{folder}/{name}"), exports)
-        read = concurrently(spark, lambda name: stored[name].count(), exports)
+    with temporary_folder(spark, "etl") as folder:
+        stored = stage_exports(spark, export_dir, folder, file_names, quarantine_dir)
+        read = dict(row_counts(stored).collect())
         _log("Read", read)
 
         stored["sentiment_lexicon"] = builtin_lexicon(spark) if lexicon is None else lexicon
-        saved = star_csv.save_tables(spark, Marketplace.from_tables(stored).star(), star_dir)
+        market = Marketplace.from_tables(stored)
+        star = concurrently(
+            spark, lambda name: stage(getattr(market, name), f"{folder}/{name}"), STAR_TABLES
+        )
+        saved = star_csv.save_tables(spark, star, star_dir)
         _log("Built and saved", saved)
+        published = _publish(spark, star, star_dir, warehouse)
 
-    published = _publish(spark, star_dir, warehouse)
     _log("Published", {name: rows for name, rows in published.items() if rows is not None})
     return EtlResult(read, saved, published)
 
 
-def _publish(spark: SparkSession, star_dir: str, warehouse: Warehouse) -> dict[str, int | None]:
+def _publish(
+    spark: SparkSession, star: Mapping[str, DataFrame], star_dir: str, warehouse: Warehouse
+) -> dict[str, int | None]:
     try:
         warehouse.create()
-    except _SPARK_ERRORS as error:
+    except _SINK_ERRORS as error:
         logger.error("The warehouse is unavailable; the tables remain in %s: %s", star_dir, error)
         return dict.fromkeys(STAR_TABLES)
 
     def publish(name: str) -> int | None:
         try:
-            warehouse.replace(name, star_csv.load_table(spark, star_dir, name))
+            warehouse.replace(name, star[name])
             return warehouse.read(name).count()
-        except _SPARK_ERRORS as error:
+        except _SINK_ERRORS as error:
             logger.error("Could not publish %s; it remains in %s: %s", name, star_dir, error)
             return None
 

@@ -1,10 +1,13 @@
-"""Build the star schema from Parquet inputs and hand it to one sink."""
+"""Build the star schema from Parquet inputs and hand it to one sink, or reopen the warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.marketplace import Marketplace
+from starmart.operators.summaries import union_all
 from starmart.quality.profile import column_counts
 from starmart.sources.literal import literal_table
+from starmart.sources.schemas import ddl
 from starmart.sources.star_csv import save_tables
 from starmart.sources.warehouse import Warehouse
 
@@ -20,3 +23,18 @@ def publish_star(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Da
     star = Marketplace.from_parquet(spark, data_dir).star()
     warehouse.publish(star)
     return column_counts({name: warehouse.read(name) for name in star})
+
+
+def attach_star(warehouse: Warehouse) -> DataFrame:
+    """Make a stored warehouse queryable by name again, and describe each table as attached."""
+
+    def describe(name: str) -> DataFrame:
+        rows = warehouse.read(name)
+        return rows.agg(
+            F.lit(name).alias("table_name"),
+            F.lit(ddl(dict(rows.dtypes))).alias("table_schema"),
+            F.count("*").alias("row_count"),
+            sum(map(F.count, rows.columns)).alias("non_null_count"),
+        )
+
+    return union_all(map(describe, warehouse.attach()))

@@ -10,6 +10,7 @@ from starmart.operators.summaries import union_all
 from starmart.reports import customers, delivery, reviews, sales
 from starmart.runtime import concurrently
 from starmart.sources.csv_files import csv_reader, write_csv
+from starmart.sources.files import literal_path
 from starmart.sources.star_csv import load_reporting_tables
 
 
@@ -72,7 +73,7 @@ def run_reports(spark: SparkSession, star_dir: str, output_dir: str) -> dict[str
         report, path = REPORTS[name], f"{output_dir}/{name}.csv"
         result = report.build(*[star[table] for table in report.tables])
         write_csv(result, path)
-        return csv_reader(spark).schema(result.schema).csv(path)
+        return csv_reader(spark).schema(result.schema).csv(literal_path(path))
 
     try:
         return concurrently(spark, save, REPORTS)

@@ -1,17 +1,28 @@
 """Set aside the rows whose times or numbers would silently be read as null."""
 
+import hashlib
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.summaries import union_all
-from starmart.runtime import concurrently
+from starmart.runtime import concurrently, shared_folder
+from starmart.sources.files import Folder, literal_path, replacing
 from starmart.sources.schemas import SOURCES, TEXT_READERS, Source
 
+logger = logging.getLogger(__name__)
+
 OFFENDERS = "unreadable_columns"
 
 
+def default_folder(spark: SparkSession, input_dir: str) -> str:
+    """The quarantine of an input folder if none is named: the same place on every run."""
+    digest = hashlib.sha256(Folder(spark, input_dir).address.encode()).hexdigest()
+    return f"{shared_folder(spark)}/quarantine-{digest[:16]}"
+
+
 def offending_rows(stored: DataFrame, source: Source) -> DataFrame:
     """The stored rows that hold an unreadable value, with the names of those columns added."""
     offenders = [
@@ -32,9 +43,11 @@ def quarantine(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
 
     def set_aside(table: str) -> DataFrame:
         rows, path = offending_rows(tables[table], SOURCES[table]), f"{folder}/{table}"
-        rows.write.parquet(path, mode="overwrite")
-        return _unreadable_values(table, spark.read.schema(rows.schema).parquet(path))
+        with replacing(spark, path) as draft:
+            rows.write.parquet(draft)
+        return _unreadable_values(table, spark.read.schema(rows.schema).parquet(literal_path(path)))
 
+    logger.info("Rows with unreadable values go to %s", folder)
     checked = [table for table in tables if SOURCES[table].text_columns]
     return union_all(concurrently(spark, set_aside, checked).values())
 

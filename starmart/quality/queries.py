@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.marketplace import Marketplace
 from starmart.operators.summaries import row_counts
 from starmart.quality import addresses, keys, orders, products, profile, quarantine, revenue
-from starmart.runtime import scratch_path
 from starmart.sources.parquet import read_tables
 from starmart.sources.schemas import EXPORTS
 
@@ -24,8 +23,8 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_unreadable_values(
     spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
 ) -> DataFrame:
-    """List unreadable values, and set their rows aside in ``quarantine_dir`` or a new folder."""
-    folder = quarantine_dir or scratch_path(spark, "quarantine")
+    """List unreadable values, and replace the quarantine of these tables with their rows."""
+    folder = quarantine_dir or quarantine.default_folder(spark, data_dir)
     return quarantine.quarantine(spark, read_tables(spark, data_dir, EXPORTS), folder)
 
 

@@ -1,23 +1,17 @@
 """The CSV dialect: UTF-8, a header, commas, and doubled quotes inside quoted fields.
 
 A CSV table is one file or a folder of part files, which count in the order of their names.
-Quoted fields may hold line breaks, and Spark cannot split such a file between tasks. Written files
-are kept short for that reason.
+Quoted fields may hold line breaks, and Spark's own reader cannot split such a file between tasks.
+Written files are kept short for that reason; for files that others wrote, see ``csv_table``.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import quoted
-from starmart.sources.literal import literal_table
-from starmart.sources.schemas import FILE_ROW
-
-logger = logging.getLogger(__name__)
+from starmart.sources.files import replacing
 
 RECORDS_PER_FILE = 1_000_000
-LARGE_FILE_BYTES = 256 * 2**20
 
 # What spreadsheets and data frame libraries write for a missing value.
 NULL_WORDS = (
@@ -43,37 +37,13 @@ NULL_WORDS = (
 
 # Left unset, charToEscapeQuoteEscaping is NUL, which would then vanish from quoted text.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"'}
-# monotonically_increasing_id() counts a task's rows in its lower 33 bits.
-_ROWS_PER_TASK = 2**33
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader that refuses a part file whose header differs from the table's columns."""
+    """A reader for what :func:`write_csv` wrote. It refuses a part file with another header."""
     return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
 
 
-def read_records(
-    spark: SparkSession, path: str, large_file_bytes: float = LARGE_FILE_BYTES
-) -> DataFrame:
-    """A CSV table written by someone else, as text columns named by its header.
-
-    Large files are split between tasks if a parallel check finds no line break inside quotes.
-    """
-    lines = spark.read.text(path, lineSep="\n")
-    header = lines.first()
-    # Named outright, because a separator that Spark detects is also rewritten inside quoted text.
-    separator = "\r\n" if header and header.value.endswith("\r") else "\n"
-    files = spark.read.format("binaryFile").load(path)
-    file_count, largest = files.agg(F.count("*"), F.max("length")).first()
-    # A lone header has none to differ from, and the check would refuse unnamed or repeated columns.
-    reader = csv_reader(spark).options(lineSep=separator, enforceSchema=file_count == 1)
-    if (largest or 0) > large_file_bytes:
-        if lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
-            return reader.csv(path, multiLine=False)
-        logger.warning("%s has large files with quoted line breaks; each takes one task", path)
-    return reader.csv(path)
-
-
 def without_null_words(records: DataFrame) -> DataFrame:
     """Turn empty text and the null words into nulls, in every text column."""
     missing = ", ".join(f"'{word}'" for word in ("", *NULL_WORDS))
@@ -86,32 +56,10 @@ def without_null_words(records: DataFrame) -> DataFrame:
     )
 
 
-def with_file_row(records: DataFrame) -> DataFrame:
-    """Add ``file_row`` to a CSV scan: unique, and ascending in file order, with gaps.
-
-    Each file gets a range of numbers. Within it, the rows of a split count up from the split's byte
-    offset, which stays below the next offset as a split has fewer rows than bytes. The broadcast
-    holds one name per file, which Spark has listed already to plan the scan.
-    """
-    names = sorted(path.rpartition("/")[2] for path in records.inputFiles())
-    files = literal_table(
-        records.sparkSession,
-        [(name, number * (2**62 // len(names))) for number, name in enumerate(names)],
-        "_file string, _file_start bigint",
-    )
-    in_file = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _ROWS_PER_TASK
-    return (
-        records.withColumns({"_file": F.col("_metadata.file_name"), "_in_file": in_file})
-        .join(F.broadcast(files), "_file", "left")
-        .withColumn(FILE_ROW, F.col("_file_start") + F.col("_in_file") + 1)
-        .drop("_file", "_file_start", "_in_file")
-    )
-
-
 def write_csv(rows: DataFrame, path: str) -> int:
-    """Replace the CSV table at ``path`` and return the number of rows written."""
+    """Replace the CSV table at ``path``, unless the rows fail; return the number written."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.options(
+    writer = rows.observe(written, F.count("*").alias("rows")).write.options(
         **_DIALECT,
         lineSep="\n",
         emptyValue="",
@@ -121,5 +69,7 @@ def write_csv(rows: DataFrame, path: str) -> int:
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
         maxRecordsPerFile=RECORDS_PER_FILE,
-    ).csv(path, mode="overwrite")
+    )
+    with replacing(rows.sparkSession, path) as draft:
+        writer.csv(draft)
     return written.get["rows"]

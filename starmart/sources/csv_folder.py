@@ -1,6 +1,5 @@
 """A first look at a folder of CSV tables whose schemas are not known."""
 
-import math
 from collections import Counter
 from functools import partial
 from typing import NamedTuple
@@ -10,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.parsing import cast_matching, quoted, read_double, read_time
 from starmart.runtime import concurrently
-from starmart.sources.csv_files import read_records, without_null_words
+from starmart.sources.csv_files import without_null_words
+from starmart.sources.csv_table import CsvTable
 from starmart.sources.files import Folder
 from starmart.sources.literal import literal_table
 
@@ -35,13 +35,15 @@ class _InferredColumn(NamedTuple):
     nulls: int
 
 
+def csv_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the ``.csv`` files and folders directly in the folder, except hidden ones."""
+    names = Folder(spark, folder).names()
+    return [name for name in names if name.endswith(_SUFFIX) and not name.startswith(".")]
+
+
 def find_tables(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The path of each ``.csv`` entry directly in the folder, by its name without the suffix."""
-    paths = {
-        name.removesuffix(_SUFFIX): f"{folder}/{name}"
-        for name in Folder(spark, folder).names()
-        if name.endswith(_SUFFIX) and not name.startswith((".", "_"))
-    }
+    """The path of each of the :func:`csv_entries`, by its name without the suffix."""
+    paths = {name.removesuffix(_SUFFIX): f"{folder}/{name}" for name in csv_entries(spark, folder)}
     if not paths:
         raise FileNotFoundError(f"No CSV table in {folder}")
     return paths
@@ -84,7 +86,7 @@ def _inferred_tables(
     paths = find_tables(spark, folder)
 
     def load(name: str) -> tuple[DataFrame, list[_InferredColumn]]:
-        records = without_null_words(read_records(spark, paths[name]))
+        records = without_null_words(CsvTable(spark, paths[name]).records())
         columns = _infer(records)
         conversions = {
             column.name: _TYPE_READERS[column.data_type](column.name)
@@ -123,15 +125,8 @@ def _common_type(types: set[str]) -> str:
 
 
 def _head(spark: SparkSession, path: str, wanted: int) -> list[Row]:
-    """Open the table's files in order, and no more of them than it takes."""
-    table = read_records(spark, path, large_file_bytes=math.inf)
+    table = CsvTable(spark, path)
     if not table.columns:
         return []
     shown = [quoted(table.columns[0]), F.to_json(F.struct("*"), {"ignoreNullFields": "false"})]
-    head = []
-    for file in sorted(table.inputFiles()):
-        in_file = table.where(F.col("_metadata.file_name") == file.rpartition("/")[2])
-        head += without_null_words(in_file).select(shown).take(wanted - len(head))
-        if len(head) == wanted:
-            break
-    return head
+    return without_null_words(table.head(wanted)).select(shown).collect()

@@ -1,4 +1,4 @@
-"""The nine CSV exports of the marketplace, read with declared schemas."""
+"""The nine CSV exports, known by their headers and read with declared schemas."""
 
 from collections.abc import Mapping
 
@@ -6,46 +6,81 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.parsing import MONEY, read_double, read_money, read_whole
 from starmart.runtime import concurrently
-from starmart.sources.csv_files import read_records, with_file_row, without_null_words
-from starmart.sources.files import Folder
+from starmart.sources.csv_files import without_null_words
+from starmart.sources.csv_folder import csv_entries
+from starmart.sources.csv_table import CsvTable
 from starmart.sources.schemas import EXPORTS, FILE_ROW, Source
 
 _NUMBER_READERS = {"bigint": read_whole, "double": read_double, MONEY: read_money}
 
 
-def read_exports(
+def recognize_exports(
     spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None
-) -> dict[str, DataFrame]:
-    """Each export under its logical name, in the same stored form as a Parquet input table.
+) -> dict[str, str]:
+    """The entry of the folder that holds each export, whatever it is called.
 
-    An export is ``<folder>/<name>.csv`` unless ``file_names`` gives it another name. Columns are
-    found by header, and unknown ones are ignored. A missing export or column is an error.
+    An entry fits an export if its header names all the required columns. An export that no entry or
+    several fit, and an entry that fits several exports, is an error; ``file_names`` settles those.
     """
-    unknown = sorted(set(file_names or ()) - set(EXPORTS))
-    if unknown:
+    named = dict(file_names or {})
+    if unknown := sorted(set(named) - set(EXPORTS)):
         raise ValueError(f"No such export: {', '.join(unknown)}")
-    entries = {name: f"{name}.csv" for name in EXPORTS} | dict(file_names or {})
-    present = Folder(spark, folder)
-    missing = [entry for entry in entries.values() if not present.has(entry)]
-    if missing:
-        raise FileNotFoundError(f"{folder} lacks {', '.join(missing)}")
-    return concurrently(
-        spark, lambda name: read_export(spark, f"{folder}/{entries[name]}", EXPORTS[name]), EXPORTS
-    )
+    entries = [entry for entry in csv_entries(spark, folder) if entry not in named.values()]
+    headers = {entry: set(CsvTable(spark, f"{folder}/{entry}").header) for entry in entries}
+    fitting = {
+        name: [entry for entry in entries if headers[entry].issuperset(source.required)]
+        for name, source in EXPORTS.items()
+        if name not in named
+    }
+    if missing := [name for name, found in fitting.items() if not found]:
+        raise FileNotFoundError(
+            f"{folder} lacks {', '.join(f'{name}.csv' for name in missing)} "
+            f"or other files with their columns; it has {', '.join(entries) or 'no CSV file'}"
+        )
+    fitted = {entry: [name for name in fitting if entry in fitting[name]] for entry in entries}
+    ambiguous = [
+        f"{one} fits {' and '.join(several)}"
+        for one, several in (fitting | fitted).items()
+        if len(several) > 1
+    ]
+    if ambiguous:
+        raise ValueError(f"{folder} is ambiguous: {'; '.join(ambiguous)}")
+    return {name: named.get(name) or fitting[name][0] for name in EXPORTS}
+
+
+def read_exports(
+    spark: SparkSession,
+    folder: str,
+    file_names: Mapping[str, str] | None = None,
+    keep_malformed: bool = False,
+) -> dict[str, DataFrame]:
+    """Each export under its logical name, in the same stored form as a Parquet input table."""
+    entries = recognize_exports(spark, folder, file_names)
+
+    def read(name: str) -> DataFrame:
+        return read_export(spark, f"{folder}/{entries[name]}", EXPORTS[name], keep_malformed)
+
+    return concurrently(spark, read, EXPORTS)
 
 
-def read_export(spark: SparkSession, path: str, source: Source) -> DataFrame:
-    """One export in its stored form, with ``file_row`` if its order matters."""
-    records = read_records(spark, path)
-    missing = [name for name in source.required if name not in records.columns]
+def read_export(
+    spark: SparkSession, path: str, source: Source, keep_malformed: bool = False
+) -> DataFrame:
+    """One export in its stored form, with ``file_row`` if its order matters.
+
+    Columns are found by header, and unknown ones are ignored. A record with a wrong number of
+    fields fails the job, unless ``keep_malformed`` asks for a ``fault`` column that marks those.
+    """
+    table = CsvTable(spark, path)
+    missing = [name for name in source.required if name not in table.columns]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    kinds = {name: kind for name, kind in source.columns.items() if name in records.columns}
+    kinds = {name: kind for name, kind in source.columns.items() if name in table.columns}
     numbers = {
         name: _NUMBER_READERS[kind](name) for name, kind in kinds.items() if kind in _NUMBER_READERS
     }
-    if source.ordered:
-        known = with_file_row(records).select(FILE_ROW, *kinds)
-    else:
-        known = records.select(*kinds)
+    records = table.scan(list(kinds), keep_malformed).withColumnsRenamed(
+        {f"_{at}": name for at, name in enumerate(kinds)}
+    )
+    known = records if source.ordered else records.drop(FILE_ROW)
     return without_null_words(known).withColumns(numbers)

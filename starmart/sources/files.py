@@ -1,6 +1,8 @@
 """Listings, small JSON records and temporary folders on any file system that Spark can reach."""
 
 import json
+import re
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +12,9 @@ from pyspark.sql import SparkSession
 
 from starmart.runtime import scratch_path
 
+# The hidden folder, beside an output, that keeps the versions which it replaced.
+REPLACED = ".replaced"
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
@@ -74,6 +79,35 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         system.delete(created, True)
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a new path to write to, which takes the place of ``path`` only if the block succeeds.
+
+    Whatever stood there before is kept in ``REPLACED``, since a reader may need it back.
+    """
+    system, target = _locate(spark, Folder(spark, path).address)
+    parent, suffix = target.getParent().toString(), f"{time.time():.0f}-{uuid.uuid4().hex[:8]}"
+    _, draft = _locate(spark, f"{parent}/.draft-{suffix}")
+    _, kept = _locate(spark, f"{parent}/{REPLACED}/{target.getName()}-{suffix}")
+    try:
+        yield draft.toString()
+        if was_there := system.exists(target):
+            system.mkdirs(kept.getParent())
+            if not system.rename(target, kept):
+                raise OSError(f"Could not move {path} out of the way")
+        if not system.rename(draft, target):
+            if was_there:
+                system.rename(kept, target)
+            raise OSError(f"Could not put the new {path} in place")
+    finally:
+        system.delete(draft, True)
+
+
+def literal_path(path: str) -> str:
+    """The path as Spark's readers must be given it, which would take ``a[1]`` for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

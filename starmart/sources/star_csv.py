@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.parsing import read_time
 from starmart.runtime import concurrently
 from starmart.sources.csv_files import csv_reader, write_csv
-from starmart.sources.files import Folder
+from starmart.sources.files import Folder, literal_path
 from starmart.sources.schemas import ddl
 from starmart.star.schemas import REPORTING_TABLES, STAR_TABLES
 
@@ -60,7 +60,7 @@ def _refuse_damaged_times(orders: DataFrame) -> None:
 
 def _read_with_times_as_text(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = ddl(STAR_TABLES[name] | dict.fromkeys(_time_columns(name), "string"))
-    return csv_reader(spark).schema(schema).csv(_path(folder, name), mode="FAILFAST")
+    return csv_reader(spark).schema(schema).csv(literal_path(_path(folder, name)), mode="FAILFAST")
 
 
 def _time_columns(name: str) -> list[str]:

@@ -1,15 +1,29 @@
-"""A warehouse database in the session's catalog."""
+"""A warehouse database in the session's catalog, whose files describe themselves.
 
+Each version of a table is written to a new folder under ``<table>.versions``. Only once it is
+complete is it entered in that table's journal and given the table's name. A failed write therefore
+leaves the previous version in place, and any later session can find the tables again.
+"""
+
+import logging
+import uuid
 from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starmart.runtime import concurrently
+from starmart.sources.files import Folder
+from starmart.sources.journal import Journal
+
+logger = logging.getLogger(__name__)
+
+_VERSIONS = ".versions"
 
 
 class Warehouse:
-    """Named, typed tables in one database. ``location`` applies if the database must be created."""
+    """Named, typed tables in one database. ``location`` defaults to the database's own folder."""
 
     def __init__(
         self,
@@ -20,34 +34,74 @@ class Warehouse:
     ):
         self._spark = spark
         self._database = database
-        self._location = location
+        self._location = location and Folder(spark, location).address
         self._format = table_format
 
+    @property
+    def location(self) -> str:
+        """The folder that holds the tables."""
+        catalog = self._spark.catalog
+        return self._location or unquote(catalog.getDatabase(self._database).locationUri)
+
     def create(self) -> None:
-        """Create the database unless it exists."""
-        statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)"
-        arguments = {"database": self._database}
-        if self._location:
-            statement += " LOCATION :location"
-            arguments["location"] = self._location
-        self._spark.sql(statement, args=arguments)
+        """Create the database unless it exists, and warn if its names won't outlive the session."""
+        self._create_database()
+        if self._spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            logger.warning(
+                "The catalog is in memory; a later session must attach %s from %s",
+                self._database,
+                self.location,
+            )
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace one table's rows and schema.
-
-        The path is given because a catalog that lasts only for one session forgets its tables, and
-        Spark refuses to create a managed table over the files of an earlier run.
-        """
-        folder = unquote(self._spark.catalog.getDatabase(self._database).locationUri)
-        rows.write.saveAsTable(
-            f"{self._database}.{name}", self._format, mode="overwrite", path=f"{folder}/{name}"
-        )
+        """Replace one table's rows and schema, or leave it as it was if the rows fail."""
+        folder = f"{self.location}/{name}{_VERSIONS}"
+        journal = Journal(self._spark, folder)
+        number, _ = journal.latest()
+        version = {
+            "folder": f"{number + 1:010d}-{uuid.uuid4().hex[:8]}",
+            "format": self._format,
+            "schema": rows.schema.jsonValue(),
+        }
+        rows.write.save(f"{folder}/{version['folder']}", self._format)
+        journal.write(number + 1, version)
+        self._register(name, folder, version)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Create the database if need be and replace these tables, leaving any others alone."""
         self.create()
         concurrently(self._spark, lambda name: self.replace(name, tables[name]), tables)
 
+    def attach(self) -> list[str]:
+        """Give each stored table's last complete version its name again; return the names."""
+        location, found = self.location, {}
+        for entry in Folder(self._spark, location).names():
+            folder = f"{location}/{entry}"
+            if entry.endswith(_VERSIONS) and (version := Journal(self._spark, folder).latest()[1]):
+                found[entry.removesuffix(_VERSIONS)] = folder, version
+        if not found:
+            raise FileNotFoundError(f"{location} holds no warehouse")
+        self._create_database()
+        for name, (folder, version) in found.items():
+            self._register(name, folder, version)
+        return list(found)
+
     def read(self, name: str) -> DataFrame:
         """A published table."""
         return self._spark.table(f"{self._database}.{name}")
+
+    def _create_database(self) -> None:
+        statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)"
+        arguments = {"database": self._database}
+        if self._location:
+            statement += " LOCATION :location"
+            arguments["location"] = self._location
+        self._spark.sql(statement, args=arguments)
+
+    def _register(self, name: str, folder: str, version: dict) -> None:
+        """The tables are external, so dropping a name leaves its files alone."""
+        table = f"{self._database}.{name}"
+        schema = StructType.fromJson(version["schema"])
+        self._spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", args={"table": table})
+        path = f"{folder}/{version['folder']}"
+        self._spark.catalog.createTable(table, path, version["format"], schema)

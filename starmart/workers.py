@@ -1,6 +1,7 @@
 """Running the library's own Python functions in Spark tasks, on Arrow batches."""
 
 import io
+import threading
 import uuid
 import weakref
 import zipfile
@@ -20,6 +21,7 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 
 _supplied_contexts = weakref.WeakSet()
+_supplying = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -27,8 +29,10 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     context, package = spark.sparkContext, Path(__file__).parent
-    # A library that was itself loaded from an archive came through --py-files.
-    if context not in _supplied_contexts and package.is_dir():
+    with _supplying:
+        # A library that was itself loaded from an archive came through --py-files.
+        if context in _supplied_contexts or not package.is_dir():
+            return
         folder = Folder(spark, shared_folder(spark))
         name = f"{package.name}-{uuid.uuid4().hex}.zip"
         folder.create(name, _zipped(package))

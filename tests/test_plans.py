@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from starmart import Marketplace
 from starmart.catalog import QUERIES
 from starmart.cli import DATABASE_VARIABLE, main
+from starmart.plans.comparison import changed_keys, compare_builds
 from starmart.plans.etl import run_etl
 from starmart.plans.report_suite import REPORTS, chart_figures, run_reports
 from starmart.plans.resumable import build_resumably
 from starmart.quality.quarantine import OFFENDERS
+from starmart.runtime import shared_folder
 from starmart.sources import star_csv
 from starmart.sources.csv_files import without_null_words
+from starmart.sources.files import Folder
+from starmart.sources.literal import literal_table
 from starmart.sources.parquet import read_table, read_tables
 from starmart.sources.schemas import SOURCES
 from starmart.sources.warehouse import Warehouse
@@ -102,6 +106,46 @@ def test_the_quarantine_holds_whole_rows_and_a_rerun_replaces_it(spark, odd_dir,
     )
 
 
+def test_reruns_without_a_named_quarantine_share_one(spark, odd_dir):
+    def quarantines() -> list[str]:
+        QUERIES["quarantine_unreadable_values"](spark, odd_dir)
+        names = Folder(spark, shared_folder(spark)).names()
+        return [name for name in names if name.startswith("quarantine")]
+
+    assert quarantines() == quarantines()
+
+
+def test_changed_keys_count_repeats_and_take_null_for_a_value(spark):
+    same = [(1, "a"), (1, None), (1, None)]
+    old, new = (
+        literal_table(spark, same + rows, "key int, value string")
+        for rows in (
+            [(2, "gone"), (3, "twice"), (3, "twice"), (None, "x"), (5, "a"), (5, "b")],
+            [(4, "new"), (3, "twice"), (None, None), (5, "b"), (5, "a")],
+        )
+    )
+    assert_rows(
+        changed_keys(old, new),
+        [
+            ("2", "removed", 1, 0),
+            ("3", "changed", 2, 1),
+            ("4", "added", 0, 1),
+            (None, "changed", 1, 1),
+        ],
+    )
+
+
+def test_builds_with_missing_tables_or_other_columns_are_not_compared(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="dim_order"):
+        compare_builds(spark, f"{tmp_path}/a", f"{tmp_path}/b")
+    for build in "ab":
+        spark.range(1).toDF(build).write.parquet(f"{tmp_path}/{build}.parquet")
+        for name in STAR_TABLES:
+            shutil.copytree(tmp_path / f"{build}.parquet", tmp_path / build / f"{name}.parquet")
+    with pytest.raises(ValueError, match="columns of dim_customer differ"):
+        compare_builds(spark, f"{tmp_path}/a", f"{tmp_path}/b")
+
+
 @pytest.fixture
 def run(spark, capsys):
     """Runs a command and returns what it printed."""
@@ -119,8 +163,18 @@ def test_commands_from_exports_to_reports(spark, run, odd_exports, tmp_path, mon
     monkeypatch.setenv(DATABASE_VARIABLE, "from_environment")
     assert "orders_2024" in run("explore", exports)
     assert "raw_sellers" in run("preview", exports)
-    summary = run("etl", exports, tmp_path / "star", "--file", "raw_orders", "orders_2024.csv")
+    assert "raw_orders" in run("recognize", exports)
+
+    # A made-up record whose amount has a bare comma.
+    with (exports / "raw_order_payments.csv").open("a") as payments:
+        payments.write("broken,1,voucher,1,84,90\n")
+    assert "broken,1,voucher,1,84,90" in run("screen", exports, tmp_path / "held")
+    options = ["--quarantine", tmp_path / "held", "--database-location", tmp_path / "db"]
+    summary = run("etl", exports, tmp_path / "star", *options)
     assert summary.count(" ok|") == 20
+    assert spark.read.parquet(f"{tmp_path}/held/malformed_records").count() == 1
+    assert spark.table("from_environment.fact_payment").where("order_id = 'broken'").isEmpty()
+    assert "fact_payment" in run("attach", tmp_path / "db", "--database", "reopened")
     assert spark.table("from_environment.dim_order").count() > 0
     assert "monthly_revenue" in run("reports", tmp_path / "star", tmp_path / "reports")
 
@@ -134,11 +188,14 @@ def test_commands_that_export_and_publish(spark, run, odd_dir, tmp_path):
 
 def test_commands_on_parquet_tables(spark, run, odd_dir, tmp_path):
     assert run("build", odd_dir, tmp_path / "star", "--build-id", "1").count("built") == 10
+    assert "dim_" not in run("compare", tmp_path / "star", tmp_path / "star")
+    run("query", "quarantine_unreadable_values", odd_dir, "--quarantine", tmp_path / "held")
+    assert (tmp_path / "held" / "raw_orders").is_dir()
     assert "voucher" in run("query", "payment_mix", odd_dir, "--output", tmp_path / "mix")
     assert_rows(spark.read.parquet(str(tmp_path / "mix")), defined_rows("payment_mix", odd_dir))
     store = tmp_path / "orders"
-    merged = run("merge", "dim_order", odd_dir, store, "--batch-id", "1", "--tables", odd_dir)
-    assert "untouched" in merged
+    options = ["--batch-id", "1", "--tables", odd_dir, "--rows", 1_000]
+    assert "untouched" in run("merge", "dim_order", odd_dir, store, *options)
     assert "dim_review" in run("refresh", odd_dir, tmp_path / "current", "--batch-id", "1")
 
     inbox, live = tmp_path / "inbox", tmp_path / "live"

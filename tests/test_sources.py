@@ -2,20 +2,24 @@
 
 import csv
 import json
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmart import Marketplace
 from starmart.quality.profile import arrival_counts, column_counts
 from starmart.sources import csv_folder, star_csv
-from starmart.sources.csv_files import csv_reader, read_records, with_file_row, write_csv
-from starmart.sources.exports import read_export, read_exports
-from starmart.sources.files import Folder, temporary_folder
+from starmart.sources.csv_files import csv_reader, write_csv
+from starmart.sources.exports import read_export, read_exports, recognize_exports
+from starmart.sources.files import Folder, literal_path, temporary_folder
+from starmart.sources.journal import Journal
 from starmart.sources.literal import literal_table
 from starmart.sources.schemas import EXPORTS
 from starmart.sources.warehouse import Warehouse
@@ -79,18 +83,23 @@ def test_file_rows_follow_part_names_then_lines(spark, tmp_path):
     assert [row.product_category_name for row in sorted(rows)] == expected
 
 
-@pytest.mark.parametrize("newline", ["\n", "\r\n"])
-@pytest.mark.parametrize(("note", "is_split"), [('a, "b"\r', True), ("two\nlines", False)])
-def test_a_large_file_is_split_where_that_is_safe(
-    spark, configure, tmp_path, newline, note, is_split
-):
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    expected = [(str(number), note if number % 300 == 299 else "plain") for number in range(900)]
-    with (tmp_path / "large.csv").open("w", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file, lineterminator=newline).writerows([("number", "note"), *expected])
-    records = read_records(spark, str(tmp_path / "large.csv"), large_file_bytes=1_000)
-    assert (records.select(F.spark_partition_id()).distinct().count() > 5) == is_split
-    assert with_file_row(records).orderBy("file_row").select("number", "note").collect() == expected
+def test_exports_are_known_by_their_headers(spark, odd_exports, tmp_path):
+    for number, name in enumerate(EXPORTS):
+        shutil.copy(f"{odd_exports}/{name}.csv", tmp_path / f"_file[{number}].csv")
+    put(tmp_path / "raw_orders.csv", "order_id,order_status\n")
+    expected = {name: f"_file[{number}].csv" for number, name in enumerate(EXPORTS)}
+    assert recognize_exports(spark, str(tmp_path)) == expected
+
+    shutil.copy(tmp_path / expected["raw_sellers"], tmp_path / "again.csv")
+    with pytest.raises(ValueError, match="raw_sellers fits .* and again.csv"):
+        recognize_exports(spark, str(tmp_path))
+    settled = {"raw_sellers": "again.csv"}
+    assert recognize_exports(spark, str(tmp_path), settled) == expected | settled
+
+    both = [*EXPORTS["raw_sellers"].required, *EXPORTS["raw_customers"].required]
+    put(tmp_path / "again.csv", ",".join(both))
+    with pytest.raises(ValueError, match="again.csv fits raw_customers and raw_sellers"):
+        recognize_exports(spark, str(tmp_path))
 
 
 def test_missing_exports_and_columns_are_errors(spark, tmp_path):
@@ -200,7 +209,7 @@ def test_publishing_replaces_rows_and_schema_and_spares_other_tables(spark, tmp_
             ("bare", "note", 1, "string", 0, 0),
         ],
     )
-    assert (tmp_path / "a db" / "kept").is_dir()
+    assert (tmp_path / "a db" / "kept.versions").is_dir()
 
 
 def test_publishing_works_after_the_catalog_has_forgotten_its_tables(spark, tmp_path):
@@ -210,6 +219,40 @@ def test_publishing_works_after_the_catalog_has_forgotten_its_tables(spark, tmp_
     assert warehouse.read("numbers").count() == 2
 
 
+def test_a_failed_write_leaves_the_previous_table_in_both_sinks(spark, tmp_path):
+    path, warehouse = str(tmp_path / "n[1].csv"), Warehouse(spark, "safe", str(tmp_path / "db"))
+    doomed = spark.range(100).where(F.assert_true(F.col("id") < 50).isNull())
+    for write in (lambda rows: write_csv(rows, path), lambda rows: warehouse.publish({"n": rows})):
+        write(spark.range(3))
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            write(doomed)
+    assert_rows(csv_reader(spark).schema("id bigint").csv(literal_path(path)), spark.range(3))
+    assert_rows(warehouse.read("n"), spark.range(3))
+
+    reopened = Warehouse(spark, "never_seen", str(tmp_path / "db"))
+    assert reopened.attach() == reopened.attach() == ["n"]
+    assert_rows(spark.table("never_seen.n"), spark.range(3))
+
+
+def test_attaching_needs_a_warehouse_and_publishing_warns_of_a_forgetful_catalog(
+    spark, tmp_path, caplog
+):
+    warehouse = Warehouse(spark, "fleeting", str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="holds no warehouse"):
+        warehouse.attach()
+    warehouse.publish({})
+    assert "must attach fleeting" in caplog.text
+
+
+def test_the_latest_record_of_a_journal_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    journal = Journal(spark, str(tmp_path))
+    assert journal.latest() == (0, None)
+    for number in range(1, 20):
+        journal.write(number, {"n": number})
+        assert journal.latest() == Journal(spark, str(tmp_path)).latest() == (number, {"n": number})
+
+
 def test_a_record_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path / "absent"))
     assert folder.names() == []
