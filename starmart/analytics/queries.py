@@ -29,9 +29,7 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_weekday_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
     """When people buy: revenue per weekday and time of day."""
     market = Marketplace.from_parquet(spark, data_dir)
-    return revenue.revenue_by_weekday_daypart(
-        market.fact_order_item, market.dim_date, market.dim_time
-    )
+    return revenue.revenue_by_weekday_daypart(market.lines, market.order_rows)
 
 
 def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.calendar import elapsed_months
+from starmart.functions.calendar import elapsed_months, time_of_day
+from starmart.functions.delivery import PURCHASE
 from starmart.functions.measures import MONEY_TOTAL, money_sum, or_zero, percent, ratio
 from starmart.functions.nulls import not_null
 from starmart.operators.joins import lookup
@@ -54,22 +55,27 @@ def revenue_cube(
     )
 
 
-def revenue_by_weekday_daypart(
-    fact_order_item: DataFrame, dim_date: DataFrame, dim_time: DataFrame
-) -> DataFrame:
-    """Lines, orders and revenue per weekday and time of day.
+def revenue_by_weekday_daypart(lines: DataFrame, order_rows: DataFrame) -> DataFrame:
+    """Lines, orders and revenue of the line fact per weekday and time of day.
 
-    Both dimensions are broadcast: the calendar bounds one and a day's 86,400 seconds the other.
+    The fact holds a line once per row of its order, so totals per order are multiplied instead.
     """
-    days = dim_date.select("date_key", "day_of_week", "is_weekend")
-    times = dim_time.select(F.col("time_key").alias("order_time_key"), "time_of_day")
+    purchase, copies = F.col(PURCHASE), F.col("copies")
+    slot = {"day_of_week": F.weekday(purchase), "time_of_day": time_of_day(F.hour(purchase))}
+    placed = (
+        order_rows.withColumns(slot)
+        .groupBy("order_id", *slot)
+        .agg(F.count("day_of_week").alias("copies"))
+        .where(copies > 0)
+    )
+    sold = lines.groupBy("order_id").agg(F.count("*").alias("lines"), F.sum("price").alias("price"))
     return (
-        fact_order_item.join(F.broadcast(days), "date_key")
-        .join(F.broadcast(times), "order_time_key")
-        .groupBy("day_of_week", "time_of_day", "is_weekend")
+        placed.join(sold, "order_id")
+        .withColumn("price", F.col("price") * copies)
+        .groupBy(*slot, F.col("day_of_week").isin(5, 6).alias("is_weekend"))
         .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("order_id").alias("order_count"),
+            F.sum(F.col("lines") * copies).alias("line_count"),
+            F.count("*").alias("order_count"),
             money_sum("price").alias("revenue"),
         )
     )

@@ -14,7 +14,7 @@ from starmart.star.schemas import STAR_TABLES
 
 
 class Marketplace:
-    """Wires the builders to their inputs. Every table is a lazy plan, made on first use.
+    """Wires the builders to their inputs. Every table is a plan, made on first use.
 
     ``stored`` returns an input table by name, before times and numbers are read from its text.
     """

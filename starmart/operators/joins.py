@@ -1,16 +1,21 @@
 """Equi-joins that spread a hot key over many tasks. Null keys match nothing."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.nulls import not_null
+from starmart.sources.literal import literal_table
 
 ROWS_PER_SALT = 20_000
+# One pair of salts should make at most this many times ``rows_per_salt`` rows.
+OUTPUT_FACTOR = 10
 # Only this many of the hottest keys are salted, which bounds the broadcast. All others are joined
 # in the plain way.
 MAX_SALTED_KEYS = 10_000
 MAX_SALTS = 1_024
 
+_SALTS = ("_row_salt", "_match_salt")
 _SALT_COUNTS = ("_row_salts", "_match_salts")
 
 
@@ -41,54 +46,78 @@ def fan_out(
 ) -> DataFrame:
     """Left join that repeats a row for each match, where either side may have hot keys.
 
-    Adaptive execution cannot split the right side of a left join, so hot keys are salted. Each gets
-    a grid of salts: its rows are dealt over one axis and copied along the other, and its matches
-    vice versa. ``spread_by`` names a column of each side to deal by. Rows are also dealt by their
-    input partition, because they may be exact copies; a random salt would change on a retry.
+    Adaptive execution splits neither the right side of a left join nor a small input with a huge
+    output. So the keys are counted at once, and those with many rows, matches or pairs of the two
+    are salted. Each gets a grid of salts: its rows are dealt over one axis and copied along the
+    other, and its matches vice versa. All other keys take a plain join, which lets filters through.
+
+    ``spread_by`` names a column of each side to deal by. Rows are also dealt by their input
+    partition, because they may be exact copies; a random salt would change on a retry.
 
     A ``per_key`` table with one row per key is left joined in the same shuffle of ``rows``.
     """
-    row_hash, match_hash = F.hash(spread_by[0], "_partition"), F.hash(spread_by[1])
-    hot_keys = F.broadcast(_salt_counts(rows, matches, key, rows_per_salt))
-    row_salts, match_salts = (F.coalesce(count, F.lit(1)) for count in _SALT_COUNTS)
+    hot_keys = _hot_keys(rows, matches, key, rows_per_salt)
+
+    def part(side: DataFrame, how: str) -> DataFrame:
+        if hot_keys is None:
+            return side
+        is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+        return side.join(F.broadcast(hot_keys), is_hot, how).drop("_hot_key")
+
+    sides = [rows, matches, *([] if per_key is None else [per_key])]
+    joined, *others = (part(side, "left_anti") for side in sides)
+    for other in others:
+        joined = joined.join(other, key, "left")
+    if hot_keys is None:
+        return joined
+    hot_parts = (part(side, "inner") for side in sides)
+    return joined.unionByName(_salted_join(key, spread_by, *hot_parts))
+
+
+def _salted_join(
+    key: str, spread_by: tuple[str, str], rows: DataFrame, matches: DataFrame, *per_key: DataFrame
+) -> DataFrame:
+    row_salts, match_salts = map(F.col, _SALT_COUNTS)
+    # Named outright, or adaptive execution would put the small inputs back into one task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def salted(side: DataFrame, row_salt: Column, match_salt: Column) -> DataFrame:
-        counted = side.join(hot_keys, key, "left")
-        return counted.withColumn("_row_salt", row_salt).withColumn("_match_salt", match_salt)
+        dealt = side.withColumn("_row_salt", row_salt).withColumn("_match_salt", match_salt)
+        return dealt.repartition(tasks, key, *_SALTS)
 
-    # A null key matches nothing, so its rows can be spread as widely as possible.
-    own_salt = F.pmod(row_hash, F.when(F.col(key).isNull(), MAX_SALTS).otherwise(row_salts))
-    joined = salted(
-        rows.withColumn("_partition", F.spark_partition_id()), own_salt, _every(match_salts)
-    )
+    row_hash, match_hash = F.hash(spread_by[0], F.spark_partition_id()), F.hash(spread_by[1])
+    joined = salted(rows, F.pmod(row_hash, row_salts), _every(match_salts))
     found = salted(matches, _every(row_salts), F.pmod(match_hash, match_salts))
-    others = [found.withColumn("_matched", F.lit(True))]
-    if per_key is not None:
-        others.append(salted(per_key, _every(row_salts), _every(match_salts)))
-    for other in others:
-        joined = joined.join(other.drop(*_SALT_COUNTS), [key, "_row_salt", "_match_salt"], "left")
+    others = [salted(table, _every(row_salts), _every(match_salts)) for table in per_key]
+    for other in [found.withColumn("_matched", F.lit(True)), *others]:
+        joined = joined.join(other.drop(*_SALT_COUNTS), [key, *_SALTS], "left")
     # A row is copied only if its key has matches, so a copy that met none is not an unmatched row.
     kept = joined.where((match_salts == 1) | F.col("_matched"))
-    return kept.drop(*_SALT_COUNTS, "_row_salt", "_match_salt", "_partition", "_matched")
+    return kept.drop(*_SALT_COUNTS, *_SALTS, "_matched")
 
 
 def _every(salts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), salts - 1))
 
 
-def _salt_counts(rows: DataFrame, matches: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
-    """The hottest keys, with the number of salts that each side needs for them."""
-    keys = rows.select(key, F.lit(True).alias("is_row")).union(matches.select(key, F.lit(False)))
-    row_salts, match_salts = (
-        F.least(F.floor(F.count_if(side) / rows_per_salt) + 1, F.lit(MAX_SALTS)).cast("int")
-        for side in (F.col("is_row"), ~F.col("is_row"))
-    )
+def _hot_keys(rows: DataFrame, matches: DataFrame, key: str, per_salt: int) -> DataFrame | None:
+    """The hottest keys, if any, with the number of salts that each side needs for them.
+
+    The null key matches nothing, but its rows may need spreading all the same.
+    """
+    matching = matches.select(key, F.lit(False)).where(F.col(key).isNotNull())
+    keys = rows.select(F.col(key).alias("_hot_key"), F.lit(True).alias("is_row")).union(matching)
+    own, other = F.count_if("is_row"), F.count_if(~F.col("is_row"))
+    output = OUTPUT_FACTOR * per_salt
+
+    def salts(count: Column, facing: Column) -> Column:
+        fitting = F.greatest(output / F.greatest(facing, F.lit(1)), F.lit(math.sqrt(output)))
+        needed = F.ceil(count / F.least(fitting, F.lit(per_salt)))
+        return F.least(F.greatest(needed, F.lit(1)), F.lit(MAX_SALTS)).cast("int")
+
     grid = F.col("_row_salts") * F.col("_match_salts")
-    return (
-        keys.where(not_null(key))
-        .groupBy(key)
-        .agg(row_salts.alias("_row_salts"), match_salts.alias("_match_salts"))
-        .where(grid > 1)
-        .orderBy(grid.desc(), key)
-        .limit(MAX_SALTED_KEYS)
+    counted = keys.groupBy("_hot_key").agg(
+        salts(own, other).alias("_row_salts"), salts(other, own).alias("_match_salts")
     )
+    hottest = counted.where(grid > 1).orderBy(grid.desc(), "_hot_key").take(MAX_SALTED_KEYS)
+    return literal_table(rows.sparkSession, hottest, counted.schema.toDDL()) if hottest else None

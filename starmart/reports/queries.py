@@ -10,8 +10,7 @@ from starmart.star import condensed
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item revenue per purchase month."""
     market = Marketplace.from_parquet(spark, data_dir)
-    prices = condensed.order_prices(market.lines, market.order_rows)
-    return sales.monthly_revenue(prices, market.dim_order)
+    return sales.revenue_by_month(condensed.order_prices(market.lines, market.order_rows))
 
 
 def monthly_orders(spark: SparkSession, data_dir: str) -> DataFrame:

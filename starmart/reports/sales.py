@@ -11,14 +11,14 @@ from starmart.star.views import categorised, product_sales, with_month
 
 def monthly_revenue(fact_order_item: DataFrame, dim_order: DataFrame) -> DataFrame:
     """Item prices, without freight, per purchase month."""
-    return without_edge_months(
-        fact_order_item.groupBy("order_id")
-        .agg(F.sum("price").alias("price"))
-        .join(with_month(dim_order), "order_id")
-        .where(not_null("month"))
-        .groupBy("month")
-        .agg(money_sum("price").alias("revenue"))
-    )
+    prices = fact_order_item.groupBy("order_id").agg(F.sum("price").alias("price"))
+    return revenue_by_month(prices.join(with_month(dim_order), "order_id"))
+
+
+def revenue_by_month(prices: DataFrame) -> DataFrame:
+    """:func:`monthly_revenue` from rows that already have a ``price`` and a ``month``."""
+    dated = prices.where(not_null("month"))
+    return without_edge_months(dated.groupBy("month").agg(money_sum("price").alias("revenue")))
 
 
 def monthly_orders(dim_order: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ from starmart.star.views import with_month
 
 
 def order_prices(lines: DataFrame, order_rows: DataFrame) -> DataFrame:
-    """``(order_id, price)`` with the same sum per order as the line fact."""
+    """``(order_id, price, month)`` of each known order, with the same sum as in the line fact."""
     per_order = lines.groupBy("order_id").agg(F.sum("price").alias("price"))
-    return _multiplied(per_order.join(_repeated_orders(order_rows), "order_id", "left"), "price")
+    orders = order_months(order_rows).withColumnRenamed("copies", "repeats")
+    return _multiplied(per_order.join(orders, "order_id"), "price")
 
 
 def order_months(order_rows: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from starmart.star.schemas import STAR_TABLES
 from starmart.streaming.runner import appended, start_appending
 
 REVIEW_WINDOW_DAYS = 7
+# This is part of the saved state: a stream must start afresh if it changes.
+REVIEW_SALTS = 8
 
 
 class PaymentFact:
@@ -64,7 +66,8 @@ def reviews_after_delivery(updates: DataFrame, reviews: DataFrame) -> DataFrame:
     """The join itself, for streams or tables. A resent notice counts once.
 
     The week is part of the join key, which spreads a busy order over its weeks. A notice is
-    entered under its own week and the next, the only two in which its reviews can fall.
+    entered under its own week and the next, the only two in which its reviews can fall. Within a
+    week the reviews are dealt over salts, and each notice is copied to all of them.
     """
     delivered_at, answered_at = F.col("updated_at"), F.col("review_answer_timestamp")
     notices = (
@@ -72,13 +75,19 @@ def reviews_after_delivery(updates: DataFrame, reviews: DataFrame) -> DataFrame:
         .select("order_id", "update_id", delivered_at)
         .distinct()
         .withColumn("week", F.explode(F.array(_week(delivered_at), _week(delivered_at) + 1)))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(REVIEW_SALTS - 1))))
     )
     answers = reviews.where(not_null("order_id", "review_answer_timestamp")).select(
-        "order_id", "review_id", "review_score", answered_at, _week(answered_at).alias("week")
+        "order_id",
+        "review_id",
+        "review_score",
+        answered_at,
+        _week(answered_at).alias("week"),
+        F.pmod(F.hash("review_id", answered_at), F.lit(REVIEW_SALTS)).alias("salt"),
     )
     window_end = delivered_at + F.make_dt_interval(days=F.lit(REVIEW_WINDOW_DAYS))
     return (
-        notices.join(answers, ["order_id", "week"])
+        notices.join(answers, ["order_id", "week", "salt"])
         .where(answered_at.between(delivered_at, window_end))
         .select(
             "order_id",

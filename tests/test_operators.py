@@ -100,6 +100,14 @@ def test_fan_out_spreads_the_rows_of_a_hot_key(
     assert largest_partition(joined) < 800
 
 
+def test_fan_out_spreads_a_key_whose_output_alone_is_large(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(3_000, numPartitions=1).selectExpr("id div 5000 AS key", "id AS value")
+    joined = fan_out(rows, rows.toDF("key", "number"), "key", ("value", "number"))
+    assert joined.count() == 9_000_000
+    assert largest_partition(joined) < 3_000_000
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_values_equal_a_window(many_slices, skewed, keys):
     order = [F.col("value"), -F.col("id")]

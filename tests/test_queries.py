@@ -70,3 +70,16 @@ def test_other_queries_keep_their_schema_without_rows(spark, inputs, name):
 def test_reports_read_only_what_they_need(spark, odd_dir, name, unread):
     plan = executed_plan(QUERIES[name](spark, odd_dir))
     assert [column for column in unread if column in plan] == []
+
+
+@pytest.mark.parametrize("name", ["fact_order_item", "dim_review"])
+def test_a_filter_on_the_order_reaches_every_scan(spark, odd_dir, name):
+    plan = executed_plan(QUERIES[name](spark, odd_dir).where("order_id > 'a'"))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scans
+    assert all("GreaterThan(order_id,a)" in scan for scan in scans)
+
+
+@pytest.mark.parametrize("name", ["monthly_revenue", "revenue_by_weekday_daypart"])
+def test_revenue_by_time_scans_lines_and_orders_once(spark, odd_dir, name):
+    assert executed_plan(QUERIES[name](spark, odd_dir)).count("FileScan") == 2
