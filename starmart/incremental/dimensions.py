@@ -11,11 +11,12 @@ from starmart.star.schemas import STAR_TABLES
 PREFIX_TOTALS = Table(geolocation.PREFIX_TOTALS_SCHEMA, snapshot=True)
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def not_yet_stored(rows: DataFrame, store: TableStore, table: str, key: str) -> DataFrame:
     """Those of the rows, one per key, whose key is new. Null counts as a key like any other.
 
     The stored keys are first narrowed to the batch's, so that a small batch is broadcast over them.
     """
+    stored = store.read_buckets(table, rows.select(key))
     same_key = F.col(key).eqNullSafe(F.col("_stored"))
     known = stored.select(F.col(key).alias("_stored")).join(rows, same_key, "left_semi")
     return rows.join(known, same_key, "left_anti")
@@ -33,14 +34,15 @@ class CustomerDimension:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        customers = Table(ddl(STAR_TABLES["dim_customer"]))
+        customers = Table(ddl(STAR_TABLES["dim_customer"]), found_by="customer_id")
         self._store = TableStore(spark, root, {"customers": customers})
 
     def merge(self, batch_id: str, customers: DataFrame) -> bool:
         """Add the first row of each account that is not stored yet."""
-        accounts = dimensions.dim_customer(customers)
+        firsts = dimensions.dim_customer(customers)
         return self._store.apply(
-            batch_id, lambda: {"customers": not_yet_stored(accounts, self.read(), "customer_id")}
+            batch_id,
+            lambda: {"customers": not_yet_stored(firsts, self._store, "customers", "customer_id")},
         )
 
     def read(self) -> DataFrame:

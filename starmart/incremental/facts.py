@@ -12,13 +12,15 @@ from starmart.star.schemas import STAR_TABLES
 LINE_FACT_TABLES = {
     "lines": Table(
         "order_id string, order_item_id bigint, product_id string, seller_id string, "
-        "shipping_limit_date timestamp_ntz, price decimal(18,2), freight_value decimal(18,2)"
+        "shipping_limit_date timestamp_ntz, price decimal(18,2), freight_value decimal(18,2)",
+        found_by="order_id",
     ),
     "orders": Table(
         "file_row bigint, order_id string, customer_id string, "
-        "order_purchase_timestamp timestamp_ntz"
+        "order_purchase_timestamp timestamp_ntz",
+        found_by="order_id",
     ),
-    "payments": Table("order_id string, payment_value decimal(18,2)"),
+    "payments": Table("order_id string, payment_value decimal(18,2)", found_by="order_id"),
     "fact_order_item": Table(ddl(STAR_TABLES["fact_order_item"]), key="order_id"),
 }
 

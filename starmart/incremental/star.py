@@ -22,11 +22,12 @@ _INSERT_ONLY = {
 _PRODUCT_SOURCES = ("raw_products", "category_translation")
 
 _TABLES = {
-    **{name: Table(ddl(STAR_TABLES[name])) for name in (*_INSERT_ONLY, "fact_payment")},
+    **{name: Table(ddl(STAR_TABLES[name]), found_by=key) for name, key in _INSERT_ONLY.items()},
+    "fact_payment": Table(ddl(STAR_TABLES["fact_payment"]), found_by="order_id"),
     **{name: Table(SOURCES[name].typed_schema) for name in _PRODUCT_SOURCES},
     **LINE_FACT_TABLES,
     "prefix_totals": PREFIX_TOTALS,
-    "reviews": Table(SOURCES["raw_order_reviews"].typed_schema),
+    "reviews": Table(SOURCES["raw_order_reviews"].typed_schema, found_by="order_id"),
     "dim_review": Table(ddl(STAR_TABLES["dim_review"]), key="order_id"),
 }
 
@@ -53,7 +54,7 @@ class IncrementalStar:
     def _changes(self, batch: Marketplace) -> dict[str, DataFrame]:
         store = self._store
         inserted = {
-            name: not_yet_stored(rows, store.read(name), _INSERT_ONLY[name])
+            name: not_yet_stored(rows, store, name, _INSERT_ONLY[name])
             for name, rows in batch.star(_INSERT_ONLY).items()
         }
         reviewed = of_touched_orders(store, reviews=batch.reviews, lines=batch.lines)

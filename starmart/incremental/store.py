@@ -1,28 +1,38 @@
 """Parquet tables that change together, exactly once per batch.
 
 A batch writes only its own rows, into new folders, and then one manifest that names each table's
-folders and the batches applied so far. Until the manifest exists nothing has changed, so a job may
-stop at any point and simply be run again. Nothing is overwritten or deleted.
+folders. Until the manifest exists nothing has changed, so a job may stop at any point and simply
+be run again. Nothing is overwritten or deleted.
+
+Rows are stored in buckets by a hash of their key, sorted by it. A batch reads, writes and compacts
+only the buckets that its keys fall in.
 """
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.joins import lookup
-from starmart.operators.summaries import union_all
 from starmart.runtime import concurrently
-from starmart.sources.files import Folder
+from starmart.sources.files import Folder, literal_path
+from starmart.sources.journal import Journal
 from starmart.sources.literal import literal_table
 
 logger = logging.getLogger(__name__)
 
 MAX_FOLDERS = 32
+# The number of buckets is fixed when a store is first written. Aim at about a gigabyte each.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.starmart.store.buckets", 8
+
+# A table's folders, oldest first, by bucket.
+type Folders = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
@@ -30,18 +40,25 @@ class Table:
     """How a batch changes a table: by default its rows are appended.
 
     With a ``key`` they replace all stored rows of the same non-null key. For a ``snapshot`` they
-    replace the whole table.
+    replace the whole table. ``found_by`` names the column by which an appended table is looked up.
     """
 
     schema: str
     key: str | None = None
     snapshot: bool = False
+    found_by: str | None = None
+
+    @property
+    def bucket_column(self) -> str | None:
+        """Without one, the table is a single bucket."""
+        return self.key or self.found_by
 
 
 class TableStore:
     """The tables under ``root``, for one writer at a time.
 
-    A table that has reached ``max_folders`` is rewritten into one, so that reading it stays cheap.
+    A bucket is rewritten into one folder before it exceeds ``max_folders``. Each has a limit of its
+    own below that, so that they don't all fall due in the same batch.
     """
 
     def __init__(
@@ -55,81 +72,113 @@ class TableStore:
         self.root = root
         self._tables = tables
         self._max_folders = max_folders
-        self._manifests = Folder(spark, f"{root}/manifests")
+        self._manifests = Journal(spark, f"{root}/manifests")
+        self._earlier_batches = Folder(spark, f"{root}/batches")
 
     def apply(self, batch_id: str, changes: Callable[[], Mapping[str, DataFrame]]) -> bool:
         """Store the rows that ``changes`` returns per table, unless the batch is already in."""
-        manifest = self._manifest()
-        if batch_id in manifest["batches"]:
+        version, manifest = self._manifest()
+        if self.has_batch(batch_id):
             logger.info("Batch %s is already in %s", batch_id, self.root)
             return False
-        version, rows = manifest["version"] + 1, changes()
+        rows = changes()
         written = concurrently(
-            self._spark,
-            lambda name: self._write(name, rows[name], manifest["folders"][name], version),
-            rows,
-        )
-        self._manifests.create_json(
-            f"{version:010d}.json",
-            {
-                "version": version,
-                "batches": [*manifest["batches"], batch_id],
-                "folders": manifest["folders"] | written,
-            },
+            self._spark, lambda name: self._added(name, rows[name], manifest, version + 1), rows
         )
+        # A manifest names only its own batch, so the one it supersedes leaves a marker first.
+        if version:
+            with suppress(FileExistsError):
+                self._earlier_batches.create(_marker(manifest["batch"]), b"")
+        folders = manifest["folders"] | written
+        self._manifests.write(version + 1, manifest | {"batch": batch_id, "folders": folders})
         return True
 
-    def batches(self) -> list[str]:
-        """The ids of the batches applied so far, in order."""
-        return self._manifest()["batches"]
+    def is_empty(self) -> bool:
+        """Whether no batch has been applied yet."""
+        return self._manifest()[0] == 0
+
+    def has_batch(self, batch_id: str) -> bool:
+        """Whether the batch has been applied."""
+        is_latest = self._manifest()[1]["batch"] == batch_id
+        return is_latest or self._earlier_batches.has(_marker(batch_id))
 
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """A table as of the last complete batch, or only its rows that match ``keys``.
 
-        ``keys`` has one column of distinct values. While it is small, Spark broadcasts it and the
-        stored rows are filtered where they lie, without a shuffle.
+        ``keys`` has distinct values of the table's bucket column. While it is small, Spark
+        broadcasts it and the rows of their buckets are filtered where they lie, without a shuffle.
         """
-        parts = self._parts(name, self._manifest()["folders"][name])
-        return self._resolved(name, parts, keys)
-
-    def _manifest(self) -> dict:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
-            return {"version": 0, "batches": [], "folders": dict.fromkeys(self._tables, ())}
-        return self._manifests.read_json(names[-1])
-
-    def _parts(self, name: str, folders: list[str]) -> list[DataFrame]:
-        schema = self._tables[name].schema
-        return [
-            self._spark.read.schema(schema).parquet(f"{self.root}/{folder}") for folder in folders
-        ]
-
-    def _resolved(
-        self, name: str, parts: list[DataFrame], keys: DataFrame | None = None
-    ) -> DataFrame:
-        """The rows of the parts, oldest first, that no later part replaces."""
+        return self._resolved(name, self._folders(name, keys), keys)
+
+    def read_buckets(self, name: str, keys: DataFrame) -> DataFrame:
+        """All rows of the buckets that the keys fall in, the null key's included."""
+        return self._resolved(name, self._folders(name, keys))
+
+    def _manifest(self) -> tuple[int, dict]:
+        version, manifest = self._manifests.latest()
+        if manifest is None:
+            buckets = int(self._spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            return 0, {"batch": None, "buckets": buckets, "folders": {}}
+        if "buckets" not in manifest:
+            raise ValueError(f"{self.root} was stored without buckets; load it into a new folder")
+        return version, manifest
+
+    def _folders(self, name: str, keys: DataFrame | None) -> Folders:
+        _, manifest = self._manifest()
+        folders = manifest["folders"].get(name, {})
+        if keys is None or not folders:
+            return folders
+        touched = keys.select(self._bucket(name, manifest["buckets"])).distinct().collect()
+        return {bucket: folders[bucket] for (bucket,) in touched if bucket in folders}
+
+    def _bucket(self, name: str, buckets: int) -> Column:
+        column = self._tables[name].bucket_column
+        return (F.pmod(F.xxhash64(column), F.lit(buckets)) if column else F.lit(0)).cast("string")
+
+    def _resolved(self, name: str, folders: Folders, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of some buckets that no later version replaces."""
         table = self._tables[name]
-        if not parts:
+        if not folders:
             return literal_table(self._spark, [], table.schema)
-        parts = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)]
-        rows = union_all(parts)
+        reader = self._spark.read.schema(f"{table.schema}, _version bigint")
+        paths = [[literal_path(f"{self.root}/{one}") for one in own] for own in folders.values()]
+        rows = reader.parquet(*(path for own in paths for path in own))
         if keys is not None:
-            rows = lookup(rows, keys, keys.columns[0], "left_semi")
-        if table.key and len(parts) > 1:
-            newest = union_all(parts[1:]).groupBy(table.key).agg(F.max("_part").alias("_newest"))
-            rows = lookup(rows, newest, table.key).where(
-                F.col("_newest").isNull() | (F.col("_part") == F.col("_newest"))
-            )
+            rows = lookup(rows, keys, table.bucket_column, "left_semi")
+        if table.key and (later := [path for own in paths for path in own[1:]]):
+            newest = reader.parquet(*later).groupBy(table.key).agg(F.max("_version").alias("_last"))
+            rows = lookup(rows, newest, table.key).where("_last IS NULL OR _version = _last")
         return rows.select(StructType.fromDDL(table.schema).names)
 
-    def _write(self, name: str, rows: DataFrame, folders: list[str], version: int) -> list[str]:
+    def _added(self, name: str, rows: DataFrame, manifest: dict, version: int) -> Folders:
         """Write a batch's rows, and return the folders that then make up the table."""
+        folders = {} if self._tables[name].snapshot else dict(manifest["folders"].get(name, {}))
+        for bucket, new in self._write(name, rows, manifest["buckets"], version).items():
+            folders[bucket] = [*folders.get(bucket, ()), *new]
+        due = {bucket: own for bucket, own in folders.items() if len(own) > self._limit(bucket)}
+        if due:
+            folders |= self._write(name, self._resolved(name, due), manifest["buckets"], version)
+        return folders
+
+    def _limit(self, bucket: str) -> int:
+        return self._max_folders - int(bucket) % max(self._max_folders // 2, 1)
+
+    def _write(self, name: str, rows: DataFrame, buckets: int, version: int) -> Folders:
         table = self._tables[name]
-        rows = rows.to(StructType.fromDDL(table.schema))
-        if table.snapshot:
-            folders = []
-        elif len(folders) >= self._max_folders:
-            rows, folders = self._resolved(name, [*self._parts(name, folders), rows]), []
+        rows = rows.to(StructType.fromDDL(table.schema)).withColumns(
+            {"_version": F.lit(version).cast("bigint"), "_bucket": self._bucket(name, buckets)}
+        )
+        if column := table.bucket_column:
+            # Unlike a plain shuffle, this splits the bucket of a hot key between tasks.
+            rows = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", column)
         folder = f"{name}/{version:010d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.root}/{folder}")
-        return [*folders, folder]
+        rows.write.partitionBy("_bucket").parquet(f"{self.root}/{folder}")
+        return {
+            entry.removeprefix("_bucket="): [f"{folder}/{entry}"]
+            for entry in Folder(self._spark, f"{self.root}/{folder}").names()
+            if entry.startswith("_bucket=")
+        }
+
+
+def _marker(batch_id: str) -> str:
+    return hashlib.sha256(batch_id.encode()).hexdigest()

@@ -17,7 +17,7 @@ from starmart.functions.nulls import not_null
 from starmart.incremental.orders import UPDATE_ORDER, UPDATE_SCHEMA, winning_updates
 from starmart.incremental.store import Table, TableStore
 from starmart.operators.summaries import label_counts
-from starmart.runtime import materialize
+from starmart.runtime import materialize, scratch_path
 from starmart.sentiment.scoring import LexiconScorer
 from starmart.star.condensed import order_months
 from starmart.streaming.runner import start_merging
@@ -35,11 +35,16 @@ class MonthlyRevenue:
     ) -> StreamingQuery:
         """Start or resume on a stream of lines, given the order export as it stands now.
 
-        As in the line fact, a line counts once per row that the export has for its order.
+        As in the line fact, a line counts once per row that the export has for its order. The
+        orders are stored in buckets, of which a micro-batch reads those that its lines fall in.
         """
-        orders = materialize(order_months(order_rows).where(not_null("month")))
+        spark = order_rows.sparkSession
+        months = Table("order_id string, month date, copies bigint", found_by="order_id")
+        known = TableStore(spark, scratch_path(spark, "order-months"), {"orders": months})
+        known.apply("all", lambda: {"orders": order_months(order_rows).where(not_null("month"))})
 
         def changes(batch: DataFrame) -> dict[str, DataFrame]:
+            orders = known.read_buckets("orders", batch.select("order_id"))
             increments = (
                 batch.groupBy("order_id")
                 .agg(F.count("*").alias("lines"), F.sum("price").alias("value"))

@@ -12,7 +12,7 @@ from starmart.incremental.dimensions import CustomerDimension, GeolocationDimens
 from starmart.incremental.facts import OrderLineFact
 from starmart.incremental.orders import OrderDimension, StatusHistory
 from starmart.incremental.star import IncrementalStar
-from starmart.incremental.store import Table, TableStore
+from starmart.incremental.store import DEFAULT_BUCKETS, Table, TableStore
 from starmart.sources.literal import literal_table
 from starmart.sources.schemas import EXPORTS
 from starmart.star.facts import fact_order_item
@@ -52,6 +52,22 @@ def test_tables_append_replace_keys_or_replace_everything(spark, tmp_path, max_f
     assert_rows(store.read("keyed", keys=wanted), [("a", 3)] * 2)
 
 
+def test_a_batch_reads_and_compacts_only_its_own_buckets(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), {"t": Table(PAIRS, key="key")}, max_folders=2)
+    rows = [(f"k{number}", 0) for number in range(200)]
+    store.apply("all", lambda: {"t": literal_table(spark, rows, PAIRS)})
+    before = set(store.read("t").inputFiles())
+    own = set(store.read("t", literal_table(spark, [("k0",)], "key string")).inputFiles())
+    assert (len(before), len(own)) == (DEFAULT_BUCKETS, 1)
+
+    for value in (1, 2):
+        store.apply(str(value), {"t": literal_table(spark, [("k0", value)], PAIRS)}.copy)
+    after = set(store.read("t").inputFiles())
+    assert (len(after), before - after) == (DEFAULT_BUCKETS, own)
+    assert_rows(store.read("t"), [("k0", 2), *rows[1:]])
+    assert [store.has_batch(batch) for batch in ("all", "1", "2", "3")] == [True] * 3 + [False]
+
+
 def test_a_stop_during_a_batch_leaves_the_last_version(spark, tmp_path):
     store = TableStore(spark, str(tmp_path), {"a": Table(PAIRS), "b": Table(PAIRS)})
     sound = literal_table(spark, [("k", 1)], PAIRS)
