@@ -94,11 +94,10 @@ def _neighbour_counts(baskets: BasketIndex) -> DataFrame:
         .withColumn("neighbours", F.lit(1))
     )
     if baskets.bulk:
-        mask_sizes = baskets.products.groupBy(F.col("mask").alias("other")).count()
         per_mask = (
-            lookup(baskets.overlapping_masks, mask_sizes, "other")
-            .groupBy("mask")
-            .agg((F.sum("count") - 1).alias("neighbours"))
+            baskets.mask_meetings(baskets.products.groupBy("mask").count())
+            .groupBy("a.mask")
+            .agg((F.sum("b.count") - 1).alias("neighbours"))
         )
         in_bulk = lookup(baskets.products, per_mask, "mask", "inner")
         counts = counts.unionByName(in_bulk.select(counts.columns))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.baskets.index import BasketIndex
+from starmart.baskets.index import BasketIndex, common_bits
 from starmart.functions.measures import or_zero
 from starmart.operators.graph import smallest_connected
 from starmart.operators.joins import lookup
+from starmart.runtime import materialize
 
 
 def product_families(baskets: BasketIndex, min_orders: int = 2, one_in: int = 20) -> DataFrame:
@@ -15,11 +16,14 @@ def product_families(baskets: BasketIndex, min_orders: int = 2, one_in: int = 20
     Two products are linked if they share ``min_orders`` orders, and these are at least one in
     ``one_in`` of the orders that hold either.
     """
-    candidates = _bulk_spokes(baskets, min_orders) if baskets.bulk else None
     shared = F.col("shared")
-    links = baskets.pairs(min_orders, candidates).where(
-        shared * one_in >= F.col("baskets_a") + F.col("baskets_b") - shared
+    links = (
+        baskets.pairs(min_orders)
+        .where(shared * one_in >= F.col("baskets_a") + F.col("baskets_b") - shared)
+        .select("product_a", "product_b")
     )
+    if baskets.bulk:
+        links = links.union(_bulk_links(baskets, min_orders, one_in))
     followers = smallest_connected(links, "product_a", "product_b").toDF("product_id", "family_id")
     members = baskets.products.join(followers, "product_id", "left").select(
         "product_id", F.coalesce("family_id", "product_id").alias("family_id")
@@ -29,27 +33,32 @@ def product_families(baskets: BasketIndex, min_orders: int = 2, one_in: int = 20
     )
 
 
-def _bulk_spokes(baskets: BasketIndex, min_orders: int) -> DataFrame:
-    """A few candidates per product that connect whatever all links in bulk orders would.
+def _bulk_links(baskets: BasketIndex, min_orders: int, one_in: int) -> DataFrame:
+    """At most one link per product, which together connect all that bulk orders alone would.
 
-    For a set of shared bulk orders, the hub is the product in them with the fewest orders overall.
-    If two products are linked by that set alone, each is also linked to the hub, which dilutes the
-    shared orders no more than the other does.
+    If two products are linked by their shared bulk orders, so are the rarest products with their
+    masks, which dilute those orders no more. So masks are joined through their rarest products, and
+    any other product follows its mask if it is rare enough to be linked to one of those.
     """
-    rarest = baskets.products.groupBy(F.col("mask").alias("other")).agg(
-        F.min(F.struct("baskets", "product_id")).alias("rarest")
-    )
-    overlaps = baskets.overlapping_masks.withColumn(
-        "shared", F.col("mask").bitwiseAND(F.col("other"))
-    ).where(F.bit_count("shared") >= min_orders)
-    hubs = (
-        lookup(overlaps, rarest, "other")
-        .groupBy("shared")
-        .agg(F.min("rarest")["product_id"].alias("hub"))
-    )
-    hubs_per_mask = lookup(overlaps, hubs, "shared").select("mask", "hub").distinct()
-    return (
-        baskets.products.join(hubs_per_mask, "mask")
-        .where(F.col("product_id") != F.col("hub"))
-        .select(F.least("product_id", "hub").alias("a"), F.greatest("product_id", "hub").alias("b"))
-    )
+    shared = F.bit_count(common_bits())
+    tolerated = shared * (one_in + 1) - F.col("b.baskets")
+
+    def linked(masks: DataFrame) -> DataFrame:
+        met = baskets.mask_meetings(masks)
+        return met.where((shared >= min_orders) & (F.col("a.baskets") <= tolerated))
+
+    rarest = F.min(F.struct("baskets", F.col("product_id").alias("family"))).alias("rarest")
+    masks = materialize(baskets.products.groupBy("mask").agg(rarest).select("mask", "rarest.*"))
+    # Every family joins one other in each pass, which at least halves their number.
+    while True:
+        apart = linked(masks).where(F.col("a.family") != F.col("b.family"))
+        bridges = apart.groupBy("a.family").agg(F.min("b.family").alias("other"))
+        roots = smallest_connected(bridges, "family", "other").toDF("family", "root")
+        if roots.isEmpty():
+            break
+        moved = lookup(masks, roots, "family").withColumn("family", F.coalesce("root", "family"))
+        masks = materialize(moved.select("mask", "baskets", "family"))
+
+    limits = linked(masks).groupBy("a.mask", "a.family").agg(F.max(tolerated).alias("tolerated"))
+    followers = lookup(baskets.products, limits, "mask", "inner")
+    return followers.where(F.col("baskets") <= F.col("tolerated")).select("product_id", "family")

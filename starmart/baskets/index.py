@@ -5,8 +5,6 @@ product therefore carries a bit mask of the bulk baskets that hold it, and what
 in bulk is read off their masks. Only the ordinary baskets are counted pair by pair.
 """
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ TILE_SIZE = 64
 
 # A bigint has room for this many bulk baskets. Any further ones are counted as ordinary.
 _MASK_BITS = 63
+_DESCRIPTION = ("baskets_a", "baskets_b", "mask_a", "mask_b")
 
 
 class BasketIndex:
@@ -48,61 +47,51 @@ class BasketIndex:
             )
         )
 
-    def pairs(self, min_shared: int, bulk_candidates: DataFrame | None = None) -> DataFrame:
+    def pairs(self, min_shared: int, with_bulk: bool = False) -> DataFrame:
         """Pairs with at least ``min_shared`` baskets in common, counted over baskets of every size.
 
-        Considered are the pairs that meet in an ordinary basket, and ``bulk_candidates``, a table
-        of ``(a, b)`` with a < b. The result has ``shared``, and ``product``, ``baskets`` and
-        ``mask`` with the suffixes ``_a`` and ``_b``.
+        Pairs that meet in no ordinary basket are listed only ``with_bulk``. The result has
+        ``shared``, and ``product``, ``baskets`` and ``mask`` with the suffixes ``_a`` and ``_b``.
+        Products carry those along as they meet, so no pair is ever joined to anything.
         """
-        ordinary = self.items.where((F.col("bulk_bit") == 0) & (F.col("size") > 1))
-        if min_shared > 1:
-            frequent = self.products.where(F.col("baskets") >= min_shared)
-            ordinary = lookup(ordinary, frequent, "product_id", "left_semi")
-        met = meetings(ordinary, "basket", "product_id").withColumn("times", F.lit(1))
-        if bulk_candidates is not None:
-            met = met.unionByName(bulk_candidates.withColumn("times", F.lit(0)))
-        counted = (
-            met.groupBy(F.col("a").alias("product_a"), F.col("b").alias("product_b"))
-            .agg(F.sum("times").alias("times"))
-            .where(F.col("times") + len(self.bulk) >= min_shared)
-        )
-        for side in "ab":
-            described = self.products.toDF(f"product_{side}", f"baskets_{side}", f"mask_{side}")
-            counted = lookup(counted, described, f"product_{side}", "inner")
-        in_bulk = F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
+        frequent = self.products.where(F.col("baskets") >= min_shared)
+        members = lookup(self.items.where(F.col("size") > 1), frequent, "product_id", "inner")
+        members = members.withColumn("member", F.struct("product_id", "baskets", "mask"))
+        ordinary = members.where(F.col("bulk_bit") == 0)
+        met = meetings(ordinary, "basket", "member").select("a", "b", F.lit(1).alias("times"))
+        if with_bulk and self.bulk:
+            met = met.union(_bulk_meetings(members, min_shared).select("a", "b", F.lit(0)))
+        described = [
+            F.col(side)[field].alias(f"{field.removesuffix('_id')}_{side}")
+            for side in "ab"
+            for field in ("product_id", "baskets", "mask")
+        ]
         return (
-            counted.withColumn("shared", F.col("times") + in_bulk)
+            met.select(*described, "times", F.bit_count(common_bits()).alias("in_bulk"))
+            .groupBy("product_a", "product_b")
+            .agg(
+                (F.sum("times") + F.max("in_bulk")).alias("shared"),
+                *[F.max(name).alias(name) for name in _DESCRIPTION],
+            )
             .where(F.col("shared") >= min_shared)
-            .drop("times")
         )
 
-    @cached_property
-    def overlapping_masks(self) -> DataFrame:
-        """``(mask, other)`` for all masks in use that share a bit, both ways and each with itself.
+    def mask_meetings(self, masks: DataFrame) -> DataFrame:
+        """``(a, b)`` for all rows of ``masks`` that share a bit: both ways, and each with itself.
 
-        Products with the same mask behave alike in bulk, so this stands in for their pairs.
+        ``masks`` has one row per ``mask``. Products with the same mask behave alike in bulk, so
+        this stands in for their pairs. It is meant to be aggregated as it is made, never stored.
         """
+        bit, mask = F.col("bit"), F.col("mask")
+        rows = masks.where(mask != 0).select(mask, F.struct("*").alias("row"))
         bits = F.lit([1 << position for position in range(len(self.bulk))])
-        masks = self.products.where(F.col("mask") != 0).select("mask").distinct()
-        members = masks.withColumn("bit", F.explode(bits)).where(
-            F.col("mask").bitwiseAND(F.col("bit")) != 0
-        )
-        met = meetings(_with_size(members, "bit"), "bit", "mask").distinct()
-        both_ways = met.union(met.select("b", "a")).union(masks.select("mask", "mask"))
-        return materialize(both_ways.toDF("mask", "other"))
-
-    def bulk_meetings(self, min_shared: int) -> DataFrame:
-        """Candidates that include every pair sharing ``min_shared`` bulk baskets.
-
-        Such a pair meets in the smallest of those baskets, and both its products are then in
-        ``min_shared - 1`` larger ones. So a product's largest bulk baskets need no pairing: the
-        prefix filter of Chaudhuri, Ganti and Kaushik (2006).
-        """
-        in_bulk = lookup(self.items.where(F.col("bulk_bit") != 0), self.products, "product_id")
-        larger_ones = F.bit_count(F.col("mask").bitwiseAND(F.col("bulk_bit") - 1))
-        prefix = in_bulk.where(larger_ones >= min_shared - 1).select("basket", "product_id")
-        return meetings(_with_size(prefix, "basket"), "basket", "product_id")
+        members = rows.withColumn("bit", F.explode(bits)).where(mask.bitwiseAND(bit) != 0)
+        # Two masks meet under every bit that they share, and count under the lowest.
+        met = meetings(_with_size(members, "bit"), "bit", "row")
+        once = met.where(common_bits().bitwiseAND(bit - 1) == 0)
+        turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+        both_ways = once.select(F.inline(F.array(F.struct("a", "b"), turned)))
+        return both_ways.union(rows.select("row", "row"))
 
     def _bulk_bit(self, bulk_size: int) -> Column:
         bit = F.when(F.col("size") <= bulk_size, 0)
@@ -111,8 +100,13 @@ class BasketIndex:
         return bit.otherwise(0).cast("bigint")
 
 
+def common_bits() -> Column:
+    """The bulk baskets that hold both of two structs ``a`` and ``b``, as a mask."""
+    return F.col("a.mask").bitwiseAND(F.col("b.mask"))
+
+
 def meetings(members: DataFrame, group: str, member: str) -> DataFrame:
-    """``(a, b)`` with a < b, once for each group in which two distinct members meet.
+    """``(group, a, b)`` with a < b, once for each group in which two distinct members meet.
 
     ``members`` needs an upper bound on each group's ``size``. A group is hashed into tiles of about
     ``TILE_SIZE`` members, and any task may take a pair of tiles, so none holds a whole large group.
@@ -131,8 +125,24 @@ def meetings(members: DataFrame, group: str, member: str) -> DataFrame:
         .withColumn("first", F.explode("firsts"))
         .withColumn("second", F.explode("seconds"))
         .where((F.col("low") < F.col("high")) | (F.col("first") < F.col("second")))
-        .select(F.least("first", "second").alias("a"), F.greatest("first", "second").alias("b"))
+        .select(group, F.least("first", "second"), F.greatest("first", "second"))
+        .toDF(group, "a", "b")
+    )
+
+
+def _bulk_meetings(members: DataFrame, min_shared: int) -> DataFrame:
+    """Once, each pair that shares ``min_shared`` bulk baskets.
+
+    It is taken from the basket in which it reaches that number, counting from the largest. So a
+    product's ``min_shared - 1`` largest bulk baskets need no pairing: the prefix filter of
+    Chaudhuri, Ganti and Kaushik (2006).
+    """
+    larger = F.col("bulk_bit") - 1
+    prefix = members.drop("size").where(
+        (F.col("bulk_bit") != 0) & (F.bit_count(larger.bitwiseAND(F.col("mask"))) >= min_shared - 1)
     )
+    met = meetings(_with_size(prefix, "bulk_bit"), "bulk_bit", "member")
+    return met.where(F.bit_count(larger.bitwiseAND(common_bits())) == min_shared - 1)
 
 
 def _with_size(members: DataFrame, group: str) -> DataFrame:

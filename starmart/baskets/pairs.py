@@ -9,11 +9,10 @@ from starmart.operators.summaries import grand_total
 
 def products_bought_together(baskets: BasketIndex, min_orders: int = 3) -> DataFrame:
     """Every pair that shares at least ``min_orders`` orders, with both confidences and the lift."""
-    candidates = baskets.bulk_meetings(min_orders) if baskets.bulk else None
     all_orders = grand_total(baskets.items, F.count_distinct("basket"))
     confidence_a = F.col("shared") / F.col("baskets_a")
     confidence_b = F.col("shared") / F.col("baskets_b")
-    return baskets.pairs(min_orders, candidates).select(
+    return baskets.pairs(min_orders, with_bulk=True).select(
         "product_a",
         "product_b",
         F.col("shared").alias("pair_orders"),

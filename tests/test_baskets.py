@@ -13,7 +13,7 @@ from starmart.baskets.index import BasketIndex
 from starmart.baskets.pairs import products_bought_together
 from starmart.sources.literal import literal_table
 from starmart.sources.parquet import read_table
-from tests.support import assert_rows, sample_dir
+from tests.support import assert_rows, executed_plan, sample_dir
 
 
 class BruteForce:
@@ -69,13 +69,23 @@ def made_up_lines() -> list[tuple]:
     return [*lines, *lines[:40], (None, "p1"), (None, "p2"), ("o1", None), ("alone", "lonely")]
 
 
-@pytest.fixture(scope="module", params=["sample", "no bulk", "five bulk", "more bulk than bits"])
+def overlapping_lines() -> list[tuple]:
+    """Seventy orders of one size that overlap at random."""
+    draw = random.Random(4)
+    return [(f"o{order}", f"p{n}") for order in range(70) for n in draw.sample(range(500), 14)]
+
+
+@pytest.fixture(
+    scope="module", params=["sample", "no bulk", "five bulk", "more bulk than bits", "all bulk"]
+)
 def case(request, spark):
     if request.param == "sample":
         lines = read_table(spark, sample_dir("sf0.01"), "raw_order_items")
     else:
-        lines = literal_table(spark, made_up_lines(), "order_id string, product_id string")
-    bulk_size = {"five bulk": 10, "more bulk than bits": 2}.get(request.param, 1_000)
+        rows = overlapping_lines() if request.param == "all bulk" else made_up_lines()
+        lines = literal_table(spark, rows, "order_id string, product_id string")
+    bulk_sizes = {"five bulk": 10, "more bulk than bits": 2, "all bulk": 10}
+    bulk_size = bulk_sizes.get(request.param, 1_000)
     expected = BruteForce(lines.select("order_id", "product_id").collect())
     return BasketIndex(lines, bulk_size=bulk_size), expected
 
@@ -85,6 +95,11 @@ def test_pairs(case):
     assert_rows(products_bought_together(baskets), expected.pairs())
 
 
+def test_pairs_are_never_joined(case):
+    plan = executed_plan(case[0].pairs(3))
+    assert "Join" not in plan[: plan.index("Generate")]
+
+
 def test_families(case):
     baskets, expected = case
     assert_rows(product_families(baskets), expected.families())
