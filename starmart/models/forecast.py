@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from starmart.functions.delivery import PURCHASE
 from starmart.functions.measures import or_zero
 from starmart.functions.nulls import not_null
+from starmart.operators.summaries import grand_total
 from starmart.runtime import materialize
 
 
 def forecast_state_orders(
-    customer_orders: DataFrame, start: date, weeks: int = 12, lookback_weeks: int = 52
+    customer_orders: DataFrame, start: date, weeks: int = 12, half_life_weeks: float = 13
 ) -> DataFrame:
-    """Forecast and actual orders for the weeks from ``start``, per state that ordered before it."""
+    """Forecast and actual orders for the weeks from ``start``, per state that ordered before it.
+
+    All earlier weeks count, with a weight that halves for every ``half_life_weeks`` of their age.
+    """
     week = F.col("week")
     weekly = materialize(
         customer_orders.where(not_null("customer_state", PURCHASE))
@@ -26,14 +30,16 @@ def forecast_state_orders(
         .groupBy("customer_state", week.cast("int").alias("week"))
         .agg(F.count("*").alias("orders"))
     )
-    is_recent = week.between(-lookback_weeks, -1)
-    totals = dict(weekly.where(is_recent).groupBy("week").sum("orders").collect())
-    slope, level = _trend(totals)
-    share = F.col("recent_orders") / max(sum(totals.values()), 1)
+    training = weekly.where(week < 0)
+    totals = dict(training.groupBy("week").sum("orders").collect())
+    slope, level = _trend(totals, half_life_weeks)
+    # Shares are weighted from the last week with orders, so that their weights can't all vanish.
+    age = (max(totals, default=0) - week) / half_life_weeks
+    weighted = F.sum(F.col("orders") * F.pow(0.5, age))
+    share = F.col("weighted_orders") / grand_total(training, weighted)
     return (
-        weekly.where(week < 0)
-        .groupBy("customer_state")
-        .agg(or_zero(F.sum(F.when(is_recent, F.col("orders")))).alias("recent_orders"))
+        training.groupBy("customer_state")
+        .agg(weighted.alias("weighted_orders"))
         .withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
         .join(weekly, ["customer_state", "week"], "left")
         .select(
@@ -45,11 +51,11 @@ def forecast_state_orders(
     )
 
 
-def _trend(totals: dict[int, int]) -> tuple[float, float]:
+def _trend(totals: dict[int, int], half_life: float) -> tuple[float, float]:
     """Slope and level at week 0 of the line through the weekly totals; silent weeks count 0."""
     weeks = range(min(totals, default=0), 0)
     orders = [totals.get(week, 0) for week in weeks]
     if len(orders) < 2:
         return 0.0, float(sum(orders))
-    slope, level = np.polyfit(weeks, orders, deg=1)
+    slope, level = np.polyfit(weeks, orders, deg=1, w=np.sqrt(2 ** (np.array(weeks) / half_life)))
     return float(slope), float(level)

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.baskets.index import BasketIndex
 from starmart.functions.delivery import PURCHASE
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import with_running_values
 from starmart.operators.summaries import grand_total
+from starmart.runtime import materialize
 
 # A rule's confidence is computed as if its product had this many more buyers, to damp rare ones.
 PRIOR_BUYERS = 5
@@ -22,67 +22,80 @@ def recommend_products(
     k: int = 5,
     min_buyers: int = 2,
     min_confidence: float = 0.02,
+    window: int = 50,
 ) -> DataFrame:
     """The ``k`` best products that each person had not bought before ``cutoff``.
 
     The model is a set of rules "who bought A also bought B" with enough support and confidence. A
-    product's ``score`` is the confidence of the person's best rule for it, or its share of all
-    buyers if that is higher.
+    person supports a rule if the two stand at most ``window`` places apart in the sequence of their
+    first purchases. So every purchase of every buyer counts alike, and none is paired with all the
+    others. A product's ``score`` is the confidence of the person's best rule for it, or its share
+    of all buyers if that is higher.
     """
-    people = purchases.where(F.col(PURCHASE).cast("date") < cutoff).select(
-        "order_id", "customer_unique_id"
+    early = purchases.where(F.col(PURCHASE).cast("date") < cutoff)
+    first_purchases = (
+        lookup(lines.dropna(subset="product_id"), early, "order_id", "inner")
+        .groupBy(F.col("customer_unique_id").alias("person"), "product_id")
+        .agg(F.min(PURCHASE).alias(PURCHASE))
     )
-    bought = lookup(lines, people, "order_id", "inner")
-    history = BasketIndex(bought, basket="customer_unique_id")
+    sequence = [PURCHASE, "product_id"]
+    history = materialize(with_running_values(first_purchases, ["person"], sequence))
+    products = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
 
-    rules = _rules(history, min_buyers, min_confidence)
-    by_rule = history.items.join(rules, "product_id").select(
-        "basket", F.col("suggested").alias("product_id"), "score"
+    rules = _rules(history, products, window, min_buyers).where(F.col("score") >= min_confidence)
+    by_rule = history.join(rules, "product_id").select(
+        "person", F.col("suggested").alias("product_id"), "score"
     )
     # A person's own products come in without a score, which rules them out in the same aggregation.
     candidates = (
-        by_rule.unionByName(_best_sellers(history, k))
-        .unionByName(history.items.select("basket", "product_id"), allowMissingColumns=True)
-        .groupBy("basket", "product_id")
+        by_rule.unionByName(_best_sellers(history, products, k))
+        .unionByName(history.select("person", "product_id"), allowMissingColumns=True)
+        .groupBy("person", "product_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("owned"))
         .where(~F.col("owned"))
     )
-    best_first = Window.partitionBy("basket").orderBy(F.desc("score"), "product_id")
+    best_first = Window.partitionBy("person").orderBy(F.desc("score"), "product_id")
     return (
         candidates.withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= k)
-        .select(F.col("basket").alias("customer_unique_id"), "position", "product_id", "score")
+        .select(F.col("person").alias("customer_unique_id"), "position", "product_id", "score")
     )
 
 
-def _rules(history: BasketIndex, min_buyers: int, min_confidence: float) -> DataFrame:
-    """``(product_id, suggested, score)``. Meeting only among bulk buyers doesn't make a rule."""
-    both_ways = [
-        F.struct(
-            F.col(f"product_{given}").alias("product_id"),
-            F.col(f"product_{other}").alias("suggested"),
-            (F.col("shared") / (F.col(f"baskets_{given}") + PRIOR_BUYERS)).alias("score"),
-        )
-        for given, other in ("ab", "ba")
-    ]
-    rules = history.pairs(min_buyers).select(F.inline(F.array(*both_ways)))
-    return rules.where(F.col("score") >= min_confidence)
+def _rules(history: DataFrame, products: DataFrame, window: int, min_buyers: int) -> DataFrame:
+    """``(product_id, suggested, score)``. Sequences are joined block by block, never whole."""
+    block = F.floor(F.col("position") / window)
+    given = history.select("person", "product_id", "position", block.alias("block"))
+    last_block = F.floor(F.col("group_size") / window)
+    neighbouring = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block + 1, last_block))
+    other = history.select("person", "product_id", "position", F.explode(neighbouring)).toDF(
+        "person", "suggested", "other_position", "block"
+    )
+    supported = (
+        given.join(other, ["person", "block"])
+        .where(F.abs(F.col("position") - F.col("other_position")).between(1, window))
+        .groupBy("product_id", "suggested")
+        .count()
+        .where(F.col("count") >= min_buyers)
+    )
+    score = (F.col("count") / (F.col("buyers") + PRIOR_BUYERS)).alias("score")
+    return lookup(supported, products, "product_id").select("product_id", "suggested", score)
 
 
-def _best_sellers(history: BasketIndex, k: int) -> DataFrame:
+def _best_sellers(history: DataFrame, products: DataFrame, k: int) -> DataFrame:
     """Candidates that include each person's ``k`` most popular unbought products.
 
     Those rank within ``k`` places after the top of the list or after a product the person owns, and
     no lower than ``k`` plus the number owned. So even someone who owns nearly everything is served.
     """
-    people = history.items.select("basket").distinct()
-    ranked = with_running_values(history.products, [], [-F.col("baskets"), "product_id"]).select(
+    people = history.select("person").distinct()
+    ranked = with_running_values(products, [], [-F.col("buyers"), "product_id"]).select(
         "product_id",
         F.col("position").alias("rank"),
-        (F.col("baskets") / grand_total(people, F.count("*"))).alias("score"),
+        (F.col("buyers") / grand_total(people, F.count("*"))).alias("score"),
     )
     rank = F.col("rank")
-    owned = lookup(history.items, ranked, "product_id", "inner").where(rank < F.col("size") + k)
-    starts = owned.select("basket", rank).unionByName(people.withColumn("rank", F.lit(0)))
+    owned = lookup(history, ranked, "product_id", "inner").where(rank < F.col("group_size") + k)
+    starts = owned.select("person", rank).unionByName(people.withColumn("rank", F.lit(0)))
     following = starts.withColumn("rank", F.explode(F.sequence(rank + 1, rank + k)))
     return lookup(following, ranked, "rank", "inner").drop("rank")

@@ -3,10 +3,11 @@
 Reviews are short and mostly about one thing, which suits spherical k-means on TF-IDF vectors.
 """
 
-import numpy as np
+import json
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import is_low_score
@@ -20,14 +21,17 @@ STOP_WORD_LANGUAGES = ("english", "portuguese")
 FILLER_WORDS = (
     "extremely feels felt looked looks really seemed seems super bastante fica ficou parece tão"
 ).split()
-VOCABULARY_SIZE = 5_000
+# Every term is hashed into one of this many slots, so the model's size is fixed and none is cut.
+TERM_SLOTS = 2**15
 TERMS_PER_TOPIC = 5
 
+_REVIEW = ("review_id", "order_id", "review_score")
+
 
 def review_topics(reviews: DataFrame, topics: int = 20, seed: int = 0) -> DataFrame:
     """Each low-rated review that has words, with its ``topic`` and that topic's leading terms.
 
-    The topic is null for a review whose words are all too rare or too common to tell anything.
+    The topic is null only for a review that shares nothing but stop words with any other.
     """
     stop_words = [
         word
@@ -35,42 +39,53 @@ def review_topics(reviews: DataFrame, topics: int = 20, seed: int = 0) -> DataFr
         for word in StopWordsRemover.loadDefaultStopWords(language)
     ]
     terms = F.filter(
-        F.array_distinct(words(F.col(MESSAGE))),
-        lambda word: (F.length(word) > 2) & ~word.isin(stop_words + FILLER_WORDS),
+        F.array_distinct(words(F.col(MESSAGE))), lambda word: ~word.isin(stop_words + FILLER_WORDS)
     )
     complaints = materialize(
-        reviews.where(is_low_score() & has_letter(F.col(MESSAGE))).select(
-            "review_id", "order_id", "review_score", terms.alias("terms")
-        )
+        reviews.where(is_low_score() & has_letter(F.col(MESSAGE)))
+        .select(*_REVIEW, terms.alias("terms"))
+        .withColumn("slots", F.array_distinct(F.transform("terms", _slot)))
     )
-    vocabulary = _vocabulary(complaints)
+    uses = complaints.select(F.explode("slots").alias("slot")).groupBy("slot").count()
+    weight = F.log1p(complaints.count() / F.col("count")).alias("weight")
+    weights = uses.where(F.col("count") > 1).select("slot", weight)
+    by_slot = dict(sorted(weights.collect()))
     unassigned = {"topic": F.lit(None).cast("int"), "topic_terms": F.lit(None).cast("string")}
-    if not vocabulary:
-        return complaints.drop("terms").withColumns(unassigned)
+    if not by_slot:
+        return complaints.select(*_REVIEW).withColumns(unassigned)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
-    is_telling = F.arrays_overlap("terms", F.split(F.lit(" ".join(vocabulary)), " "))
-    weights = IDF(inputCol="counts", outputCol=FEATURES).fit(counter.transform(complaints))
-    vectors = weights.transform(counter.transform(complaints.where(is_telling)))
+    flags = json.dumps([str(slot) in by_slot for slot in range(TERM_SLOTS)])
+    is_shared = F.from_json(F.lit(flags), "array<boolean>")
+    is_telling = F.exists("slots", lambda slot: F.get(is_shared, slot.cast("int")))
+    counter = CountVectorizerModel.from_vocabulary(list(by_slot), "slots", "counts")
+    scaler = ElementwiseProduct(
+        scalingVec=list(by_slot.values()), inputCol="counts", outputCol=FEATURES
+    )
+    vectors = scaler.transform(counter.transform(complaints.where(is_telling)))
     model = KMeans(k=topics, seed=seed, distanceMeasure="cosine", tol=1e-3).fit(vectors)
-    labels = [
-        " ".join(vocabulary[at] for at in np.argsort(-centre)[:TERMS_PER_TOPIC] if centre[at] > 0)
-        for centre in model.clusterCenters()
-    ]
-    assigned = model.transform(vectors).select(
-        *complaints.drop("terms").columns,
-        (F.col("prediction") + 1).alias("topic"),
-        F.get(F.lit(labels), F.col("prediction")).alias("topic_terms"),
+    assigned = model.transform(vectors).withColumn("topic", F.col("prediction") + 1)
+    return (
+        assigned.join(F.broadcast(_leading_terms(assigned, weights)), "topic")
+        .select(*_REVIEW, *unassigned)
+        .unionByName(complaints.where(~is_telling).select(*_REVIEW).withColumns(unassigned))
     )
-    return assigned.unionByName(complaints.where(~is_telling).drop("terms").withColumns(unassigned))
 
 
-def _vocabulary(complaints: DataFrame) -> list[str]:
-    """The commonest terms that are in at least two complaints and at most half of them."""
-    usable = (
-        complaints.select(F.explode("terms").alias("term"))
-        .groupBy("term")
+def _slot(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(TERM_SLOTS)).cast("string")
+
+
+def _leading_terms(assigned: DataFrame, weights: DataFrame) -> DataFrame:
+    """One row per topic, with the terms that have the most weight in its reviews."""
+    strongest = Window.partitionBy("topic").orderBy(-F.col("count") * F.col("weight"), "term")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return (
+        assigned.select("topic", F.explode("terms").alias("term"))
+        .groupBy("topic", "term")
         .count()
-        .where(F.col("count").between(2, complaints.count() / 2))
+        .join(F.broadcast(weights), _slot(F.col("term")) == F.col("slot"))
+        .withColumn("place", F.row_number().over(strongest))
+        .where(F.col("place") <= TERMS_PER_TOPIC)
+        .groupBy("topic")
+        .agg(F.array_join(in_order, " ").alias("topic_terms"))
     )
-    return [row.term for row in usable.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]

@@ -3,10 +3,11 @@
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from starmart import Marketplace
 from starmart.catalog import QUERIES
@@ -100,18 +101,27 @@ def test_forecasts_are_close(spark):
     assert (result.forecast_orders - result.actual_orders).abs().sum() < 0.2 * actual
 
 
-def test_a_falling_trend_is_continued_down_to_zero(spark):
+def forecast_of(spark, *counts: tuple[str, int, int]):
+    """Three weeks of forecasts, given so many orders per state and week from the start."""
     start = datetime(2024, 7, 1)
-    counts = [("A", -3, 8), ("A", -2, 6), ("A", -1, 4), ("A", 0, 7)]
-    counts += [("gone", -99, 1), ("new", 1, 1)]
     rows = [(state, start + timedelta(weeks=week)) for state, week, n in counts for _ in range(n)]
     orders = literal_table(
         spark, rows, "customer_state string, order_purchase_timestamp timestamp_ntz"
     )
+    return forecast_state_orders(orders, start.date(), weeks=3)
+
+
+def test_a_falling_trend_is_continued_down_to_zero(spark):
+    result = forecast_of(spark, ("A", -3, 8), ("A", -2, 6), ("A", -1, 4), ("A", 0, 7), ("B", 1, 1))
     mondays = [date(2024, 7, day) for day in (1, 8, 15)]
-    expected = [*zip("AAA", mondays, (7, 0, 0), (2.0, 0.0, 0.0), strict=True)]
-    expected += [("gone", monday, 0, 0.0) for monday in mondays]
-    assert_rows(forecast_state_orders(orders, start.date(), weeks=3), expected)
+    assert_rows(result, zip("AAA", mondays, (7, 0, 0), (2.0, 0.0, 0.0), strict=True))
+
+
+def test_orders_of_any_age_count_with_a_fading_weight(spark):
+    result = forecast_of(spark, ("recent", -1, 10), ("old", -105, 10))
+    totals = dict(result.groupBy("customer_state").sum("forecast_orders").collect())
+    assert totals["recent"] > 0
+    assert totals["old"] == pytest.approx(totals["recent"] / 2**8)
 
 
 def histories(spark, data_dir: str) -> tuple[dict, dict]:
@@ -153,23 +163,47 @@ def test_recommendations_beat_best_sellers(spark):
     assert hits > 1.3 * best_seller_hits
 
 
-def test_people_who_own_nearly_everything_get_what_is_left(spark, tmp_path):
-    sizes = {"all": 30, "most": 27, "many": 20, "one": 1}
+def offers_to(spark, folder, bought: dict[str, list[str]]) -> dict[str, set]:
     tables = {
-        "raw_customers": [{"customer_id": key, "customer_unique_id": key} for key in sizes],
+        "raw_customers": [{"customer_id": key, "customer_unique_id": key} for key in bought],
         "raw_orders": [
             {"order_id": key, "customer_id": key, "order_purchase_timestamp": "2024-01-01"}
-            for key in sizes
+            for key in bought
         ],
         "raw_order_items": [
-            {"order_id": key, "product_id": f"p{n}"} for key in sizes for n in range(sizes[key])
+            {"order_id": key, "product_id": each} for key in bought for each in bought[key]
         ],
     }
-    data_dir = odd_tables.write(tables, tmp_path)
-    offers = checked_recommendations(spark, data_dir, histories(spark, data_dir)[0])
+    data_dir = odd_tables.write(tables, folder)
+    return checked_recommendations(spark, data_dir, histories(spark, data_dir)[0])
+
+
+def test_people_who_own_nearly_everything_get_what_is_left(spark, tmp_path):
+    sizes = {"all": 30, "most": 27, "many": 20, "one": 1}
+    bought = {key: [f"p{n}" for n in range(size)] for key, size in sizes.items()}
+    offers = offers_to(spark, tmp_path, bought)
     assert [len(offers[key]) for key in sizes] == [0, 3, 5, 5]
 
 
+def test_buyers_of_any_size_make_rules_alike(spark, tmp_path):
+    bought, sizes = {f"fan {n}": [f"hit {n % 5}"] for n in range(30)}, (200, 201, 5_000)
+    for size in sizes:
+        wares = [f"{size}-{n}" for n in range(size)]
+        bought |= {f"first {size}": wares, f"second {size}": wares, f"third {size}": wares[:1]}
+    offers = offers_to(spark, tmp_path, bought)
+    assert all(offers[f"third {size}"] < set(bought[f"first {size}"]) for size in sizes)
+
+
+def test_every_complaint_gets_a_topic_however_many_words_there_are(spark):
+    # Made-up complaints: 6,000 words, each in three of them.
+    words = ["".join(letters) for letters in islice(permutations("bcdfghjklmnp", 4), 6_000)]
+    texts = [" ".join(words[at : at + 10]) for at in range(0, 6_000, 10)] * 3 + ["tv", "my tv"]
+    rows = [{"review_score": 1, "review_comment_message": text} for text in texts]
+    topics = review_topics(typed(spark, "raw_order_reviews", *rows)).collect()
+    assert len(topics) == len(texts)
+    assert all(row.topic for row in topics)
+
+
 def test_topics_separate_distinct_complaints(spark):
     # Made-up complaints: three themes, each in several wordings.
     themes = {
