@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.marketplace import Marketplace
-from starmart.sentiment.analyzer import score_ready_made
 
 
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,10 +11,3 @@ def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.scorer.score(market.reviews).select(
         "review_id", "order_id", "hit_count", "sentiment_label", "sentiment_score"
     )
-
-
-def review_sentiment_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and label every review message without a supplied lexicon."""
-    return score_ready_made(Marketplace.from_parquet(spark, data_dir).reviews).select(
-        "review_id", "order_id", "sentiment_label", "sentiment_score", "analyzer"
-    )

@@ -9,6 +9,7 @@ label's threshold gets the same label on every run.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row
@@ -48,6 +49,7 @@ class LexiconScorer:
     The classes are ``polar``, ``intensifier`` and ``negator``; polarities count to two places. A
     lexicon of up to ``max_inline_words`` words becomes part of one expression, and scoring needs no
     shuffle. A larger one is joined to the words of the distinct messages, with the same result.
+    A word that is listed twice is refused.
     """
 
     def __init__(self, lexicon: DataFrame, max_inline_words: int = MAX_INLINE_WORDS):
@@ -59,6 +61,12 @@ class LexiconScorer:
         )
         entries = self._lexicon.take(max_inline_words + 1)
         self._entries = entries if len(entries) <= max_inline_words else None
+        if self._entries is None:
+            listings = dict(lexicon.groupBy("word").count().where("count > 1").take(5))
+        else:
+            listings = Counter(entry.word for entry in entries)
+        if repeated := [word for word, count in listings.items() if count > 1]:
+            raise ValueError(f"The lexicon lists words more than once, such as {repeated[:5]}")
 
     def score(self, rows: DataFrame, text: str = MESSAGE) -> DataFrame:
         """Add ``hit_count``, ``sentiment_label`` and ``sentiment_score`` to every row."""

@@ -1,13 +1,10 @@
-"""Lexicon scoring, inline and by joins, and scoring without a lexicon. The messages are made up."""
+"""Lexicon scoring, inline and by joins. The messages are made up."""
 
-import sys
 from decimal import Decimal
-from types import SimpleNamespace
 
 import pytest
 
 from starmart import Marketplace
-from starmart.sentiment.analyzer import score_ready_made, score_with
 from starmart.sentiment.lexicon import builtin_lexicon
 from starmart.sentiment.scoring import LexiconScorer
 from starmart.sources.literal import literal_table
@@ -64,27 +61,15 @@ def test_builtin_lexicon_lists_each_word_once(spark):
     assert {"ótimas", "horríveis", "ruins", "excelentes"} <= set(words)
 
 
-def test_builtin_lexicon_agrees_with_star_ratings(spark, monkeypatch):
-    monkeypatch.setitem(sys.modules, "textblob", None)
-    scored = score_ready_made(Marketplace.from_parquet(spark, sample_dir("sf0.01")).reviews)
+def test_builtin_lexicon_agrees_with_star_ratings(spark):
+    reviews = Marketplace.from_parquet(spark, sample_dir("sf0.01")).reviews
+    scored = LexiconScorer(builtin_lexicon(spark)).score(reviews)
     stars = dict(scored.groupBy("sentiment_label").avg("review_score").collect())
-    assert scored.first().analyzer == "builtin_lexicon"
     assert stars["Negative"] < 2.5 < stars["Neutral"] < 4.2 < stars["Positive"]
 
 
-def test_an_installed_analyzer_is_preferred(spark, monkeypatch):
-    stand_in = SimpleNamespace(TextBlob=lambda text: SimpleNamespace(polarity=-0.5))
-    monkeypatch.setitem(sys.modules, "textblob", stand_in)
-    scored = score_ready_made(messages(spark, ["good"]), "text")
-    assert_rows(scored, [("good", "Negative", -0.5, "textblob")])
-
-
-def test_any_analyzer_is_labelled_before_rounding_and_never_sees_blanks(spark):
-    expected = [
-        ("0.1", "Neutral", 0.1),
-        ("0.10004", "Positive", 0.1),
-        ("-0.2", "Negative", -0.2),
-        (" \n", "Neutral", 0.0),
-        (None, "Neutral", 0.0),
-    ]
-    assert_rows(score_with(messages(spark, [row[0] for row in expected]), float, "text"), expected)
+@pytest.mark.parametrize("max_inline_words", [0, 100])
+def test_a_word_listed_twice_is_refused(spark, lexicon, max_inline_words):
+    again = literal_table(spark, [("very", "polar", Decimal("0.30"))], lexicon.schema.toDDL())
+    with pytest.raises(ValueError, match="more than once.*very"):
+        LexiconScorer(lexicon.union(again), max_inline_words)
