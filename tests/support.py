@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,7 +24,9 @@ _ROUNDED_COLUMNS = ("geolocation_lat", "geolocation_lng")
 
 def sample_dir(scale: str) -> str:
     """The sample tables of one scale, such as ``sf0.01``."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(folder) / scale)
 
 
 def stored(spark: SparkSession, table: str, *records: dict) -> DataFrame:
