@@ -134,7 +134,10 @@ def _verify_tiles(
     )
     links, partner = np.zeros(len(node), np.int64), node.copy()
     for left, right in tile_sides(tiles, bounds):
-        first, second = np.nonzero(units[left] @ units[right].T >= min_cosine)
+        is_open = ~_surely_met_before(bucket[left.start], probed[left, 0], probed[right, 0])
+        if not is_open.any():
+            continue
+        first, second = np.nonzero(is_open & (units[left] @ units[right].T >= min_cosine))
         first, second = first + left.start, second + right.start
         is_pair = (first < second) & (scope[first] == scope[second])
         first, second = _first_met_in(bucket[left.start], probed, first[is_pair], second[is_pair])
@@ -148,6 +151,16 @@ def _verify_tiles(
     yield {"node": node[linked], "links": links[linked], "partner": partner[linked]}
 
 
+def _surely_met_before(bucket: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The pairs that share the very first bucket of the tile's first member, if this is another.
+
+    Near copies meet in nearly every bucket, and this settles most of them without a comparison.
+    """
+    earliest = left[0].min()
+    in_earliest = [(side == earliest).any(axis=1) & (earliest != bucket) for side in (left, right)]
+    return np.outer(*in_earliest)
+
+
 def _first_met_in(
     bucket: int, probed: np.ndarray, first: np.ndarray, second: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
