@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from starmart.llm import queries
+from starmart.llm.__main__ import main
 from tests.support import DEFINITIONS, assert_rows, sample_dir
 
 
@@ -24,3 +25,9 @@ def test_queries_match_their_sql(spark, query, scale):
     result = query(spark, folder)
     assert result.columns == expected.columns
     assert_rows(result, expected.fetchall())
+
+
+def test_the_command_line_writes_a_whole_result(spark, tmp_path, capsys):
+    main(["nearest_embeddings", sample_dir("sf0.01"), f"{tmp_path}/result"])
+    assert "query_id" in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 50
