@@ -51,6 +51,8 @@ def map_batches(
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield from pa.table(columns, arrow_schema).to_batches()
+        # Workers stay alive between tasks, and an idle one should hold no buffers.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, struct)
 
