@@ -173,6 +173,13 @@ def test_address_state_mismatches(query):
     assert_rows(query("address_state_mismatches"), expected)
 
 
+def test_sentiment_vs_rating(query):
+    assert_rows(
+        query("sentiment_vs_rating"),
+        [(1, 1, 0.0, 0.0, 100.0, -0.3), (2, 1, 100.0, 0.0, 0.0, 0.0), (5, 2, 0.0, 100.0, 0.0, 0.6)],
+    )
+
+
 def test_table_row_counts(query):
     counts = dict(query("table_row_counts").collect())
     expected = {"raw_orders": 5, "dim_order": 4, "dim_date": 4, "dim_time": 2, "dim_review": 4}
