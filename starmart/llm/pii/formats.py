@@ -4,6 +4,7 @@ Each function returns the pseudonym of a matched text, or None if that isn't a v
 permutes the value, not its spelling, so one value in two layouts gets one pseudonym in those two.
 """
 
+import ipaddress
 import re
 import string
 from collections.abc import Callable, Iterable
@@ -40,6 +41,10 @@ PHONE_CODES = range(200, 1000)
 # The values of an address octet by its number of digits.
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+# The check letter of a Spanish identity number by its remainder modulo 23.
+DNI_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
+# A credential is permuted in parts of this many characters, which one step's hash covers amply.
+CREDENTIAL_PART = 64
 
 
 class Format(NamedTuple):
@@ -77,6 +82,22 @@ def social_security(text: str, permute: Permutation) -> str | None:
     return "{:03}-{:02}-{:04}".format(*permute.fields(parts, SSN_FIELDS, "ssn"))
 
 
+def brazilian_tax_id(text: str, permute: Permutation) -> str | None:
+    """A CPF keeps two valid check digits."""
+    digits = _digits(text)
+    if _with_cpf_check(digits[:9]) != digits:
+        return None
+    return _refill(text, _with_cpf_check(_permuted_characters(digits[:9], permute, "cpf")))
+
+
+def spanish_id(text: str, permute: Permutation) -> str | None:
+    """A DNI keeps a valid check letter."""
+    if DNI_LETTERS[int(text[:8]) % 23] != text[-1]:
+        return None
+    number = _permuted_characters(text[:8], permute, "dni")
+    return number + text[8:-1] + DNI_LETTERS[int(number) % 23]
+
+
 def american_phone(text: str, permute: Permutation) -> str:
     """An area code or exchange that is in use becomes another, and an unused one stays unused."""
     digits = _digits(text)
@@ -102,6 +123,16 @@ def ip_address(text: str, permute: Permutation) -> str | None:
     return ".".join(map(str, permute.fields(octets, choices, f"ip {_shape(text)}")))
 
 
+def ipv6_address(text: str, permute: Permutation) -> str | None:
+    """The first group and all zeros stay, so short and full spellings get the same pseudonym."""
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return None
+    tweak = f"ipv6 {text[:4].lower()}"
+    return text[:4] + _permuted_among(text[4:], permute, tweak, "123456789", "abcdef")
+
+
 def calendar_date(text: str, permute: Permutation) -> str | None:
     """A real day from 1900 to 2099 becomes another.
 
@@ -134,6 +165,16 @@ def email(text: str, permute: Permutation) -> str:
     return f"{_permuted_characters(name, permute, f'email {domain.lower()}')}@{domain}"
 
 
+def credential(text: str, permute: Permutation) -> str:
+    """A password or token keeps the label or prefix that gave it away, and its punctuation."""
+    start = re.match(f"{_CREDENTIAL_LABEL}|{_TOKEN_PREFIX}|{KEY_ID_PREFIX}", text).end()
+    parts = (
+        _permuted_secret(text[at : at + CREDENTIAL_PART], permute, f"credential {at - start}")
+        for at in range(start, len(text), CREDENTIAL_PART)
+    )
+    return text[:start] + "".join(parts)
+
+
 def _number(pattern: str) -> str:
     """A number that is no part of a longer one, or of a word other than a time after a date."""
     return rf"(?<![0-9][.-])(?:{pattern})(?:(?=T[0-9]{{2}}:)|(?!\w|[.-][0-9]))"
@@ -146,10 +187,26 @@ _AMERICAN_PHONE = (
     r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])[2-9]\d\d[ .-]\d{4}"
     r"|\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
 )
+# What stands before a credential: a label with a sign, or a prefix that public services use.
+_CREDENTIAL_LABEL = (
+    r"(?i:(?:access|api|auth|client|secret)[_-]?(?:key|secret|token)|passw(?:or)?d|secret|token)"
+    r"""["']? ?[=:] ?["']?"""
+)
+_TOKEN_PREFIX = r"gh[pousr]_|sk-|sk_(?:live|test)_|xox[abp]-|Bearer "
+KEY_ID_PREFIX = "AKIA"
+_SECRET_CHARACTER = r"[\w!#$%*+./=?@^~-]"
+# An early digit tells a secret from a word or the name of a variable.
+_EARLY_DIGIT = rf"(?={_SECRET_CHARACTER}{{0,40}}\d)"
+_CREDENTIAL = (
+    rf"{_CREDENTIAL_LABEL}{_EARLY_DIGIT}{_SECRET_CHARACTER}{{8,}}"
+    rf"|(?:{_TOKEN_PREFIX}){_EARLY_DIGIT}{_SECRET_CHARACTER}{{20,}}"
+    rf"|{KEY_ID_PREFIX}[A-Z0-9]{{16}}(?!\w)"
+)
 
 # Patterns for ASCII matching, tried in this order wherever no letter or digit precedes.
 FORMATS = (
     Format("email", r"(?u:\w[\w.%+-]{0,63}+)@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,}", email),
+    Format("credential", _CREDENTIAL, credential),
     Format("iban", _number(_IBAN), iban),
     Format(
         "card",
@@ -157,7 +214,10 @@ FORMATS = (
         card,
     ),
     Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), social_security),
+    Format("national_id", _number(r"\d{3}\.\d{3}\.\d{3}-\d\d"), brazilian_tax_id),
+    Format("national_id", _number(r"\d{8}-?[A-Z]"), spanish_id),
     Format("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), ip_address),
+    Format("ip_address", _number(r"(?i:[23][0-9a-f]{3}(?:::?[0-9a-f]{1,4}){2,7}+)"), ipv6_address),
     Format(
         "date",
         _number(r"\d{4}(?:-\d\d-|/\d\d/)\d\d|\d\d(?:-\d\d-|/\d\d/|\.\d\d\.)\d{4}"),
@@ -170,11 +230,29 @@ FORMATS = (
 
 def _permuted_characters(text: str, permute: Permutation, tweak: str) -> str:
     """Digits become digits and ASCII letters become letters of the same case."""
-    found = re.findall("[A-Za-z0-9]", text)
-    choices = [string.digits if each.isdigit() else string.ascii_lowercase for each in found]
-    images = permute.fields([each.lower() for each in found], choices, f"{tweak} {_shape(text)}")
+    tweak = f"{tweak} {_shape(text)}"
+    return _permuted_among(text, permute, tweak, string.digits, string.ascii_lowercase)
+
+
+def _permuted_among(text: str, permute: Permutation, tweak: str, digits: str, letters: str) -> str:
+    """These digits and letters, in either case, become others of their kind. The rest stays."""
+    places = f"[{digits}{letters}{letters.upper()}]"
+    found = re.findall(places, text)
+    choices = [digits if each.isdigit() else letters for each in found]
+    images = permute.fields([each.lower() for each in found], choices, tweak)
     cased = (image.upper() if each.isupper() else image for each, image in zip(found, images))
-    return _refill(text, cased, "[A-Za-z0-9]")
+    return _refill(text, cased, places)
+
+
+def _permuted_secret(text: str, permute: Permutation, tweak: str) -> str:
+    """The image is hexadecimal exactly if the text is, so the inverse picks the same letters."""
+    beyond_hex = re.compile("[g-zG-Z]")
+    if not beyond_hex.search(text):
+        return _permuted_among(text, permute, f"{tweak} {_shape(text)}", string.digits, "abcdef")
+    while True:
+        text = _permuted_characters(text, permute, tweak)
+        if beyond_hex.search(text):
+            return text
 
 
 def _refill(layout: str, characters: Iterable[str], places: str = "[0-9]") -> str:
@@ -195,6 +273,13 @@ def _luhn_digit(body: str) -> str:
     return str(-sum(value // 10 + value % 10 for value in weighted) % 10)
 
 
+def _with_cpf_check(digits: str) -> str:
+    for _ in range(2):
+        total = sum(int(digit) * weight for weight, digit in enumerate(reversed(digits), start=2))
+        digits += str(-total % 11 % 10)
+    return digits
+
+
 def _iban_check(country: str, account: str) -> str:
     number = int("".join(str(int(character, 36)) for character in f"{account}{country}00"))
     return f"{98 - number % 97:02}"

@@ -6,32 +6,35 @@ documents, tasks and runs without any table of replacements, and nothing is shuf
 
 import re
 from collections.abc import Collection, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from starmart.llm.arrays import flat_bytes
 from starmart.llm.columns import kernel_udf, with_fields
 from starmart.llm.pii.feistel import Permutation
-from starmart.llm.pii.formats import FORMATS, Format
+from starmart.llm.pii.formats import FORMATS, KEY_ID_PREFIX, Format
 
 KINDS = frozenset(each.kind for each in FORMATS)
 MIN_KEY_BYTES = 16
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 _RESULT = "text string, pii array<struct<kind:string,start:int,end:int>>"
-# Every value has a digit or an @ at most this many characters after its start.
-_TELLTALE, _LEAD = re.compile("[0-9@]"), 64
+# Every value has one of these telltales at most this many characters after its start.
+_TELLTALE, _LEAD = re.compile(f"[0-9@]|{KEY_ID_PREFIX}"), 64
 
 
 def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] = KINDS) -> DataFrame:
     """Replace the personal data in ``text``, and add ``pii``: the ``(kind, start, end)`` of each.
 
-    Payment cards, IBANs, US social security numbers, telephone numbers, IPv4 addresses, dates and
-    e-mail addresses become other valid ones of the same layout. Lengths don't change, so the spans,
-    in characters from 0 with the end excluded, fit the text before and after. A number that fails
-    its check digits or ranges is left alone. Of two overlapping values the earlier one counts.
+    Payment cards, IBANs, US social security numbers, Brazilian and Spanish identity numbers,
+    telephone numbers, IP addresses, dates, e-mail addresses and credentials become other valid ones
+    of the same layout. Lengths don't change, so the spans, in characters from 0 with the end
+    excluded, fit the text before and after; that of a credential includes its label. A number that
+    fails its check digits or ranges is left alone, and so is a password without a digit. Of two
+    overlapping values the earlier one counts.
 
     A null text stays null and has no spans, texts of any length are searched whole, and every input
     row gives one row. This hides values from people without the key; it is no anonymisation, since
@@ -56,34 +59,35 @@ class Rewriter:
     def rewrite(self, text: str) -> tuple[str, list[tuple[str, int, int]]]:
         """The new text and the spans that were replaced."""
         parts, spans, done = [], [], 0
-        for match in self._matches(text):
+        for at in chain.from_iterable(_possible_starts(text)):
+            if at < done or not (match := self._pattern.match(text, at)):
+                continue
             found = self._formats[match.lastindex - 1]
-            if match.start() >= done and (image := found.replace(match[0], self._permutation)):
-                parts += [text[done : match.start()], image]
+            if image := found.replace(match[0], self._permutation):
+                parts += [text[done:at], image]
                 spans.append((found.kind, *match.span()))
                 done = match.end()
         return "".join([*parts, text[done:]]), spans
 
     def rewrite_all(self, texts: pa.Array) -> pa.StructArray:
-        """:meth:`rewrite` for a column. Texts without a digit or an @ are not even decoded."""
-        data, bounds = flat_bytes(texts)
-        telltales = np.flatnonzero((data >= ord("0")) & (data <= ord("9")) | (data == ord("@")))
-        values = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        """:meth:`rewrite` for a column. Texts without a telltale are not even decoded."""
+        encoded = texts.cast(pa.binary())
+        has_telltale = pc.match_substring_regex(encoded, _TELLTALE.pattern).fill_null(False)
+        values = encoded.to_numpy(zero_copy_only=False)
         spans = [[] for _ in values]
-        for row in np.flatnonzero(np.diff(np.searchsorted(telltales, bounds))):
+        for row in np.flatnonzero(has_telltale):
             text, spans[row] = self.rewrite(values[row].decode(errors="surrogateescape"))
             values[row] = text.encode(errors="surrogateescape")
         rewritten = pa.array(values, pa.binary()).view(pa.string())
         return pa.StructArray.from_arrays([rewritten, pa.array(spans, _SPANS)], ["text", "pii"])
 
-    def _matches(self, text: str) -> Iterator[re.Match]:
-        """The match at every position that has one, looking only shortly before telltales."""
-        searched = 0
-        for telltale in _TELLTALE.finditer(text):
-            for at in range(max(searched, telltale.start() - _LEAD), telltale.end()):
-                if match := self._pattern.match(text, at):
-                    yield match
-            searched = telltale.end()
+
+def _possible_starts(text: str) -> Iterator[range]:
+    """The positions shortly before telltales, each once and in order."""
+    searched = 0
+    for telltale in _TELLTALE.finditer(text):
+        yield range(max(searched, telltale.start() - _LEAD), telltale.end())
+        searched = telltale.end()
 
 
 def _rewritten(docs: DataFrame, permutation: Permutation, kinds: Collection[str]) -> DataFrame:
