@@ -48,7 +48,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
             "payload_digest": F.sha2("payload", 256),
         }
         measured = records.withColumns(measures).select(
-            "page_id", "record_id", "record_type", "original_record_id", *measures
+            "page_id", "record_id", "record_type", "original_record_id", "stated_digest", *measures
         )
         resolved = warc.resolve_revisits(space.stage(measured), list(measures))
         refers_to = F.col("original_page_id").alias("refers_to")

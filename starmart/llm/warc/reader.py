@@ -33,7 +33,8 @@ INDEX_SCHEMA = (
 )
 RECORD_SCHEMA = (
     "package string, record_id string, record_type string, url string, date string, page_id long, "
-    "original_record_id string, stated_digest string, http_status int, payload binary"
+    "original_record_id string, stated_digest string, intact boolean, http_status int, "
+    "payload binary"
 )
 
 _ARCHIVES = (".warc", ".warc.gz")
@@ -69,6 +70,9 @@ def read_records(index: DataFrame, stripe_bytes: int = 4 << 20) -> DataFrame:
 
     ``payload`` is the body of an HTTP message as captured, or else the record's whole block. Each
     stripe of a package goes to one task, where records that follow each other are read in one go.
+
+    A range can't be held against the checksum of its ZIP member, so ``intact`` says whether the
+    payload has the digest that its record states. It is null for revisits and without a digest.
     """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -91,17 +95,23 @@ def read_records(index: DataFrame, stripe_bytes: int = 4 << 20) -> DataFrame:
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
     """Give each revisit the ``columns`` of the response it refers to, and add ``original_page_id``.
 
-    They are null if that response isn't among the records. To keep payloads out of the shuffle,
-    derive what you need from them first and name those columns.
+    A revisit that names no record, as many crawlers write them, refers to the response that states
+    the same digest; of several, that with the smallest record id. The columns are null if there is
+    no such response among the records. To keep payloads out of the shuffle, derive what you need
+    from them first and name those columns.
     """
     is_revisit = F.col("row.record_type") == "revisit"
+    known_as = F.explode(F.array_compact(F.array("record_id", "stated_digest")))
+    original = F.struct("page_id", F.struct(*columns).alias("values")).alias("original")
     originals = (
         records.where(F.col("record_type") == "response")
-        .groupBy(F.col("record_id").alias("reference"))
-        .agg(F.first(F.struct("page_id", F.struct(*columns).alias("values"))).alias("original"))
+        .select("record_id", original, known_as.alias("reference"))
+        .groupBy("reference")
+        .agg(F.min_by("original", F.struct("record_id")).alias("original"))
     )
     # Other records look up their own id, which spreads them as evenly as null would not.
-    reference = F.coalesce("original_record_id", "record_id").alias("reference")
+    by_digest = F.when(F.col("record_type") == "revisit", F.col("stated_digest"))
+    reference = F.coalesce("original_record_id", by_digest, "record_id").alias("reference")
     joined = lookup(packed(records, reference), originals, "reference")
     changes = {
         name: F.when(is_revisit, F.col("original.values")[name]).otherwise(F.col("row")[name])

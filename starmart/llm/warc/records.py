@@ -1,5 +1,7 @@
 """The WARC 1.1 record format (ISO 28500) and the CDXJ lines that index records."""
 
+import base64
+import hashlib
 import json
 import re
 from collections.abc import Iterator, Mapping
@@ -10,6 +12,7 @@ from typing import BinaryIO
 PAGE_ID_FIELD = "WARC-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_DIGEST_METHODS = ("md5", "sha1", "sha256", "sha512")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 _STATUS = re.compile(rb"HTTP/\S+ (\d{3})")
 _WEB_ADDRESS = re.compile(r"https?://(?:www\.)?([^/?#:]*)(:\d+)?/?([^#]*)")
@@ -37,16 +40,19 @@ def parse_records(stream: BinaryIO) -> Iterator[dict]:
         is_http = fields.get("content-type", "").startswith("application/http")
         status = _STATUS.match(block) if is_http else None
         page_id = fields.get(PAGE_ID_FIELD.lower())
+        payload = block[_END_OF_HEAD.search(block).end() :] if is_http else block
+        kind, digest = fields.get("warc-type"), fields.get("warc-payload-digest")
         yield {
             "record_id": fields.get("warc-record-id"),
-            "record_type": fields.get("warc-type"),
+            "record_type": kind,
             "url": fields.get("warc-target-uri"),
             "date": fields.get("warc-date"),
             "page_id": int(page_id) if page_id else None,
             "original_record_id": fields.get("warc-refers-to"),
-            "stated_digest": fields.get("warc-payload-digest"),
+            "stated_digest": digest,
+            "intact": _has_digest(payload, digest) if digest and kind != "revisit" else None,
             "http_status": int(status[1]) if status else None,
-            "payload": block[_END_OF_HEAD.search(block).end() :] if is_http else block,
+            "payload": payload,
         }
 
 
@@ -67,6 +73,16 @@ def parse_index(stream: BinaryIO) -> Iterator[dict]:
             yield json.loads(entry) | {"timestamp": timestamp.decode()}
 
 
+def _has_digest(payload: bytes, stated: str) -> bool | None:
+    """Whether a digest in hexadecimal or base 32 is the payload's; None for an unknown method."""
+    method, _, value = stated.lower().replace("-", "").partition(":")
+    if method not in _DIGEST_METHODS:
+        return None
+    digest = hashlib.new(method, payload, usedforsecurity=False).digest()
+    in_base32 = base64.b32encode(digest).decode().lower()
+    return value in (digest.hex(), in_base32, in_base32.rstrip("="))
+
+
 def _parse_fields(stream: BinaryIO) -> dict[str, str]:
     """Named fields up to an empty line. Names are lower-cased, and indented lines continue one."""
     fields, name = {}, ""

@@ -1,6 +1,8 @@
 """ZIP directories, and round trips through packaged web archives. All pages are made up."""
 
+import base64
 import gzip
+import hashlib
 import io
 import json
 import zipfile
@@ -142,6 +144,39 @@ def test_foreign_packages_with_gzipped_or_no_indexes(spark, tmp_path):
     assert_rows(records.select("payload"), [(b"two",), (b"three",), (b"three",)])
 
 
+@pytest.mark.parametrize(
+    ("digest", "intact"),
+    [
+        (f"sha256:{hashlib.sha256(b'body').hexdigest()}", True),
+        (f"SHA-1:{base64.b32encode(hashlib.sha1(b'body').digest()).decode()}", True),
+        (f"sha256:{hashlib.sha256(b'another body').hexdigest()}", False),
+        ("unheard-of:00", None),
+        (None, None),
+    ],
+)
+def test_payloads_are_held_against_their_stated_digest(digest, intact):
+    record = format_record({"WARC-Type": "resource", "WARC-Payload-Digest": digest}, b"body")
+    assert next(parse_records(io.BytesIO(record)))["intact"] is intact
+
+
+def test_revisits_that_name_no_record_are_resolved_by_digest(spark, tmp_path):
+    names = ("WARC-Record-ID", "WARC-Type", "WARC-Payload-Digest", "WARC-Refers-To")
+    cases = [
+        (("a", "response", "x:1", None), b"one", b"one"),
+        (("b", "response", None, None), b"two", b"two"),
+        (("c", "revisit", "x:1", None), b"", b"one"),
+        (("d", "revisit", "x:1", "b"), b"", b"two"),
+        (("e", "revisit", "x:9", None), b"", None),
+        (("f", "revisit", None, None), b"", None),
+    ]
+    member = b"".join(format_record(dict(zip(names, fields)), block) for fields, block, _ in cases)
+    (tmp_path / "foreign.wacz").write_bytes(zipped({"archive/a.warc": member}))
+    records = warc.resolve_revisits(warc.read_records(index_of(spark, tmp_path)))
+    assert_rows(
+        records.select("record_id", "payload"), [(fields[0], full) for fields, _, full in cases]
+    )
+
+
 def test_no_pages_and_folders_in_use(spark, tmp_path):
     assert warc.write_packages(pages(spark, []), f"{tmp_path}/none") == 0
     assert warc.resolve_revisits(warc.read_records(index_of(spark, tmp_path))).collect() == []
