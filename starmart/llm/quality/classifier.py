@@ -7,7 +7,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -59,6 +59,24 @@ class QualityClassifier:
                     machine = _averaged_pass(examples, shards, machine, seed + number)
         return cls(machine, tuple(metadata))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The classifier that :meth:`save` wrote. One made for other features is refused."""
+        saved = spark.read.parquet(path).first()
+        if saved.features != FEATURES:
+            raise ValueError(f"{path} has {saved.features} features instead of {FEATURES}")
+        parameters = np.frombuffer(saved.parameters, "<f4").reshape(-1, FEATURES)
+        return cls(FactorizationMachine(parameters), tuple(saved.metadata))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later corpora are judged by the same one."""
+        saved = {
+            "features": [FEATURES],
+            "metadata": pa.array([self.metadata], pa.list_(pa.string())),
+            "parameters": [self.machine.parameters.astype("<f4").tobytes()],
+        }
+        spark.createDataFrame(pa.table(saved)).write.parquet(path)
+
     def score_of(self, docs: DataFrame) -> Column:
         """For each row of ``docs``, the probability that its whole text is good.
 

@@ -124,3 +124,13 @@ def test_held_out_labels_language_and_source_change_no_score(spark, sample_score
     renamed = docs.withColumns({"lang": F.lit("xx"), "source": F.lit("other")}).repartition(3)
     renamed.write.parquet(f"{tmp_path}/documents.parquet")
     assert_rows(queries.quality_scores(spark, str(tmp_path)), sample_scores)
+
+
+@pytest.mark.parametrize("metadata", [(), ("count",)])
+def test_a_saved_classifier_gives_the_same_scores(spark, tmp_path, metadata):
+    docs = documents(spark, [(1, prose(80, 1)), (2, "### $$$ " * 20), (3, None)])
+    trained = QualityClassifier.fit(docs, labels(spark, [(1, 1), (2, 0)]), metadata, passes=1)
+    trained.save(spark, f"{tmp_path}/model")
+    loaded = QualityClassifier.load(spark, f"{tmp_path}/model")
+    assert loaded.metadata == metadata
+    assert_rows(loaded.score(docs), trained.score(docs))
