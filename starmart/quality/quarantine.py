@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.summaries import union_all
-from starmart.runtime import concurrently, shared_folder
+from starmart.runtime import concurrently
 from starmart.sources.files import Folder, literal_path, replacing
 from starmart.sources.schemas import SOURCES, TEXT_READERS, Source
 
@@ -18,9 +18,12 @@ OFFENDERS = "unreadable_columns"
 
 
 def default_folder(spark: SparkSession, input_dir: str) -> str:
-    """The quarantine of an input folder if none is named: the same place on every run."""
+    """The quarantine of an input folder if none is named: the same place on every run.
+
+    It lies in the warehouse folder, since scratch space may be cleared or differ between sessions.
+    """
     digest = hashlib.sha256(Folder(spark, input_dir).address.encode()).hexdigest()
-    return f"{shared_folder(spark)}/quarantine-{digest[:16]}"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/quarantine-{digest[:16]}"
 
 
 def offending_rows(stored: DataFrame, source: Source) -> DataFrame:

@@ -14,8 +14,7 @@ from starmart.plans.comparison import changed_keys, compare_builds
 from starmart.plans.etl import run_etl
 from starmart.plans.report_suite import REPORTS, chart_figures, run_reports
 from starmart.plans.resumable import build_resumably
-from starmart.quality.quarantine import OFFENDERS
-from starmart.runtime import shared_folder
+from starmart.quality.quarantine import OFFENDERS, default_folder
 from starmart.sources import star_csv
 from starmart.sources.csv_files import without_null_words
 from starmart.sources.files import Folder
@@ -109,10 +108,12 @@ def test_the_quarantine_holds_whole_rows_and_a_rerun_replaces_it(spark, odd_dir,
 def test_reruns_without_a_named_quarantine_share_one(spark, odd_dir):
     def quarantines() -> list[str]:
         QUERIES["quarantine_unreadable_values"](spark, odd_dir)
-        names = Folder(spark, shared_folder(spark)).names()
+        names = Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).names()
         return [name for name in names if name.startswith("quarantine")]
 
-    assert quarantines() == quarantines()
+    first = quarantines()
+    assert default_folder(spark, odd_dir).rpartition("/")[2] in first
+    assert quarantines() == first
 
 
 def test_changed_keys_count_repeats_and_take_null_for_a_value(spark):
