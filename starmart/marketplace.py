@@ -5,11 +5,12 @@ from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.sentiment.scoring import LexiconScorer
 from starmart.sources.parquet import read_table
 from starmart.sources.schemas import SOURCES
-from starmart.star import dimensions, facts, geolocation, views
+from starmart.star import condensed, dimensions, facts, geolocation, views
 from starmart.star.schemas import STAR_TABLES
 
 
@@ -40,6 +41,20 @@ class Marketplace:
         """Star tables by name; all ten by default."""
         return {name: getattr(self, name) for name in names}
 
+    def condensed_star(self) -> dict[str, list[DataFrame]]:
+        """For each star table, tables that between them hold its keys, with their ``copies``.
+
+        They stay as small as the exports, however many rows the star's joins would make.
+        """
+        repeating = {
+            "fact_order_item": condensed.line_fact_keys(self.lines, self.order_rows),
+            "dim_review": [condensed.review_keys(self.reviews, self.lines)],
+        }
+        return {
+            name: repeating.get(name) or [getattr(self, name).withColumn("copies", F.lit(1))]
+            for name in STAR_TABLES
+        }
+
     @cached_property
     def lines(self) -> DataFrame:
         return self.typed("raw_order_items")

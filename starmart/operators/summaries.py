@@ -15,10 +15,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``(table_name, row_count)`` for each table."""
+def row_counts(tables: Mapping[str, DataFrame], weight: Column | int = 1) -> DataFrame:
+    """``(table_name, row_count)`` for each table, each row counting ``weight`` times."""
+    count = count_where(F.lit(True), weight)
     return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        rows.agg(F.lit(name).alias("table_name"), count.alias("row_count"))
         for name, rows in tables.items()
     )
 

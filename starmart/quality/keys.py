@@ -1,6 +1,6 @@
 """Keys that repeat in the sources, and links of the star schema that lead nowhere."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -65,11 +65,12 @@ def duplicate_keys(stored: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(audit(table, rows) for table, rows in stored.items())
 
 
-def broken_links(star: Mapping[str, DataFrame]) -> DataFrame:
+def broken_links(star: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
     """For each link of the star schema: its rows, null keys, and rows and keys without a parent.
 
-    All links share one count and one join, so each child table is read once however many links it
-    has. Keys are counted before the join, which leaves it one row per key on both sides.
+    ``star`` is as :meth:`Marketplace.condensed_star` gives it. All links share one count and one
+    join, so each child table is read once however many links it has. Keys are counted before the
+    join, which leaves it one row per key on both sides.
     """
     children = _link_keys(star, [(link.child_table, link.child_column) for link in STAR_LINKS])
     parents = _link_keys(star, [(link.parent_table, link.parent_key) for link in STAR_LINKS])
@@ -82,7 +83,7 @@ def broken_links(star: Mapping[str, DataFrame]) -> DataFrame:
     }
     per_link = (
         children.groupBy("link", "key")
-        .count()
+        .agg(F.sum("copies").alias("count"))
         .join(parents.withColumn("has_parent", F.lit(True)), ["link", "key"], "left")
         .groupBy("link")
         .agg(*[figure.alias(name) for name, figure in figures.items()])
@@ -97,12 +98,13 @@ def broken_links(star: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _link_keys(star: Mapping[str, DataFrame], ends: list[tuple[str, str]]) -> DataFrame:
-    """``(link, key)`` for every row at the given ``(table, column)`` end of each link."""
-    per_table = {}
+def _link_keys(star: Mapping[str, Sequence[DataFrame]], ends: list[tuple[str, str]]) -> DataFrame:
+    """``(link, key, copies)`` for every row at the given ``(table, column)`` end of each link."""
+    per_part = {}
     for link, (table, column) in enumerate(ends):
+        part = next(part for part in star[table] if column in part.columns)
         key = F.struct(F.lit(link).alias("link"), F.col(column).cast("string").alias("key"))
-        per_table.setdefault(table, []).append(key)
+        per_part.setdefault(part, []).append(key)
     return union_all(
-        star[table].select(F.inline(F.array(*keys))) for table, keys in per_table.items()
+        part.select(F.inline(F.array(*keys)), "copies") for part, keys in per_part.items()
     )

@@ -1,6 +1,7 @@
 """The audits as queries over a folder of Parquet input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.marketplace import Marketplace
 from starmart.operators.summaries import row_counts
@@ -11,8 +12,9 @@ from starmart.sources.schemas import EXPORTS
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in each export and in each star table that a build would make of them."""
-    star = Marketplace.from_parquet(spark, data_dir).star()
-    return row_counts(read_tables(spark, data_dir, EXPORTS) | star)
+    star = Marketplace.from_parquet(spark, data_dir).condensed_star()
+    built = row_counts({name: parts[0] for name, parts in star.items()}, F.col("copies"))
+    return row_counts(read_tables(spark, data_dir, EXPORTS)).unionByName(built)
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and dangling keys on every link of the star schema."""
-    return keys.broken_links(Marketplace.from_parquet(spark, data_dir).star())
+    return keys.broken_links(Marketplace.from_parquet(spark, data_dir).condensed_star())
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

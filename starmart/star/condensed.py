@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.sources.schemas import FILE_ROW
+from starmart.star.facts import order_keys
 from starmart.star.views import with_month
 
 
@@ -47,6 +48,31 @@ def product_review_counts(reviews: DataFrame, lines: DataFrame) -> DataFrame:
     return counted.join(_order_products(lines), "order_id")
 
 
+def line_fact_keys(lines: DataFrame, order_rows: DataFrame) -> list[DataFrame]:
+    """The line fact's keys from the lines, and those from the orders, each with their ``copies``.
+
+    The copies of either table add up to the rows of the fact.
+    """
+    own = lines.select("order_id", "product_id", "seller_id", F.lit(1).alias("copies"))
+    return [
+        _multiplied(lookup(own, _repeated_orders(order_rows), "order_id"), "copies"),
+        _matches_with_copies(lines, order_keys(order_rows)),
+    ]
+
+
+def review_keys(reviews: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(order_id, product_id)`` with the ``copies`` that the review dimension has of each."""
+    return _matches_with_copies(reviews, _order_products(lines))
+
+
+def _matches_with_copies(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """The right side of a left join by order, with its ``copies`` counted instead of made."""
+    counted = rows.groupBy("order_id").agg(F.count("*").alias("copies"))
+    unmatched = counted.join(matches.select("order_id").distinct(), "order_id", "left_anti")
+    matched = lookup(matches, counted, "order_id", "inner")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
 def _repeated_orders(order_rows: DataFrame) -> DataFrame:
     return order_rows.groupBy("order_id").agg(F.count("*").alias("repeats")).where("repeats > 1")
 

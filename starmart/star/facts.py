@@ -16,20 +16,25 @@ def fact_order_item(lines: DataFrame, orders: DataFrame, payments: DataFrame) ->
     Lines meet the order export, not the dimension, so a repeated order repeats its lines.
     ``total_order_value`` stands on every line of an order and must not be summed.
     """
+    keys = order_keys(orders)
+    paid = payments.groupBy("order_id").agg(money_sum("payment_value").alias("total_order_value"))
+    return (
+        fan_out(lines, keys, "order_id", spread_by=("product_id", FILE_ROW), per_key=paid)
+        .withColumn("order_item_id", _id_within_order("order_item_id"))
+        .select(*STAR_TABLES["fact_order_item"])
+    )
+
+
+def order_keys(orders: DataFrame) -> DataFrame:
+    """The dimension keys that each row of the order export gives to the lines of its order."""
     purchase = F.col("order_purchase_timestamp")
-    order_keys = orders.select(
+    return orders.select(
         "order_id",
         FILE_ROW,
         "customer_id",
         calendar.date_key(purchase).alias("date_key"),
         calendar.time_key(purchase).alias("order_time_key"),
     )
-    paid = payments.groupBy("order_id").agg(money_sum("payment_value").alias("total_order_value"))
-    return (
-        fan_out(lines, order_keys, "order_id", spread_by=("product_id", FILE_ROW), per_key=paid)
-        .withColumn("order_item_id", _id_within_order("order_item_id"))
-        .select(*STAR_TABLES["fact_order_item"])
-    )
 
 
 def fact_payment(payments: DataFrame) -> DataFrame:

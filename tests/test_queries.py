@@ -4,6 +4,7 @@ import pytest
 
 from starmart.catalog import QUERIES
 from starmart.runtime import concurrently
+from tests import odd_tables
 from tests.support import DEFINITIONS, assert_matches_sql, executed_plan, sample_dir
 
 DEFINED = [name for name in QUERIES if name in DEFINITIONS]
@@ -83,3 +84,19 @@ def test_a_filter_on_the_order_reaches_every_scan(spark, odd_dir, name):
 @pytest.mark.parametrize("name", ["monthly_revenue", "revenue_by_weekday_daypart"])
 def test_revenue_by_time_scans_lines_and_orders_once(spark, odd_dir, name):
     assert executed_plan(QUERIES[name](spark, odd_dir)).count("FileScan") == 2
+
+
+def test_audits_count_ten_billion_repeated_rows_without_making_them(spark, tmp_path):
+    many = range(100_000)
+    tables = {
+        "raw_orders": [{"order_id": "o", "customer_id": f"c{at}"} for at in many],
+        "raw_order_items": [{"order_id": "o", "product_id": f"p{at}"} for at in many],
+        "raw_order_reviews": [{"order_id": "o"} for _ in many],
+    }
+    folder, pairs = odd_tables.write(tables, tmp_path), len(many) ** 2
+    counts = dict(QUERIES["table_row_counts"](spark, folder).collect())
+    assert counts["fact_order_item"] == counts["dim_review"] == pairs
+    links = {row[:2]: row[2:] for row in QUERIES["star_reference_check"](spark, folder).collect()}
+    assert links["fact_order_item", "customer_id"] == (pairs, 0, pairs, len(many))
+    assert links["fact_order_item", "seller_id"] == (pairs, pairs, 0, 0)
+    assert links["dim_review", "order_id"] == (pairs, 0, 0, 0)
