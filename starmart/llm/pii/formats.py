@@ -2,15 +2,16 @@
 
 Each function returns the pseudonym of a matched text, or None if that isn't a valid value. It
 permutes the value, not its spelling, so one value in two layouts gets one pseudonym in those two.
+Only narrow layouts of dates depart from that (see ``dates``).
 """
 
 import ipaddress
 import re
 import string
 from collections.abc import Callable, Iterable
-from datetime import date
 from typing import NamedTuple
 
+from starmart.llm.pii.dates import NUMERIC_DATE, WORDED_DATE, numeric_date, worded_date
 from starmart.llm.pii.feistel import Permutation
 
 # The length of an IBAN by country.
@@ -40,7 +41,6 @@ SSN_FIELDS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000
 PHONE_CODES = range(200, 1000)
 # The values of an address octet by its number of digits.
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
-DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 # The check letter of a Spanish identity number by its remainder modulo 23.
 DNI_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
 # A credential is permuted in parts of this many characters, which one step's hash covers amply.
@@ -133,32 +133,6 @@ def ipv6_address(text: str, permute: Permutation) -> str | None:
     return text[:4] + _permuted_among(text[4:], permute, tweak, "123456789", "abcdef")
 
 
-def calendar_date(text: str, permute: Permutation) -> str | None:
-    """A real day from 1900 to 2099 becomes another.
-
-    With the year last, the day comes first, unless slashes are used and a month can. So that such
-    a date can be read back in the same way, one whose day is over 12 gets another such day.
-    """
-    first, second, third = map(int, re.split("[-/.]", text))
-    day_shows_order = text[2] == "/" and first > 12
-    if text[:4].isdigit():
-        parts, layout = (first, second, third), "%Y%m%d"
-    elif text[2] != "/" or day_shows_order:
-        parts, layout = (third, second, first), "%d%m%Y"
-    else:
-        parts, layout = (third, first, second), "%m%d%Y"
-    try:
-        day = date(*parts)
-    except ValueError:
-        return None
-    if day.toordinal() not in DAYS:
-        return None
-    while True:
-        day = date.fromordinal(*permute.fields([day.toordinal()], [DAYS], "date"))
-        if day.day > 12 or not day_shows_order:
-            return _refill(text, day.strftime(layout))
-
-
 def email(text: str, permute: Permutation) -> str:
     """The ASCII letters and digits before the @ change, whatever their case. The domain stays."""
     name, domain = text.split("@")
@@ -218,11 +192,8 @@ FORMATS = (
     Format("national_id", _number(r"\d{8}-?[A-Z]"), spanish_id),
     Format("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), ip_address),
     Format("ip_address", _number(r"(?i:[23][0-9a-f]{3}(?:::?[0-9a-f]{1,4}){2,7}+)"), ipv6_address),
-    Format(
-        "date",
-        _number(r"\d{4}(?:-\d\d-|/\d\d/)\d\d|\d\d(?:-\d\d-|/\d\d/|\.\d\d\.)\d{4}"),
-        calendar_date,
-    ),
+    Format("date", _number(NUMERIC_DATE), numeric_date),
+    Format("date", _number(WORDED_DATE), worded_date),
     Format("phone", _number(_AMERICAN_PHONE), american_phone),
     Format("phone", _number(r"\+[2-9](?:[ -]?\d){7,14}"), international_phone),
 )
