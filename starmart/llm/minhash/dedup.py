@@ -24,7 +24,7 @@ from starmart.llm.columns import by_document, document_key, packed
 from starmart.llm.components import merged, with_component_id
 from starmart.llm.minhash.sketches import Sketcher
 from starmart.llm.minhash.verification import LINKS, confirm_followers, confirm_tiles, screen_tiles
-from starmart.llm.tiles import TILE, TILE_SCHEMA, dealt, in_tiles, map_tiles
+from starmart.llm.tiles import TILE, TILE_SCHEMA, map_tiles, undecided_tiles
 from starmart.operators.graph import smallest_connected
 from starmart.operators.joins import lookup
 from starmart.runtime import materialize
@@ -167,39 +167,12 @@ def _remaining_links(
 ) -> DataFrame:
     """Links that connect whatever else the pairs of each bucket connect."""
     sketches = candidates.select("node", "sketch", "buckets")
-    tiles = _undecided_tiles(members, sketches, block_size)
+    tiles = undecided_tiles(members, sketches, block_size)
     needed = map_tiles(
-        tiles,
+        tiles.select(*TILE, "block", "band", "node", "component", "sketch", "buckets"),
         partial(screen_tiles, sketcher),
         f"{TILE_SCHEMA}, band int, node long, component long",
     )
     contents = candidates.select("node", "sketch", "buckets", "text")
     with_texts = lookup(space.stage(needed), contents, "node", "inner")
     return map_tiles(with_texts, partial(confirm_tiles, sketcher), LINKS).distinct()
-
-
-def _undecided_tiles(members: DataFrame, sketches: DataFrame, block_size: int) -> DataFrame:
-    """The buckets that span several components, as tiles.
-
-    The strays fill the first blocks and meet all blocks. The largest component fills the others,
-    which need not meet each other.
-    """
-    parts = members.groupBy("bucket", "component").agg(F.sum("places").alias("places"))
-    total, largest = F.sum("places"), F.max("places")
-    layouts = (
-        parts.groupBy("bucket")
-        .agg(
-            F.max(F.struct("places", "component"))["component"].alias("largest"),
-            F.ceil((total - largest) / block_size).alias("stray_blocks"),
-            F.when(total > block_size, F.ceil(largest / block_size)).otherwise(0).alias("others"),
-        )
-        .where("stray_blocks > 0")
-    )
-    strays, others = F.col("stray_blocks"), F.col("others")
-    is_stray = (F.col("component") != F.col("largest")) | (others == 0)
-    tiles = in_tiles(
-        lookup(members, layouts, "bucket", "inner").join(sketches, "node"),
-        F.when(is_stray, dealt("node", strays)).otherwise(strays + dealt("node", others)),
-        F.when(is_stray, strays + others).otherwise(strays),
-    )
-    return tiles.select(*TILE, "block", "band", "node", "component", "sketch", "buckets")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import run_bounds
+from starmart.operators.joins import lookup
 from starmart.workers import map_batches
 
 TILE = ("bucket", "low_block", "high_block")
@@ -27,12 +28,31 @@ def dealt(member: Column | str, blocks: Column) -> Column:
     return F.pmod(F.xxhash64(member), blocks).cast("int")
 
 
-def in_tiles(members: DataFrame, block: Column, blocks_to_meet: Column) -> DataFrame:
-    """A copy of each member for the tile of its block with each of the first ``blocks_to_meet``."""
-    other = F.explode(F.sequence(F.lit(0), blocks_to_meet.cast("int") - 1))
-    corners = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    copies = members.withColumn("block", block.cast("int")).withColumn("other", other)
-    return copies.withColumns(corners).drop("other")
+def undecided_tiles(members: DataFrame, contents: DataFrame, block_size: int) -> DataFrame:
+    """The buckets that span several components, as tiles, with each node's ``contents``.
+
+    ``members`` has a ``bucket``, a ``node``, its ``component`` and the ``places`` it takes in a
+    block. The strays fill the first blocks and meet all blocks. The largest component fills the
+    others, which need not meet each other.
+    """
+    parts = members.groupBy("bucket", "component").agg(F.sum("places").alias("places"))
+    total, largest = F.sum("places"), F.max("places")
+    layouts = (
+        parts.groupBy("bucket")
+        .agg(
+            F.max(F.struct("places", "component"))["component"].alias("largest"),
+            F.ceil((total - largest) / block_size).alias("stray_blocks"),
+            F.when(total > block_size, F.ceil(largest / block_size)).otherwise(0).alias("others"),
+        )
+        .where("stray_blocks > 0")
+    )
+    strays, others = F.col("stray_blocks"), F.col("others")
+    is_stray = (F.col("component") != F.col("largest")) | (others == 0)
+    return _in_tiles(
+        lookup(members, layouts, "bucket", "inner").join(contents, "node"),
+        F.when(is_stray, dealt("node", strays)).otherwise(strays + dealt("node", others)),
+        F.when(is_stray, strays + others).otherwise(strays),
+    )
 
 
 def tile_sides(tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[slice, slice]]:
@@ -74,6 +94,14 @@ def map_tiles(tiles: DataFrame, work: GroupWork, schema: str) -> DataFrame:
     return map_groups(tiles, TILE, filled, schema, order=["block"])
 
 
+def _in_tiles(members: DataFrame, block: Column, blocks_to_meet: Column) -> DataFrame:
+    """A copy of each member for the tile of its block with each of the first ``blocks_to_meet``."""
+    other = F.explode(F.sequence(F.lit(0), blocks_to_meet.cast("int") - 1))
+    corners = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
+    copies = members.withColumn("block", block.cast("int")).withColumn("other", other)
+    return copies.withColumns(corners).drop("other")
+
+
 def _whole_groups(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -1,8 +1,9 @@
 """Grouping embeddings that point in nearly the same direction.
 
 Identical vectors become one node with a count. Nodes meet in the multiprobe buckets of
-cross-polytope hash tables, and buckets are compared in tiles. A tile returns no pairs: for each
-member it reports how many links it verified, and one link that stands for all its connections.
+cross-polytope hash tables. In crowded buckets, tight families of near copies are verified at once
+(see ``cliques``), and all other pairs of a bucket are compared in tiles. A tile returns no pairs:
+for each member it reports how many links it verified, and one link that stands for all of them.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import from_matrix, to_matrix
 from starmart.llm.columns import fingerprint, kernel_udf
 from starmart.llm.components import local_roots, merged, with_component_id
-from starmart.llm.tiles import TILE, dealt, in_tiles, map_tiles, tile_sides
+from starmart.llm.tiles import TILE, map_tiles, tile_sides, undecided_tiles
+from starmart.llm.vectors.cliques import find_cliques
 from starmart.llm.vectors.cross_polytope import MIN_WIDTH, CrossPolytopeHash, unit_rows
 from starmart.llm.vectors.values import is_finite
 from starmart.operators.graph import smallest_connected
@@ -24,6 +26,8 @@ from starmart.operators.joins import lookup
 from starmart.runtime import materialize
 from starmart.staging import workspace
 
+_FOUND = "node long, links long, component long, partner long"
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -36,15 +40,15 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``(vec_id, embedding)``.
 
-    Two rows are linked if they share a bucket and their cosine, in double precision, is at least
-    ``min_cosine``. The tables are sized so that a pair at exactly that value shares a bucket with
-    probability ``recall``; closer pairs do so more surely. ``component_id`` is the smallest id that
-    links lead to, null ids last, and ``kept`` says that it is the row's own. With ``within``, only
-    rows that have the same non-null value in that column are compared.
+    Two rows are linked if they share a bucket or a clique and their cosine, in double precision, is
+    at least ``min_cosine``. The tables are sized so that a pair at exactly that value shares a
+    bucket with probability ``recall``; closer pairs do so more surely. ``component_id`` is the
+    smallest id that links lead to, null ids last, and ``kept`` says that it is the row's own. With
+    ``within``, only rows that have the same non-null value in that column are compared.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Shorter vectors are filled up with zeros. Repeated rows link with each other like any copies.
-    ``block_size`` bounds what a task compares at a time and has no effect on the result.
+    ``block_size`` bounds what a task compares at a time; fuller buckets are searched for cliques.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1 and 1 <= probes <= MIN_WIDTH):
         raise ValueError(f"min_cosine and recall must be shares, and probes 1 to {MIN_WIDTH}")
@@ -54,18 +58,24 @@ def near_duplicate_vectors(
         scopes = nodes.groupBy("scope").agg(F.count("*"), F.max(F.size("vector")))
         count, width = scopes.toDF("scope", "n", "width").agg(F.max("n"), F.max("width")).first()
         family = CrossPolytopeHash.tuned(width or 1, count or 1, min_cosine, recall, probes, seed)
-        tiles = _bucket_tiles(space.stage(_hashed(nodes, family)), block_size)
-        verify = partial(_verify_tiles, family, min_cosine)
-        found = space.stage(map_tiles(tiles, verify, "node long, links long, partner long"))
+        hashed = space.stage(_hashed(nodes, family))
+        members = space.stage(_shared_buckets(hashed))
+        crowded = members.where(F.col("bucket_size") > block_size)
+        cliques = space.stage(find_cliques(space, hashed, crowded, family.width, min_cosine))
+
+        component = F.coalesce("clique", "node").alias("component")
+        members = members.join(cliques, "node", "left").select(
+            "bucket", "node", component, F.lit(1).alias("places")
+        )
+        tiles = undecided_tiles(members, hashed, block_size)
+        tiles = tiles.select(*TILE, "block", "component", *hashed.columns)
+        found = space.stage(map_tiles(tiles, partial(_verify_tiles, family, min_cosine), _FOUND))
 
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        groups = nodes.join(links, "node", "left").select(
-            "key",
-            "first_id",
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.col("node").alias("component"),
-        )
-        groups = space.stage(merged(groups, smallest_connected(found, "node", "partner")))
+        n_links = F.coalesce("links", F.lit(0)) + F.coalesce("clique_copies", "copies") - 1
+        groups = nodes.join(cliques, "node", "left").join(links, "node", "left")
+        groups = groups.select("key", "first_id", n_links.alias("n_links"), component)
+        groups = space.stage(merged(groups, smallest_connected(found, "component", "partner")))
         linkable = F.col("key").isNotNull()
         name = F.when(linkable, F.col("component_id")).otherwise(F.col("vec_id"))
         return materialize(
@@ -113,28 +123,27 @@ def _hashed(nodes: DataFrame, family: CrossPolytopeHash) -> DataFrame:
     return nodes.select("node", "copies", "scope", "vector", buckets.alias("buckets"))
 
 
-def _bucket_tiles(hashed: DataFrame, block_size: int) -> DataFrame:
-    """The buckets with several members, as tiles. Vectors join only once those are known."""
+def _shared_buckets(hashed: DataFrame) -> DataFrame:
+    """A row for each node and bucket that holds another node as well."""
     members = hashed.select("node", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1")
-    filled = lookup(members, shared, "bucket", "inner").join(hashed, "node")
-    blocks = F.ceil(F.col("count") / block_size)
-    return in_tiles(filled, dealt("node", blocks), blocks).select(*TILE, "block", *hashed.columns)
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
+    return lookup(members, sizes.where("bucket_size > 1"), "bucket", "inner")
 
 
 def _verify_tiles(
     family: CrossPolytopeHash, min_cosine: float, tiles: pa.RecordBatch, bounds: np.ndarray
 ) -> Iterator[dict]:
-    """For each node with links here: their number, and the node that stands for its local group."""
+    """Each node's links to other components, and the component that stands for its local group."""
     units = unit_rows(to_matrix(tiles["vector"], family.width))
     probed = to_matrix(tiles["buckets"], family.tables * family.probes)
     probed = probed.reshape(-1, family.tables, family.probes)
-    bucket, scope, node, copies = (
-        tiles[name].to_numpy() for name in ("bucket", "scope", "node", "copies")
+    bucket, scope, node, component, copies = (
+        tiles[name].to_numpy() for name in ("bucket", "scope", "node", "component", "copies")
     )
-    links, partner = np.zeros(len(node), np.int64), node.copy()
+    links, partner = np.zeros(len(node), np.int64), component.copy()
     for left, right in tile_sides(tiles, bounds):
-        is_open = ~_surely_met_before(bucket[left.start], probed[left, 0], probed[right, 0])
+        is_open = component[left, None] != component[right]
+        is_open &= ~_surely_met_before(bucket[left.start], probed[left, 0], probed[right, 0])
         if not is_open.any():
             continue
         first, second = np.nonzero(is_open & (units[left] @ units[right].T >= min_cosine))
@@ -146,9 +155,9 @@ def _verify_tiles(
             np.add.at(links, second, copies[first])
             start, stop = left.start, right.stop
             roots = local_roots(stop - start, first - start, second - start)
-            partner[start:stop] = node[start + roots]
-    linked = links > 0
-    yield {"node": node[linked], "links": links[linked], "partner": partner[linked]}
+            partner[start:stop] = component[start + roots]
+    found = {"node": node, "links": links, "component": component, "partner": partner}
+    yield {name: values[links > 0] for name, values in found.items()}
 
 
 def _surely_met_before(bucket: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

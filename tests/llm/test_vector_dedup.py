@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from starmart.llm.components import local_roots
-from starmart.llm.vectors import near_duplicate_vectors
+from starmart.llm.vectors import dedup, near_duplicate_vectors
 from starmart.llm.vectors.cross_polytope import CrossPolytopeHash, hadamard, random_pairs, unit_rows
 from starmart.sources.literal import literal_table
 from tests.llm.corpus import smallest_reached, with_clashes
@@ -21,6 +21,14 @@ def share_meeting(family: CrossPolytopeHash, cosine: float) -> float:
     return np.mean([np.intersect1d(a, b).size > 0 for a, b in zip(first, second)])
 
 
+def all_pairs_result(ids: list[int], labels: np.ndarray, matrix: np.ndarray) -> list[tuple]:
+    units = unit_rows(matrix)
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    names = smallest_reached(ids, zip(*np.nonzero(linked)))
+    counts = (linked.sum(axis=1) - 1).tolist()
+    return [(own, n, name, own == name) for own, n, name in zip(ids, counts, names)]
+
+
 def test_the_fast_transform_is_the_hadamard_matrix():
     signs = [[(-1) ** (row & column).bit_count() for column in range(16)] for row in range(16)]
     assert hadamard(np.eye(16)).tolist() == signs
@@ -52,13 +60,37 @@ def test_every_link_is_counted_once(spark, many_slices, block_size):
     matrix = np.concatenate([matrix, matrix[:20], np.repeat(matrix[:1], 200, axis=0)])
     labels, ids = dice.integers(2, size=len(matrix)), dice.permutation(len(matrix)).tolist()
 
-    units = unit_rows(matrix)
-    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
-    names = smallest_reached(ids, zip(*np.nonzero(linked)))
-    counts = (linked.sum(axis=1) - 1).tolist()
     rows = embeddings(spark, zip(ids, labels.tolist(), matrix.tolist()))
     result = near_duplicate_vectors(rows, within="label", recall=1 - 1e-7, block_size=block_size)
-    assert_rows(result, [(own, n, name, own == name) for own, n, name in zip(ids, counts, names)])
+    assert_rows(result, all_pairs_result(ids, labels, matrix))
+
+
+def test_cliques_that_touch_and_their_fringes_link_as_all_pairs_would(spark, many_slices):
+    dice = np.random.default_rng(1)
+    centres = np.concatenate(random_pairs(1, 64, 0.94, seed=1))
+    spread = dice.choice([0.005, 0.015, 0.024, 0.04], size=(500, 1))
+    matrix = centres[dice.integers(2, size=500)] + spread * dice.normal(size=(500, 64))
+    matrix = np.concatenate([matrix, matrix[:50], matrix[:50] * 1e200, -matrix[:50]])
+    labels, ids = dice.integers(2, size=len(matrix)), dice.permutation(len(matrix)).tolist()
+
+    rows = embeddings(spark, zip(ids, labels.tolist(), matrix.tolist()))
+    result = near_duplicate_vectors(rows, within="label", recall=1 - 1e-7, block_size=32)
+    assert_rows(result, all_pairs_result(ids, labels, matrix))
+
+
+def test_a_tight_family_is_counted_without_any_tile(spark, monkeypatch):
+    sizes, map_tiles = [], dedup.map_tiles
+
+    def counting(tiles, *others):
+        sizes.append(tiles.count())
+        return map_tiles(tiles, *others)
+
+    monkeypatch.setattr(dedup, "map_tiles", counting)
+    dice = np.random.default_rng(2)
+    matrix = dice.normal(size=64) + dice.normal(0, 0.1, (2000, 64))
+    rows = embeddings(spark, [(at, 1, vector) for at, vector in enumerate(matrix.tolist())])
+    assert_rows(near_duplicate_vectors(rows), [(at, 1999, 0, at == 0) for at in range(2000)])
+    assert sizes == [0]
 
 
 def test_odd_rows(spark):
