@@ -18,6 +18,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One build of the star schema generates about 260 classes. With the default of 100, a job that
+    # repeats its plans compiles them all again each time and loses their optimised machine code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Have Spark remove a checkpoint of this session once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
