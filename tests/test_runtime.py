@@ -1,10 +1,13 @@
 """Where scratch data goes, and how concurrent jobs end."""
 
+import atexit
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from starmart.runtime import CHECKPOINT_SETTING, concurrently, scratch_path
+from starmart.runtime import CHECKPOINT_SETTING, concurrently, scratch_path, shared_folder
 
 
 def session_stub(master: str, settings: dict) -> SimpleNamespace:
@@ -31,6 +34,18 @@ def test_only_a_local_session_may_go_without_a_shared_folder():
         scratch_path(session_stub("yarn", {}), "x")
 
 
+def test_a_temporary_folder_goes_at_exit_and_a_configured_one_stays(monkeypatch, tmp_path):
+    at_exit = []
+    monkeypatch.setattr(atexit, "register", lambda *a, **kw: at_exit.append(partial(*a, **kw)))
+    own = Path(shared_folder(session_stub("local[2]", {})))
+    shared_folder(session_stub("local[2]", {CHECKPOINT_SETTING: str(tmp_path)}))
+    (own / "checkpoint").touch()
+    for clean_up in at_exit:
+        clean_up()
+    assert not own.exists()
+    assert tmp_path.exists()
+
+
 def test_a_failing_job_lets_the_others_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
