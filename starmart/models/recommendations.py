@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.baskets.index import BasketIndex, common_bits
 from starmart.functions.delivery import PURCHASE
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import with_running_values
 from starmart.operators.summaries import grand_total
-from starmart.runtime import materialize
 
 # A rule's confidence is computed as if its product had this many more buyers, to damp rare ones.
 PRIOR_BUYERS = 5
@@ -22,33 +22,27 @@ def recommend_products(
     k: int = 5,
     min_buyers: int = 2,
     min_confidence: float = 0.02,
-    window: int = 50,
 ) -> DataFrame:
     """The ``k`` best products that each person had not bought before ``cutoff``.
 
-    The model is a set of rules "who bought A also bought B" with enough support and confidence. A
-    person supports a rule if the two stand at most ``window`` places apart in the sequence of their
-    first purchases. So every purchase of every buyer counts alike, and none is paired with all the
-    others. A product's ``score`` is the confidence of the person's best rule for it, or its share
-    of all buyers if that is higher.
+    The model is a set of rules "who bought A also bought B" with enough support and confidence.
+    Everyone who bought both supports a rule, however long their history. A product's ``score`` is
+    the confidence of the person's best rule for it, or its share of all buyers if that is higher.
+    Ties go to the smaller product id.
     """
     early = purchases.where(F.col(PURCHASE).cast("date") < cutoff)
-    first_purchases = (
-        lookup(lines.dropna(subset="product_id"), early, "order_id", "inner")
-        .groupBy(F.col("customer_unique_id").alias("person"), "product_id")
-        .agg(F.min(PURCHASE).alias(PURCHASE))
-    )
-    sequence = [PURCHASE, "product_id"]
-    history = materialize(with_running_values(first_purchases, ["person"], sequence))
-    products = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    index = BasketIndex(lookup(lines, early, "order_id", "inner"), "customer_unique_id")
+    history = index.items.select(F.col("basket").alias("person"), "product_id", "size")
 
-    rules = _rules(history, products, window, min_buyers).where(F.col("score") >= min_confidence)
+    rules = _rules(index, min_buyers).where(F.col("score") >= min_confidence)
     by_rule = history.join(rules, "product_id").select(
         "person", F.col("suggested").alias("product_id"), "score"
     )
+    if index.bulk:
+        by_rule = by_rule.unionByName(_by_bulk_rule(index, history, k, min_buyers, min_confidence))
     # A person's own products come in without a score, which rules them out in the same aggregation.
     candidates = (
-        by_rule.unionByName(_best_sellers(history, products, k))
+        by_rule.unionByName(_best_sellers(history, index.products, k))
         .unionByName(history.select("person", "product_id"), allowMissingColumns=True)
         .groupBy("person", "product_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("owned"))
@@ -62,24 +56,58 @@ def recommend_products(
     )
 
 
-def _rules(history: DataFrame, products: DataFrame, window: int, min_buyers: int) -> DataFrame:
-    """``(product_id, suggested, score)``. Sequences are joined block by block, never whole."""
-    block = F.floor(F.col("position") / window)
-    given = history.select("person", "product_id", "position", block.alias("block"))
-    last_block = F.floor(F.col("group_size") / window)
-    neighbouring = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block + 1, last_block))
-    other = history.select("person", "product_id", "position", F.explode(neighbouring)).toDF(
-        "person", "suggested", "other_position", "block"
+def _confidence(shared: str, buyers: str) -> Column:
+    return F.col(shared) / (F.col(buyers) + PRIOR_BUYERS)
+
+
+def _rules(index: BasketIndex, min_buyers: int) -> DataFrame:
+    """``(product_id, suggested, score)`` for the products that share an ordinary buyer."""
+    both_ways = [
+        F.struct(
+            F.col(f"product_{given}").alias("product_id"),
+            F.col(f"product_{other}").alias("suggested"),
+            _confidence("shared", f"baskets_{given}").alias("score"),
+        )
+        for given, other in ("ab", "ba")
+    ]
+    return index.pairs(min_buyers).select(F.inline(F.array(*both_ways)))
+
+
+def _by_bulk_rule(
+    index: BasketIndex, history: DataFrame, k: int, min_buyers: int, min_confidence: float
+) -> DataFrame:
+    """Candidates that include each person's ``k`` best by the rules that only bulk buyers support.
+
+    Such rules score all products of one mask alike, so they are made between masks, and only a
+    mask's first ``k`` unbought products can win. A pair that also shares an ordinary buyer scores
+    too low here, and gets its full score from :func:`_rules`.
+    """
+    in_bulk = index.products.where(F.bit_count("mask") >= min_buyers)
+    ranked = with_running_values(in_bulk, ["mask"], ["product_id"]).select(
+        "product_id", "baskets", "mask", F.col("position").alias("rank")
+    )
+    masks = in_bulk.groupBy("mask").agg(F.min("baskets").alias("baskets"))
+    rules = (
+        index.mask_meetings(masks)
+        .withColumn("shared", F.bit_count(common_bits()))
+        .where(F.col("shared") >= min_buyers)
+        .where(_confidence("shared", "a.baskets") >= min_confidence)
+        .select(F.col("a.mask").alias("given"), "b.mask", "shared")
     )
-    supported = (
-        given.join(other, ["person", "block"])
-        .where(F.abs(F.col("position") - F.col("other_position")).between(1, window))
-        .groupBy("product_id", "suggested")
-        .count()
-        .where(F.col("count") >= min_buyers)
+    owned = lookup(history, ranked, "product_id", "inner")
+    scores = (
+        owned.groupBy("person", F.col("mask").alias("given"))
+        .agg(F.min("baskets").alias("baskets"))
+        .join(rules, "given")
+        .groupBy("person", "mask")
+        .agg(F.max(_confidence("shared", "baskets")).alias("score"))
+        .where(F.col("score") >= min_confidence)
     )
-    score = (F.col("count") / (F.col("buyers") + PRIOR_BUYERS)).alias("score")
-    return lookup(supported, products, "product_id").select("product_id", "suggested", score)
+    after_owned = owned.select("person", "mask", "rank").join(scores, ["person", "mask"])
+    following = _following(after_owned.unionByName(scores.withColumn("rank", F.lit(0))), k)
+    place = F.struct("mask", "rank").alias("place")
+    wanted = following.select("person", "score", place)
+    return lookup(wanted, ranked.select("product_id", place), "place", "inner").drop("place")
 
 
 def _best_sellers(history: DataFrame, products: DataFrame, k: int) -> DataFrame:
@@ -89,13 +117,18 @@ def _best_sellers(history: DataFrame, products: DataFrame, k: int) -> DataFrame:
     no lower than ``k`` plus the number owned. So even someone who owns nearly everything is served.
     """
     people = history.select("person").distinct()
-    ranked = with_running_values(products, [], [-F.col("buyers"), "product_id"]).select(
+    ranked = with_running_values(products, [], [-F.col("baskets"), "product_id"]).select(
         "product_id",
         F.col("position").alias("rank"),
-        (F.col("buyers") / grand_total(people, F.count("*"))).alias("score"),
+        (F.col("baskets") / grand_total(people, F.count("*"))).alias("score"),
     )
     rank = F.col("rank")
-    owned = lookup(history, ranked, "product_id", "inner").where(rank < F.col("group_size") + k)
+    owned = lookup(history, ranked, "product_id", "inner").where(rank < F.col("size") + k)
     starts = owned.select("person", rank).unionByName(people.withColumn("rank", F.lit(0)))
-    following = starts.withColumn("rank", F.explode(F.sequence(rank + 1, rank + k)))
-    return lookup(following, ranked, "rank", "inner").drop("rank")
+    return lookup(_following(starts, k), ranked, "rank", "inner").drop("rank")
+
+
+def _following(starts: DataFrame, k: int) -> DataFrame:
+    """Each row once for each of the ``k`` ranks after its own."""
+    rank = F.col("rank")
+    return starts.withColumn("rank", F.explode(F.sequence(rank + 1, rank + k)))

@@ -1,5 +1,6 @@
 """Held-out accuracy of the models, and that nothing after the cutoff leaks into them."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -163,7 +164,7 @@ def test_recommendations_beat_best_sellers(spark):
     assert hits > 1.3 * best_seller_hits
 
 
-def offers_to(spark, folder, bought: dict[str, list[str]]) -> dict[str, set]:
+def write_purchases(folder, bought: dict[str, list[str]]) -> str:
     tables = {
         "raw_customers": [{"customer_id": key, "customer_unique_id": key} for key in bought],
         "raw_orders": [
@@ -174,7 +175,11 @@ def offers_to(spark, folder, bought: dict[str, list[str]]) -> dict[str, set]:
             {"order_id": key, "product_id": each} for key in bought for each in bought[key]
         ],
     }
-    data_dir = odd_tables.write(tables, folder)
+    return odd_tables.write(tables, folder)
+
+
+def offers_to(spark, folder, bought: dict[str, list[str]]) -> dict[str, set]:
+    data_dir = write_purchases(folder, bought)
     return checked_recommendations(spark, data_dir, histories(spark, data_dir)[0])
 
 
@@ -194,6 +199,34 @@ def test_buyers_of_any_size_make_rules_alike(spark, tmp_path):
     assert all(offers[f"third {size}"] < set(bought[f"first {size}"]) for size in sizes)
 
 
+@pytest.mark.parametrize("between", [60, 300])
+def test_a_rule_holds_however_far_apart_its_products_were_bought(spark, tmp_path, between):
+    bought = {f"fan {n}": [f"hit {n % 5}"] for n in range(30)} | {"third": ["a"]}
+    for person in ("first", "second"):
+        bought[person] = ["a", *(f"{person} {n}" for n in range(between)), "z"]
+    assert "z" in offers_to(spark, tmp_path, bought)["third"]
+
+
+def test_recommendations_equal_those_from_all_pairs(spark, tmp_path):
+    dice, wares = random.Random(0), [f"p{n}" for n in range(400)]
+    sizes = [397, 300, 250, 220, 201, 200, 70, *dice.choices(range(1, 5), k=400)]
+    bought = {f"buyer {n}": dice.sample(wares, size) for n, size in enumerate(sizes)}
+    bought |= {f"fan {n}": wares[:1] for n in range(150)}
+    buyers = Counter(product for own in bought.values() for product in own)
+    shared = Counter(pair for own in bought.values() for pair in permutations(own, 2))
+    rules = {pair: count / (buyers[pair[0]] + 5) for pair, count in shared.items() if count >= 2}
+    rules = {pair: score for pair, score in rules.items() if score >= 0.02}
+    expected = []
+    for person, own in bought.items():
+        scores = {
+            other: max(buyers[other] / len(bought), *(rules.get((one, other), 0) for one in own))
+            for other in buyers.keys() - own
+        }
+        best = sorted(scores, key=lambda product: (-scores[product], product))[:5]
+        expected += [(person, at, product, scores[product]) for at, product in enumerate(best, 1)]
+    assert_rows(QUERIES["recommend_products"](spark, write_purchases(tmp_path, bought)), expected)
+
+
 def test_every_complaint_gets_a_topic_however_many_words_there_are(spark):
     # Made-up complaints: 6,000 words, each in three of them.
     words = ["".join(letters) for letters in islice(permutations("bcdfghjklmnp", 4), 6_000)]
