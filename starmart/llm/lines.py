@@ -1,8 +1,9 @@
 """Removing blocks of lines that repeat anywhere in a corpus, with Spark's own functions alone.
 
 Each text is cut into chunks of lines. A rolling hash runs over the hashes of the lines, and a
-chunk ends where that hash is a strict local minimum. A cut therefore depends only on the few
-lines around it: a passage is cut alike wherever it stands, whatever was inserted before it.
+chunk ends where that hash is a local minimum. In a run of equal lines the hashes tie, and cuts
+follow at even steps from the run's start. A cut therefore depends only on the few lines around it,
+or on its run: a passage is cut alike wherever it stands, whatever was inserted before it.
 """
 
 from functools import reduce
@@ -23,7 +24,9 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2)
     earliest one in the document with the smallest id; null ids come last, and documents that share
     an id are ordered by a hash of their text. Hashes only nominate chunks: one is removed only if
     its bytes equal those of the occurrence that stays. Chunks have at least ``min_lines`` lines and
-    about twice as many on average, and the rolling hash spans ``window`` lines.
+    about twice as many on average, and the rolling hash spans ``window`` lines. A run of equal
+    lines is cut every ``min_lines`` lines. Only whole chunks go, so the edges of a repeated passage
+    may stay, and so may all of a short one.
 
     Lines end at LF. A null text stays null, a text of fewer than ``min_lines`` lines and a chunk of
     only white space are left alone, and a text that loses all chunks becomes empty. Rows equal in
@@ -101,13 +104,33 @@ def _chunk_bounds(rolling: Column, min_lines: int) -> Column:
     """0, the number of lines before each cut, and the number of all lines."""
     count = F.size(rolling)
 
-    def is_bound(before: Column) -> Column:
-        is_cut = before.between(min_lines, count - min_lines)
-        for step in (*range(1 - min_lines, 0), *range(1, min_lines)):
-            is_cut &= F.get(rolling, before - 1) < F.get(rolling, before - 1 + step)
-        return (before == 0) | (before == count) | is_cut
+    def is_cut(before: Column) -> Column:
+        def near(step: int) -> Column:
+            return F.get(rolling, before - 1 + step)
 
-    return F.filter(F.sequence(F.lit(0), count), is_bound)
+        is_lowest = before.between(min_lines, count - min_lines)
+        for step in range(1, min_lines):
+            is_lowest &= (near(0) <= near(step)) & ((near(0) < near(-step)) | (near(0) == near(-1)))
+        return is_lowest
+
+    cuts = F.filter(_spaced_within_runs(rolling, min_lines), is_cut)
+    return F.concat(F.array(F.lit(0)), cuts, F.array(count))
+
+
+def _spaced_within_runs(values: Column, step: int) -> Column:
+    """The places, from 1, of the first of each run of equal values and each ``step``-th after."""
+    starts = F.filter(
+        F.sequence(F.lit(1), F.size(values) + 1),
+        lambda place: ~F.get(values, place - 1).eqNullSafe(F.get(values, place - 2)),
+    )
+
+    def spaced(starts: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(1), F.size(starts) - 1),
+            lambda at: F.sequence(starts[at - 1], starts[at] - 1, F.lit(step)),
+        )
+
+    return F.flatten(let(starts, spaced))
 
 
 def _hashed_chunks(texts: DataFrame, chunks: Column, min_lines: int) -> DataFrame:

@@ -51,6 +51,23 @@ def test_a_passage_stays_only_at_its_first_place(spark, many_slices):
     assert sum(row.text.count(passage[15]) for row in result.collect()) == 1
 
 
+@pytest.mark.parametrize(("min_lines", "window"), [(2, 1), (2, 2), (3, 4)])
+def test_a_run_of_equal_lines_shrinks_to_its_edges_and_one_chunk(spark, min_lines, window):
+    texts = ["\n".join(words(at, at) + [f"again {at}"] * 181 + words(at % 3, 9)) for at in range(8)]
+    docs = documents(spark, enumerate(texts))
+    for row in remove_repeated_chunks(docs, min_lines, window).collect():
+        assert min_lines <= row.text.count("again") <= 4 * min_lines + window
+
+
+@pytest.mark.parametrize(("min_lines", "window"), [(2, 2), (3, 1), (4, 2)])
+def test_ties_make_no_chunk_too_short(spark, min_lines, window):
+    dice = random.Random(0)
+    texts = ["\n".join(dice.choices("ab", (at % 9 + 1, 1), k=60)) for at in range(200)]
+    found = sorted(chunked(documents(spark, enumerate(texts)), min_lines, window))
+    assert ["\n".join(chunks) for _, chunks in found] == texts
+    assert all(chunk.count("\n") >= min_lines - 1 for _, chunks in found for chunk in chunks)
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     hashed = lines._hashed_chunks
     monkeypatch.setattr(
