@@ -3,10 +3,11 @@
 import math
 import os
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -93,6 +94,25 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The bytes that the jobs of ``work`` write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    work()
+    return so_far() - before
+
+
+def parquet_codecs(folder: Path) -> set[str]:
+    """How the Parquet files under a folder are compressed."""
+    footers = [pq.read_metadata(file) for file in folder.rglob("part-*.parquet")]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
 def _same(column: str, value, other) -> bool:
     if isinstance(value, float) and other is not None:
         slack = 1.001e-6 if column in _ROUNDED_COLUMNS else 1e-12
