@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.marketplace import Marketplace
 from starmart.operators.summaries import row_counts
 from starmart.plans.intake import stage_exports
-from starmart.runtime import concurrently, stage
+from starmart.runtime import concurrently
 from starmart.sentiment.lexicon import builtin_lexicon
 from starmart.sources import star_csv
 from starmart.sources.files import temporary_folder
@@ -56,10 +56,10 @@ def run_etl(
 ) -> EtlResult:
     """Rebuild the star schema, replacing what both sinks held. The lexicon defaults to built-in.
 
-    Each export is parsed once and each star table built once, into Parquet, and neither sink is
-    touched before that has succeeded. A warehouse failure is logged and reported; it leaves the CSV
-    in place and the warehouse's previous table readable. Malformed records fail the run unless
-    there is a ``quarantine_dir`` for them.
+    Each export is parsed once and each star table built once, and nothing in either sink is
+    replaced before that has succeeded. The warehouse is loaded from the saved CSV. A failure there
+    is logged and reported; it leaves the CSV in place and the warehouse's previous table readable.
+    Malformed records fail the run unless there is a ``quarantine_dir`` for them.
     """
     with temporary_folder(spark, "etl") as folder:
         stored = stage_exports(spark, export_dir, folder, file_names, quarantine_dir)
@@ -67,21 +67,16 @@ def run_etl(
         _log("Read", read)
 
         stored["sentiment_lexicon"] = builtin_lexicon(spark) if lexicon is None else lexicon
-        market = Marketplace.from_tables(stored)
-        star = concurrently(
-            spark, lambda name: stage(getattr(market, name), f"{folder}/{name}"), STAR_TABLES
-        )
+        star = concurrently(spark, Marketplace.from_tables(stored).star_table, STAR_TABLES)
         saved = star_csv.save_tables(spark, star, star_dir)
         _log("Built and saved", saved)
-        published = _publish(spark, star, star_dir, warehouse)
 
+    published = _publish(spark, star_dir, warehouse)
     _log("Published", {name: rows for name, rows in published.items() if rows is not None})
     return EtlResult(read, saved, published)
 
 
-def _publish(
-    spark: SparkSession, star: Mapping[str, DataFrame], star_dir: str, warehouse: Warehouse
-) -> dict[str, int | None]:
+def _publish(spark: SparkSession, star_dir: str, warehouse: Warehouse) -> dict[str, int | None]:
     try:
         warehouse.create()
     except _SINK_ERRORS as error:
@@ -90,7 +85,7 @@ def _publish(
 
     def publish(name: str) -> int | None:
         try:
-            warehouse.replace(name, star[name])
+            warehouse.replace(name, star_csv.load_table(spark, star_dir, name))
             return warehouse.read(name).count()
         except _SINK_ERRORS as error:
             logger.error("Could not publish %s; it remains in %s: %s", name, star_dir, error)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.nulls import not_null
 from starmart.operators.summaries import union_all
-from starmart.runtime import concurrently, stage
+from starmart.runtime import COMPACT_PARQUET, concurrently, stage
 from starmart.sources.csv_files import NULL_WORDS
 from starmart.sources.csv_folder import csv_entries
 from starmart.sources.csv_table import FAULT
@@ -58,9 +58,11 @@ def stage_exports(
     Its table of malformed records is then replaced by them, whole, with their file and byte offset.
     """
     exports = read_exports(spark, export_dir, file_names, keep_malformed=bool(quarantine_dir))
-    staged = concurrently(
-        spark, lambda name: stage(exports[name], f"{staging_dir}/{name}"), exports
-    )
+
+    def parse(name: str) -> DataFrame:
+        return stage(exports[name], f"{staging_dir}/{name}", **COMPACT_PARQUET)
+
+    staged = concurrently(spark, parse, exports)
     if not quarantine_dir:
         return staged
 

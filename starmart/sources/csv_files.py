@@ -56,7 +56,7 @@ def without_null_words(records: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str) -> int:
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> int:
     """Replace the CSV table at ``path``, unless the rows fail; return the number written."""
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write.options(
@@ -71,5 +71,5 @@ def write_csv(rows: DataFrame, path: str) -> int:
         maxRecordsPerFile=RECORDS_PER_FILE,
     )
     with replacing(rows.sparkSession, path) as draft:
-        writer.csv(draft)
+        writer.csv(draft, compression=compression)
     return written.get["rows"]

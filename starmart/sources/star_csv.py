@@ -1,6 +1,7 @@
 """A star schema saved as CSV: one table per ``<folder>/<name>.csv``."""
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.parsing import read_time
 from starmart.runtime import concurrently
 from starmart.sources.csv_files import csv_reader, write_csv
-from starmart.sources.files import Folder, literal_path
+from starmart.sources.files import Folder, literal_path, replacing
 from starmart.sources.schemas import ddl
 from starmart.star.schemas import REPORTING_TABLES, STAR_TABLES
 
@@ -23,8 +24,12 @@ _REPORTED_TIMES = (
 def save_tables(
     spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
 ) -> dict[str, int]:
-    """Save each table, replacing an earlier version, and return the rows written per table."""
-    return concurrently(spark, lambda name: write_csv(tables[name], _path(folder, name)), tables)
+    """Save each table and return the rows written. None is replaced before all are written."""
+    with ExitStack() as switches:
+        drafts = {
+            name: switches.enter_context(replacing(spark, _path(folder, name))) for name in tables
+        }
+        return concurrently(spark, lambda name: write_csv(tables[name], drafts[name]), tables)
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
