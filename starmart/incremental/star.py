@@ -40,7 +40,7 @@ class IncrementalStar:
 
     def merge(self, batch_id: str, batch: Marketplace) -> bool:
         """Take in the new rows of every export. Only the orders that they mention are restated."""
-        return self._store.apply(batch_id, lambda: self._changes(batch))
+        return self._store.apply(batch_id, lambda: self._changes(batch), sized_by=batch.lines)
 
     def read(self, name: str) -> DataFrame:
         """One of the ten star tables."""
