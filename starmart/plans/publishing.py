@@ -1,15 +1,33 @@
 """Build the star schema from Parquet inputs and hand it to one sink, or reopen the warehouse."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.marketplace import Marketplace
 from starmart.operators.summaries import union_all
 from starmart.quality.profile import column_counts
+from starmart.runtime import COMPACT_PARQUET, concurrently, stage
+from starmart.sources.files import temporary_folder
 from starmart.sources.literal import literal_table
 from starmart.sources.schemas import ddl
 from starmart.sources.star_csv import save_tables
 from starmart.sources.warehouse import Warehouse
+from starmart.star.schemas import STAR_TABLES
+
+
+@contextmanager
+def built_star(spark: SparkSession, data_dir: str) -> Iterator[dict[str, DataFrame]]:
+    """The ten tables, computed once for a block that writes them several times."""
+    market = Marketplace.from_parquet(spark, data_dir)
+    with temporary_folder(spark, "star") as folder:
+
+        def build(name: str) -> DataFrame:
+            return stage(market.star_table(name), f"{folder}/{name}", **COMPACT_PARQUET)
+
+        yield concurrently(spark, build, STAR_TABLES)
 
 
 def export_star(spark: SparkSession, data_dir: str, star_dir: str) -> DataFrame:
