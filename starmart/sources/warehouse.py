@@ -13,7 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starmart.runtime import concurrently
+from starmart.runtime import COMPACT_PARQUET, concurrently
 from starmart.sources.files import Folder
 from starmart.sources.journal import Journal
 
@@ -63,7 +63,8 @@ class Warehouse:
             "format": self._format,
             "schema": rows.schema.jsonValue(),
         }
-        rows.write.save(f"{folder}/{version['folder']}", self._format)
+        options = COMPACT_PARQUET if self._format == "parquet" else {}
+        rows.write.save(f"{folder}/{version['folder']}", self._format, **options)
         journal.write(number + 1, version)
         self._register(name, folder, version)
 
